@@ -10,11 +10,19 @@ clock, so reruns over the same tables give the same answer.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clinicflow.operators import admission, listings, reports, scheduling, validation
-from clinicflow.sources.tables import load_tables
+from clinicflow.operators import (
+    admission, audit, billing, claims, listings, merge, notifications, reports, scheduling, validation)
+from clinicflow.plans import billing_run, cash_cycle, ingest
+from clinicflow.sources import export
+from clinicflow.sources.snapshot import workspace
+from clinicflow.sources.tables import load_tables, table_location
+from clinicflow.streaming import jobs as streams
 
 REFERENCE_NOW = dt.datetime(2026, 7, 1, 9, 0, 0)
 REFERENCE_DAY = REFERENCE_NOW.date()
@@ -240,3 +248,228 @@ def admit_appointments(spark: SparkSession, path: str) -> DataFrame:
 
 def admit_payments(spark: SparkSession, path: str) -> DataFrame:
     return admission.admit_payments(load_tables(spark, path))
+
+
+# -- billing and claims ---------------------------------------------------------------------
+
+def generate_invoices(spark: SparkSession, path: str) -> DataFrame:
+    return billing.generate_invoices(load_tables(spark, path), REFERENCE_NOW)
+
+
+def complete_appointments(spark: SparkSession, path: str) -> DataFrame:
+    return billing.complete_appointments(load_tables(spark, path), REFERENCE_NOW)
+
+
+def settle_invoices(spark: SparkSession, path: str) -> DataFrame:
+    return billing.settle_invoices(load_tables(spark, path))
+
+
+def mark_overdue(spark: SparkSession, path: str) -> DataFrame:
+    return billing.mark_overdue(load_tables(spark, path), REFERENCE_NOW)
+
+
+def start_treated_appointments(spark: SparkSession, path: str) -> DataFrame:
+    return billing.start_treated_appointments(load_tables(spark, path))
+
+
+def close_appointments(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return billing.close_appointments(t, billing.close_requests(t), REFERENCE_NOW)
+
+
+def process_claims(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return claims.process_claims(t, claims.decisions_from_claims(t), REFERENCE_NOW)
+
+
+def claim_payouts(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return claims.claim_payouts(t, claims.decisions_from_claims(t), REFERENCE_NOW)
+
+
+def submit_claims(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return claims.submit_claims(t, claims.claim_requests(t), REFERENCE_NOW)
+
+
+def amend_claims(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return claims.amend_claims(t, claims.coverage_edits(t), REFERENCE_NOW)
+
+
+def resubmit_claims(spark: SparkSession, path: str) -> DataFrame:
+    return claims.resubmit_claims(load_tables(spark, path), REFERENCE_NOW)
+
+
+# -- merge, audit ---------------------------------------------------------------------------
+
+def apply_change_feed(spark: SparkSession, path: str) -> DataFrame:
+    return merge.apply_change_feed(load_tables(spark, path))
+
+
+def patch_rows(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return merge.patch_rows(t, merge.invoice_patches(t), REFERENCE_NOW)
+
+
+def deactivate_rows(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return merge.deactivate_rows(t, merge.delete_requests(t, "patient_insurance"))
+
+
+def delete_rows(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return merge.delete_rows(t, merge.delete_requests(t))
+
+
+def register_patients(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return merge.register_patients(t, merge.patient_documents(t), REFERENCE_NOW)["outcomes"]
+
+
+def upsert_policies(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return merge.upsert_policies(t, merge.policy_requests(t), REFERENCE_NOW)
+
+
+def onboard_staff(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    rows = t.medical_staff.withColumn("seq", t.medical_staff.id).drop("username", "user_id")
+    return merge.onboard_staff(t, rows, REFERENCE_NOW)
+
+
+def onboard_branches(spark: SparkSession, path: str) -> DataFrame:
+    return merge.onboard_branches(load_tables(spark, path))["branch_hours"]
+
+
+def audit_changes(spark: SparkSession, path: str) -> DataFrame:
+    return audit.audit_settlement(load_tables(spark, path), REFERENCE_NOW)
+
+
+def audit_trail(spark: SparkSession, path: str) -> DataFrame:
+    return audit.audit_trail(load_tables(spark, path))
+
+
+# -- notifications --------------------------------------------------------------------------
+
+def appointment_reminders(spark: SparkSession, path: str) -> DataFrame:
+    return notifications.appointment_reminders(load_tables(spark, path), REFERENCE_NOW)
+
+
+def overdue_notices(spark: SparkSession, path: str) -> DataFrame:
+    return notifications.overdue_notices(load_tables(spark, path), REFERENCE_NOW)
+
+
+def invoice_change_notices(spark: SparkSession, path: str) -> DataFrame:
+    return notifications.invoice_change_notices(load_tables(spark, path))
+
+
+def booking_reminders(spark: SparkSession, path: str) -> DataFrame:
+    return notifications.booking_reminders(load_tables(spark, path))
+
+
+def policy_expiry_notices(spark: SparkSession, path: str) -> DataFrame:
+    return notifications.policy_expiry_notices(load_tables(spark, path))
+
+
+def notification_listing(spark: SparkSession, path: str) -> DataFrame:
+    return notifications.notification_listing(load_tables(spark, path))
+
+
+def due_notifications(spark: SparkSession, path: str) -> DataFrame:
+    return notifications.due_notifications(load_tables(spark, path), REFERENCE_NOW)
+
+
+def record_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return notifications.record_deliveries(t, notifications.delivery_results(t, REFERENCE_NOW), REFERENCE_NOW)
+
+
+# -- workflows ------------------------------------------------------------------------------
+
+def _run_folder(spark: SparkSession, job: str, path: str) -> str:
+    """A workspace folder for one job over one input (reruns replace their own output)."""
+    return workspace(spark, "jobs", job, hashlib.sha1(path.encode()).hexdigest()[:12])
+
+
+def ingest_clinic_tables(spark: SparkSession, path: str) -> DataFrame:
+    return ingest.ingest_clinic_tables(spark, path, _run_folder(spark, "ingest", path))
+
+
+def export_reports(spark: SparkSession, path: str) -> DataFrame:
+    """Write the five exportable reports as CSV and list the rows written per report."""
+    t = load_tables(spark, path)
+    root = _run_folder(spark, "export", path)
+    written = []
+    for name in export.EXPORTS:
+        out = export.export_report(t, name, f"{root}/{name}", "csv")
+        written.append(spark.read.option("header", "true").csv(out)
+                       .select(F.lit(name).alias("report"), F.lit("csv").alias("format"), F.lit(out).alias("path")))
+    return reduce(lambda a, b: a.unionByName(b), written).groupBy("report", "format", "path").agg(
+        F.count(F.lit(1)).alias("rows"))
+
+
+def nightly_billing(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    _, actions = billing_run.run_nightly_billing(t, REFERENCE_NOW, _run_folder(spark, "nightly_billing", path))
+    return actions
+
+
+def payment_posting(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    _, summary = billing_run.run_payment_posting(t, REFERENCE_NOW, _run_folder(spark, "payment_posting", path))
+    return summary
+
+
+def visit_to_cash_cycle(spark: SparkSession, path: str) -> DataFrame:
+    return cash_cycle.visit_to_cash_cycle(load_tables(spark, path), REFERENCE_NOW)
+
+
+def append_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Append tonight's generated invoices and queued reminders through the generic insert
+    path (defaults, new keys, validation) and report each appended row's outcome."""
+    t = load_tables(spark, path)
+    invoices = billing.generate_invoices(t, REFERENCE_NOW).drop("id").withColumn("seq", F.col("appointment_id"))
+    _, inv_out = merge.append_rows(t, "invoices", invoices, REFERENCE_NOW)
+    reminders = (notifications.appointment_reminders(t, REFERENCE_NOW)
+                 .unionByName(notifications.overdue_notices(t, REFERENCE_NOW))
+                 .withColumn("seq", F.col("related_id") * 2 + (F.col("type") == "invoice_overdue").cast("int"))
+                 .drop("status"))
+    _, note_out = merge.append_rows(t, "notifications", reminders, REFERENCE_NOW)
+    return inv_out.unionByName(note_out)
+
+
+# -- streams --------------------------------------------------------------------------------
+
+def _stream_source(path: str, table: str) -> str:
+    return table_location(path, table).replace(f"{table}.parquet", f"{table}*.parquet")
+
+
+def stream_audit(spark: SparkSession, path: str) -> DataFrame:
+    source = _stream_source(path, "row_changes")
+    checkpoint, sink = streams.stream_location(spark, "audit", source)
+    streams.stream_audit(spark, source, checkpoint, sink)
+    return streams.read_audit(spark, sink)
+
+
+def stream_notices(spark: SparkSession, path: str) -> DataFrame:
+    source = _stream_source(path, "row_changes")
+    checkpoint, sink = streams.stream_location(spark, "notices", source)
+    streams.stream_notices(spark, source, checkpoint, sink)
+    return spark.read.parquet(sink)
+
+
+def stream_ledger(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    source = _stream_source(path, "payments")
+    checkpoint, sink = streams.stream_location(spark, "ledger", source)
+    streams.stream_ledger(spark, source, t.invoices, checkpoint, sink)
+    return spark.read.parquet(sink)
+
+
+def stream_bookings(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    source = _stream_source(path, "appointments")
+    checkpoint, sink = streams.stream_location(spark, "bookings", source)
+    streams.stream_bookings(spark, source, t.branches, t.patients, checkpoint, sink)
+    return spark.read.parquet(sink)

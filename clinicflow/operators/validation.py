@@ -161,8 +161,9 @@ def _ordered(table: str, names: list[str]) -> list[str]:
         UNIQUE_KEYS[table][n][0]))
 
 
-def check_constraints(t: ClinicTables, table: str) -> DataFrame:
-    """Every row of ``table`` with the first schema rule it breaks, in this order:
+def constraint_reasons(t: ClinicTables, table: str) -> DataFrame:
+    """All columns of every row of ``table`` plus ``reason``: the first schema rule it breaks,
+    in this order:
     required (``required:col``), enum (``enum:col``), value (``check:rule``), unique
     (``unique:key``), foreign key (``fk:col``); within a check, in column order.
 
@@ -204,7 +205,13 @@ def check_constraints(t: ClinicTables, table: str) -> DataFrame:
     else:
         rows = rows.withColumn("_later", F.lit(None).cast("string"))
     reason = F.coalesce(F.col("_local"), F.when(F.col("_copy") > 1, F.lit("unique:id")), F.col("_later"))
-    return rows.select("id", reason.alias("reason"), reason.isNull().alias("accepted"))
+    return rows.select(*cols, reason.alias("reason"))
+
+
+def check_constraints(t: ClinicTables, table: str) -> DataFrame:
+    """Every row of ``table`` with the first schema rule it breaks (see
+    ``constraint_reasons``) and whether it is accepted."""
+    return constraint_reasons(t, table).select("id", "reason", F.col("reason").isNull().alias("accepted"))
 
 
 # -- booking rules --------------------------------------------------------------------------
