@@ -50,7 +50,7 @@ def count_in_range(df: DataFrame, key: str, t_col: str, lower: int, upper: int,
              .withColumn("_own", F.lit(False)))
     rows = owned.unionByName(before).unionByName(after)
     w = Window.partitionBy(key, "_day").orderBy("_t").rangeBetween(lower, upper)
-    return (rows.withColumn(out, F.sum("_w").over(w).cast("bigint"))
+    return (rows.withColumn(out, F.coalesce(F.sum("_w").over(w), F.lit(0)).cast("bigint"))
             .filter(F.col("_own")).drop("_t", "_w", "_day", "_own"))
 
 
