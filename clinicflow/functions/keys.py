@@ -14,17 +14,19 @@ from pyspark.sql import functions as F
 
 
 def with_rank(df: DataFrame, order_col: str, out: str = "rank", bucket_bits: int = 20) -> DataFrame:
-    """Add ``out`` = 1..n in ascending ``order_col`` (unique and not null)."""
-    bucket = F.shiftright(F.col(order_col), bucket_bits)
-    keyed = df.withColumn("_bucket", bucket)
-    sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    """Add ``out`` = 1..n in ascending ``order_col`` (unique and not null).
+
+    Rows are numbered inside their id bucket first; bucket sizes are read off
+    those numbers, so both branches share one shuffle of the input.
+    """
+    numbered = (df.withColumn("_bucket", F.shiftright(F.col(order_col), bucket_bits))
+                .withColumn("_pos", F.row_number().over(Window.partitionBy("_bucket").orderBy(order_col))))
+    sizes = numbered.groupBy("_bucket").agg(F.max("_pos").alias("_n"))
     offsets = sizes.select(
         "_bucket",
         (F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0))
          - F.col("_n")).alias("_offset"))
-    inside = F.row_number().over(Window.partitionBy("_bucket").orderBy(order_col))
-    return (keyed.withColumn("_pos", inside)
-            .join(offsets, "_bucket")
+    return (numbered.join(offsets, "_bucket")
             .withColumn(out, F.col("_offset") + F.col("_pos"))
             .drop("_bucket", "_pos", "_offset"))
 
