@@ -17,6 +17,7 @@ from clinicflow.functions.columns import zero_money
 from clinicflow.operators.admission import admit_appointments, admit_payments
 from clinicflow.operators.billing import INVOICE_COLUMNS, generate_invoices, start_treated_appointments
 from clinicflow.operators.claims import claim_payouts, decisions_from_claims
+from clinicflow.sources.snapshot import materialize
 from clinicflow.sources.tables import ClinicTables
 
 
@@ -24,16 +25,16 @@ def visit_to_cash_cycle(t: ClinicTables, now) -> DataFrame:
     """One row per invoice (stored or newly generated) with ``total_amount``,
     ``patient_paid``, ``insurer_paid``, ``remaining``, ``status`` and ``balanced``."""
     bookings = admit_appointments(t)
-    booked = t.appointments.join(bookings.filter("accepted").select("id"), "id", "left_semi")
+    booked = materialize(t.appointments.join(bookings.filter("accepted").select("id"), "id", "left_semi"))
     moved = start_treated_appointments(t.replace(appointments=booked))
     visits = (booked.join(moved.filter(~F.col("refused")).select(F.col("appointment_id").alias("id"),
                                                                F.col("new_status").alias("_moved")), "id", "left")
               .withColumn("status", F.coalesce("_moved", "status")).drop("_moved"))
-    t1 = t.replace(appointments=visits)
-    invoices = t.invoices.unionByName(generate_invoices(t1, now).select(*INVOICE_COLUMNS))
+    t1 = t.replace(appointments=materialize(visits))
+    invoices = materialize(t.invoices.unionByName(generate_invoices(t1, now).select(*INVOICE_COLUMNS)))
     t2 = t1.replace(invoices=invoices)
     admitted = admit_payments(t2)
-    accepted = t.payments.join(admitted.filter("accepted").select("id"), "id", "left_semi")
+    accepted = materialize(t.payments.join(admitted.filter("accepted").select("id"), "id", "left_semi"))
     t3 = t2.replace(payments=accepted)
     payouts = claim_payouts(t3, decisions_from_claims(t3), now)
     patient = accepted.groupBy("invoice_id").agg(F.sum("amount").alias("patient_paid"))

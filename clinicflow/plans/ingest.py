@@ -9,6 +9,7 @@ rerun with the same ``run_id`` replaces only its own folder.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -33,16 +34,23 @@ def ingest_clinic_tables(spark: SparkSession, source: str, target_root: str, run
     (``rows_read``, ``rows_accepted``, ``rows_quarantined``) read back from what was written."""
     t = load_tables(spark, source, fmt)
     out = f"{target_root.rstrip('/')}/{run_id}"
-    quarantine_parts = []
-    for name in TABLES:
+
+    def one_table(name: str) -> None:
         checked = _row_changes_split(t.table(name)) if name == "row_changes" else constraint_reasons(t, name)
         checked = checked.persist()
-        write_table(checked.filter(F.col("reason").isNull()).drop("reason"), out, name)
-        key = "seq" if name == "row_changes" else "id"
-        quarantine_parts.append(checked.filter(F.col("reason").isNotNull())
-                                .select(F.lit(name).alias("table_name"), F.col(key).alias("row_id"), "reason"))
-        write_table(quarantine_parts[-1], out, f"_quarantine/{name}", partition_by_month=False)
-        checked.unpersist()
+        try:
+            write_table(checked.filter(F.col("reason").isNull()).drop("reason"), out, name)
+            key = "seq" if name == "row_changes" else "id"
+            quarantined = checked.filter(F.col("reason").isNotNull()).select(
+                F.lit(name).alias("table_name"), F.col(key).alias("row_id"), "reason")
+            write_table(quarantined, out, f"_quarantine/{name}", partition_by_month=False)
+        finally:
+            checked.unpersist()
+
+    # Tables are independent: validate and write them as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        for f in [pool.submit(one_table, name) for name in TABLES]:
+            f.result()
     publish(spark, out, list(TABLES))
     # One tagged union and a single aggregation: no per-table actions, no cross joins.
     tagged = []

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,26 @@ def workspace(spark: SparkSession, *parts: str) -> str:
     return "/".join([root.rstrip("/"), "clinicflow", *parts])
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` write to the session's shared checkpoint folder."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    folder = workspace(spark, "checkpoints")
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and continue from there.
+
+    Used where a chained plan would otherwise recompute an expensive step for
+    every later use; the saved copy also survives lost executors.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_snapshot_path(root: str) -> str:
     return f"{root.rstrip('/')}/snapshot-{uuid.uuid4().hex[:12]}"
 
@@ -56,12 +77,20 @@ def write_snapshot(spark: SparkSession, tables: dict[str, DataFrame], root: str,
                    partition_by_month: bool = True) -> str:
     """Write all tables under a new snapshot folder, then publish it."""
     path = new_snapshot_path(root)
-    for name, df in tables.items():
-        write_table(df, path, name, partition_by_month)
+    write_tables(tables, path, partition_by_month)
     publish(spark, path, sorted(tables))
     return path
 
 
+def write_tables(tables: dict[str, DataFrame], path: str, partition_by_month: bool = True,
+                 parallel: int = 4) -> None:
+    """Write independent tables as concurrent Spark jobs; any failure is raised after all end."""
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
+        futures = [pool.submit(write_table, df, path, name, partition_by_month) for name, df in tables.items()]
+        for f in futures:
+            f.result()
+
+
 def publish(spark: SparkSession, path: str, names: list[str]) -> None:
     """Write the marker file that makes a snapshot visible to readers."""
     payload = json.dumps({"tables": names})
