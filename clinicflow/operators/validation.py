@@ -109,13 +109,18 @@ def check_value_rules(t: ClinicTables, tables=VALIDATED_TABLES) -> DataFrame:
 # -- unique keys ----------------------------------------------------------------------------
 
 def _unique_violations(df: DataFrame, table: str) -> list[tuple[str, DataFrame]]:
-    """``(key_name, row ids)`` of rows that repeat a key value held by a lower id."""
+    """``(key_name, row ids)`` of rows that repeat a key value held by a lower id.
+
+    Only key values held by more than one owner are joined back, so the
+    join's build side is the (normally tiny) set of duplicated values.
+    """
     out = [("id", df.groupBy("id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("id"))]
     for key, cols in UNIQUE_KEYS.get(table, {}).items():
         owner = "user_id" if key == "username" else "id"
         keyed = df.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
-        first = keyed.groupBy(*cols).agg(F.min(owner).alias("_first"))
-        dup = (keyed.join(first, cols).filter(F.col(owner) > F.col("_first")).select("id").distinct())
+        repeated = (keyed.groupBy(*cols).agg(F.min(owner).alias("_first"), F.max(owner).alias("_last"))
+                    .filter(F.col("_first") < F.col("_last")).drop("_last"))
+        dup = (keyed.join(repeated, cols).filter(F.col(owner) > F.col("_first")).select("id").distinct())
         out.append((key, dup))
     return out
 
@@ -182,9 +187,16 @@ def constraint_reasons(t: ClinicTables, table: str) -> DataFrame:
     local += [(f"check:{n}", b) for n, b in sorted(value, key=lambda x: value_order[x[0]])]
     local_reason = F.coalesce(*[F.when(b, F.lit(r)) for r, b in local]) if local else F.lit(None)
 
-    # Rows sharing an id: the first copy (by content hash) is the original.
-    copy = F.row_number().over(Window.partitionBy("id").orderBy(F.xxhash64(*cols)))
-    rows = df.withColumn("_copy", copy).withColumn("_local", local_reason.cast("string"))
+    # Rows sharing an id: the first copy (by content hash) is the original. Only rows of
+    # repeated ids are numbered, so the table is not shuffled by id as a whole.
+    repeated_ids = df.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select(
+        "id", F.lit(True).alias("_repeated"))
+    flagged = df.join(repeated_ids, "id", "left")
+    copies = (flagged.filter(F.col("_repeated"))
+              .withColumn("_copy", F.row_number().over(Window.partitionBy("id").orderBy(F.xxhash64(*cols)))))
+    single = flagged.filter(F.col("_repeated").isNull()).withColumn("_copy", F.lit(1))
+    rows = (single.unionByName(copies).drop("_repeated")
+            .withColumn("_local", local_reason.cast("string")))
 
     later = []
     keys = _ordered(table, list(UNIQUE_KEYS.get(table, {})))

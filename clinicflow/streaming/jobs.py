@@ -96,7 +96,11 @@ def audit_batch_writer(sink: str):
         rows = (audit_rows(batch.dropDuplicates(["seq"]))
                 .withColumn("seq_block", F.floor(F.col("audit_id") / F.lit(SEQ_BLOCK)).cast("bigint")))
         if _path_exists(spark, sink):
-            have = spark.read.parquet(sink).select("seq_block", "audit_id")
+            # The blocks a micro-batch touches are few (a block spans 2^20 change ids), so
+            # listing them lets the sink read prune to those partitions.
+            blocks = [r[0] for r in rows.select("seq_block").distinct().collect()]
+            have = (spark.read.parquet(sink).filter(F.col("seq_block").isin(blocks))
+                    .select("seq_block", "audit_id"))
             rows = rows.join(have, ["seq_block", "audit_id"], "left_anti")
         rows.write.mode("append").partitionBy("seq_block").parquet(sink)
 

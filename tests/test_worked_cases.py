@@ -211,3 +211,20 @@ def test_bundle_replace_keeps_other_tables(spark):
     t = tables(spark, patients=[patient(1)])
     t2 = t.replace(invoices=t.invoices)
     assert isinstance(t2, ClinicTables) and t2.patients.count() == 1
+
+
+def test_repeated_rows_keep_one_original(spark):
+    same = visit(1, at(9))
+    t = tables(spark, branches=[branch(1)], patients=[patient(1)], medical_staff=[staff(10)],
+               appointments=[same, dict(same), visit(1, at(11)), visit(2, at(12))])
+    got = sorted(((r.id, r.reason) for r in validation.check_constraints(t, "appointments").collect()), key=str)
+    assert got == sorted([(1, None), (1, "unique:id"), (1, "unique:id"), (2, None)], key=str)
+
+
+def test_unique_keys_nulls_and_shared_usernames(spark):
+    t = tables(spark,
+               invoices=[invoice(1, 10), invoice(2, 10, invoice_number="INV-1"), invoice(3, 10, invoice_number=None)],
+               medical_staff=[staff(1, user_id=7, username="dan"), staff(2, user_id=7, username="dan"),
+                              staff(3, user_id=9, username="dan")])
+    got = {(r.table_name, r.row_id, r.key_name) for r in validation.check_unique_keys(t).collect()}
+    assert got == {("invoices", 2, "invoice_number"), ("medical_staff", 3, "username")}
