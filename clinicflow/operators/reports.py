@@ -68,11 +68,15 @@ def branch_summary(t: ClinicTables, start=None, end=None) -> DataFrame:
             .orderBy(F.col("branch").asc_nulls_last(), "branch_id"))
 
 
-def doctor_revenue(t: ClinicTables, start=None, end=None, branch_id=None) -> DataFrame:
+def doctor_revenue(t: ClinicTables, start=None, end=None, branch_id=None, compat: bool = False) -> DataFrame:
     """Per doctor: distinct visits and revenue billed, collected and open on their invoices.
 
     Invoices belong to a visit through ``appointment_id``; a visit with two
     invoices counts both. Revenue is gross (payments are not netted).
+
+    ``compat=True`` reproduces the older figures that matched invoices to
+    visits by patient and calendar day: two same-day visits count each of
+    that day's invoices twice, and an invoice created on another day is lost.
     """
     visits = _between(t.appointments.select("id", "doctor_id", "branch_id", "status",
                                             "appointment_datetime"),
@@ -86,6 +90,19 @@ def doctor_revenue(t: ClinicTables, start=None, end=None, branch_id=None) -> Dat
                      F.sum(amount).alias("billed"),
                      F.sum(F.when(status == "Paid", amount)).alias("collected"),
                      F.sum(F.when(status.isin(*OPEN_INVOICE), amount)).alias("open")))
+    if compat:
+        day_bills = (t.invoices.select(F.col("patient_id").alias("_pid"), F.to_date("created_at").alias("_day"),
+                                       F.col("total_amount"), F.col("status").alias("_istatus"))
+                     .groupBy("_pid", "_day").agg(
+                         F.sum("total_amount").alias("billed"),
+                         F.sum(F.when(F.col("_istatus") == "Paid", F.col("total_amount"))).alias("collected"),
+                         F.sum(F.when(F.col("_istatus").isin(*OPEN_INVOICE), F.col("total_amount"))).alias("open")))
+        patient_visits = (t.appointments.select("id", F.col("patient_id").alias("_pid"),
+                                                F.to_date("appointment_datetime").alias("_day"))
+                          .join(visits.select("id"), "id", "left_semi"))
+        # Each visit carries every invoice of its patient created that calendar day.
+        per_visit = (patient_visits.join(day_bills, ["_pid", "_day"])
+                     .select(F.col("id").alias("appointment_id"), "billed", "collected", "open"))
     per_doctor = (visits.join(per_visit, visits.id == per_visit.appointment_id, "left")
                   .groupBy("doctor_id").agg(
                       F.count_distinct("id").alias("total_appointments"),
@@ -270,12 +287,14 @@ def daily_appointment_summary(t: ClinicTables, start=None, end=None, branch: str
             .orderBy(F.col("appointment_date").desc(), F.col("branch_name").asc_nulls_last()))
 
 
-def revenue_analytics(t: ClinicTables, now, months_back: int = 12, branch: str | None = None
-                      ) -> DataFrame:
+def revenue_analytics(t: ClinicTables, now, months_back: int = 12, branch: str | None = None,
+                      compat: bool = False) -> DataFrame:
     """Monthly invoicing and takings per branch of the billed visit.
 
     Each invoice counts once: payments are summed per invoice and method
     before the join, so an invoice with several payments is not repeated.
+    ``compat=True`` reproduces the older figures in which an invoice's amount
+    counted once per payment (takings by method are the same either way).
     """
     bound, first_month = months_back_bound(as_datetime(now), months_back)
     inv = (t.invoices.filter((F.col("created_at") >= ts_lit(first_month))
@@ -293,6 +312,11 @@ def revenue_analytics(t: ClinicTables, now, months_back: int = 12, branch: str |
             .join(takings, "id", "left")
             .withColumn("month", month_start("created_at"))
             .filter(F.col("month") >= ts_lit(bound)))
+    if compat:
+        times = t.payments.groupBy(F.col("invoice_id").alias("id")).agg(F.count(F.lit(1)).alias("_times"))
+        rows = (rows.join(times, "id", "left")
+                .withColumn("_times", F.coalesce("_times", F.lit(1)))
+                .withColumn("total_amount", F.col("total_amount") * F.col("_times")))
     zero = zero_money()
     return (rows.groupBy("month", "branch_name").agg(
         F.count(F.lit(1)).alias("total_invoices"),
@@ -353,11 +377,13 @@ def notification_report(t: ClinicTables, start=None, end=None, type: str | None
         .orderBy(F.col("type").asc_nulls_last(), F.col("status").asc_nulls_last()))
 
 
-def insurance_coverage(t: ClinicTables, start=None, end=None, branch_id=None) -> DataFrame:
+def insurance_coverage(t: ClinicTables, start=None, end=None, branch_id=None, compat: bool = False
+                       ) -> DataFrame:
     """Per patient and branch: what was invoiced, what insurers paid, what the patient paid.
 
     Claims and payments are totalled per invoice before grouping, so neither
-    multiplies the other or the invoice total.
+    multiplies the other or the invoice total. ``compat=True`` reproduces the
+    older figures that crossed each invoice's claims with its payments.
     """
     inv = _between(t.invoices.select("id", "patient_id", "appointment_id", "total_amount",
                                      "created_at"), "created_at", start, end)
@@ -375,6 +401,15 @@ def insurance_coverage(t: ClinicTables, start=None, end=None, branch_id=None) ->
     rows = (inv.join(claims, inv.id == claims.invoice_id, "left").drop("invoice_id")
             .join(own, inv.id == own.invoice_id, "left").drop("invoice_id")
             .join(known, inv.patient_id == known.patient_key, "left"))
+    if compat:
+        # Each claim row met each non-insurance payment row of the invoice.
+        c_rows = F.greatest(F.coalesce("claims", F.lit(0)), F.lit(1))
+        p_rows = F.greatest(F.coalesce("own_count", F.lit(0)), F.lit(1))
+        rows = (rows.withColumn("total_amount", F.col("total_amount") * c_rows * p_rows)
+                .withColumn("covered", F.col("covered") * p_rows)
+                .withColumn("own", F.col("own") * c_rows)
+                .withColumn("claims", F.col("claims") * p_rows)
+                .withColumn("own_count", F.col("own_count") * c_rows))
     zero = zero_money()
     agg = rows.groupBy("patient_key", "branch_name").agg(
         F.sum("total_amount").cast("decimal(20,2)").alias("total_amount"),

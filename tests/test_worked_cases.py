@@ -228,3 +228,33 @@ def test_unique_keys_nulls_and_shared_usernames(spark):
                               staff(3, user_id=9, username="dan")])
     got = {(r.table_name, r.row_id, r.key_name) for r in validation.check_unique_keys(t).collect()}
     assert got == {("invoices", 2, "invoice_number"), ("medical_staff", 3, "username")}
+
+
+def test_doctor_revenue_matches_by_visit_or_by_day_in_compat(spark):
+    t = tables(spark, branches=[branch(1)], medical_staff=[staff(10)], patients=[patient(1)],
+               appointments=[visit(1, at(9)), visit(2, at(15))],
+               invoices=[invoice(1, 100, appointment_id=1, created_at=at(10)),
+                         invoice(2, 50, appointment_id=2, created_at=at(16))])
+    (row,) = reports.doctor_revenue(t).collect()
+    assert row.total_revenue == money(150)
+    (old,) = reports.doctor_revenue(t, compat=True).collect()
+    assert old.total_revenue == money(300)
+
+
+def test_revenue_compat_repeats_invoice_per_payment(spark):
+    t = tables(spark, branches=[branch(1)], patients=[patient(1)],
+               appointments=[visit(1, at(10), status="Completed")],
+               invoices=[invoice(1, 100, appointment_id=1, created_at=at(11))],
+               payments=[payment(1, 1, 30, "Cash"), payment(2, 1, 20, "Credit Card")])
+    (row,) = reports.revenue_analytics(t, T0, compat=True).collect()
+    assert (row.total_revenue, row.cash_revenue, row.card_revenue) == (money(200), money(30), money(20))
+
+
+def test_coverage_compat_crosses_claims_with_payments(spark):
+    t = tables(spark, patients=[patient(1)], invoices=[invoice(1, 100)],
+               insurance_claims=[{"id": 1, "invoice_id": 1, "patient_insurance_id": 1, "claim_number": "C1",
+                                  "claim_amount": money(40), "approved_amount": money(40), "status": "Paid",
+                                  "submission_date": T0, "created_at": T0, "updated_at": T0}],
+               payments=[payment(1, 1, 10), payment(2, 1, 20)])
+    (row,) = reports.insurance_coverage(t, compat=True).collect()
+    assert (row.total_amount, row.insurance_coverage, row.out_of_pocket) == (money(200), money(80), money(30))
