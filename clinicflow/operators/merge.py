@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clinicflow.functions.columns import as_datetime, ts_lit
 from clinicflow.functions.keys import max_key, with_rank
@@ -86,24 +87,47 @@ def invoice_patches(t: ClinicTables) -> DataFrame:
         "seq", "id", *[F.col(f"_img.{c}").try_cast(ty).alias(c) for c, ty in PATCHABLE.items()])
 
 
-def patch_rows(t: ClinicTables, patches: DataFrame, now) -> DataFrame:
-    """Keyed partial update of invoices: per column, the highest-seq non-null patch value
-    wins, else the stored value. Patched rows get ``updated_at = now``; unknown ids are
-    ignored; id and created_at never change. Idempotent."""
-    latest = patches.groupBy("id").agg(
-        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("seq"))).alias(f"_p_{c}") for c in PATCHABLE],
-        F.lit(True).alias("_patched"))
-    inv = t.invoices.join(latest, "id", "left")
-    out = [F.col("id")]
-    for f in SCHEMAS["invoices"].fields:
-        if f.name in PATCHABLE:
+def patch_rows(t: ClinicTables, patches: DataFrame, now, table: str = "invoices") -> DataFrame:
+    """Keyed partial update of ``table`` from ``patches`` (``seq``, ``id`` and any of the
+    table's columns; null keeps the stored value).
+
+    Per column, the highest-seq non-null patch value wins, else the stored
+    value; struct columns (a patient's address) are patched field by field.
+    Patched rows get ``updated_at = now`` where the table has it; unknown ids
+    are ignored; id and created_at never change. Applying the same patches
+    twice gives the same table.
+    """
+    schema = SCHEMAS[table]
+    fixed = {"id", "created_at", "updated_at"}
+    fields = [f for f in schema.fields if f.name in patches.columns and f.name not in fixed]
+
+    def latest(col: Column, alias: str) -> Column:
+        return F.max_by(col, F.when(col.isNotNull(), F.col("seq"))).alias(alias)
+
+    aggs = []
+    for f in fields:
+        if isinstance(f.dataType, T.StructType):
+            aggs += [latest(F.col(f.name)[sub.name], f"_p_{f.name}__{sub.name}") for sub in f.dataType.fields]
+        else:
+            aggs.append(latest(F.col(f.name), f"_p_{f.name}"))
+    changed = patches.groupBy("id").agg(*aggs, F.lit(True).alias("_patched"))
+    rows = t.table(table).join(changed, "id", "left")
+    out = []
+    for f in schema.fields:
+        if f in fields and isinstance(f.dataType, T.StructType):
+            parts = [F.coalesce(F.col(f"_p_{f.name}__{sub.name}"), F.col(f.name)[sub.name]).alias(sub.name)
+                     for sub in f.dataType.fields]
+            any_patch = reduce(lambda a, b: a | b, [F.col(f"_p_{f.name}__{sub.name}").isNotNull()
+                                                     for sub in f.dataType.fields])
+            out.append(F.when(any_patch, F.struct(*parts)).otherwise(F.col(f.name)).alias(f.name))
+        elif f in fields:
             out.append(F.coalesce(F.col(f"_p_{f.name}"), F.col(f.name)).cast(f.dataType).alias(f.name))
         elif f.name == "updated_at":
             out.append(F.when(F.col("_patched"), ts_lit(as_datetime(now))).otherwise(F.col("updated_at"))
                        .alias("updated_at"))
-        elif f.name != "id":
+        else:
             out.append(F.col(f.name))
-    return inv.select(*out)
+    return rows.select(*out)
 
 
 # -- deletes --------------------------------------------------------------------------------
@@ -115,13 +139,27 @@ def delete_requests(t: ClinicTables, table: str | None = None) -> DataFrame:
     return ch.select("table_name", "record_id").distinct()
 
 
-def deactivate_rows(t: ClinicTables, ids: DataFrame) -> DataFrame:
-    """Soft delete of policies: requested ids become inactive; others are unchanged."""
+SOFT_DELETED = ("patient_insurance", "patients", "medical_staff")
+
+
+def deactivate_rows(t: ClinicTables, ids: DataFrame, table: str = "patient_insurance", now=None) -> DataFrame:
+    """Soft delete of policies, patients or staff: requested ids (``record_id``) become
+    inactive instead of being removed; others are unchanged. With ``now``, tables that
+    keep ``updated_at`` get it stamped on deactivated rows."""
+    if table not in SOFT_DELETED:
+        raise ValueError(f"{table!r} has no soft delete")
     req = ids.select(F.col("record_id").alias("id")).distinct().withColumn("deactivated", F.lit(True))
-    rows = t.patient_insurance.select("id", "is_active").join(req, "id", "left")
+    cols = ["id", "is_active"]
+    stamp = now is not None and "updated_at" in SCHEMAS[table].fieldNames()
+    if stamp:
+        cols.append("updated_at")
+    rows = t.table(table).select(*cols).join(req, "id", "left")
     hit = F.coalesce(F.col("deactivated"), F.lit(False))
-    return rows.select("id", F.when(hit, F.lit(False)).otherwise(F.col("is_active")).alias("is_active"),
-                       hit.alias("deactivated"))
+    out = [F.col("id"), F.when(hit, F.lit(False)).otherwise(F.col("is_active")).alias("is_active"),
+           hit.alias("deactivated")]
+    if stamp:
+        out.append(F.when(hit, ts_lit(as_datetime(now))).otherwise(F.col("updated_at")).alias("updated_at"))
+    return rows.select(*out)
 
 
 # Restricting children per parent table, in the order they are reported.

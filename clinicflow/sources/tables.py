@@ -64,3 +64,11 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
 
 def load_tables(spark: SparkSession, path: str, fmt: str = "parquet") -> ClinicTables:
     return ClinicTables(spark, path, fmt)
+
+
+def save_tables(tables: "ClinicTables | dict[str, DataFrame]", path: str, fmt: str = "parquet",
+                names: list[str] | None = None) -> None:
+    """Write tables as ``{path}/{name}.{fmt}`` folders, readable again with ``load_tables``."""
+    frames = tables if isinstance(tables, dict) else {n: tables.table(n) for n in (names or SCHEMAS)}
+    for name, df in frames.items():
+        df.write.mode("overwrite").format(fmt).save(table_location(path, name, fmt))

@@ -258,3 +258,25 @@ def test_coverage_compat_crosses_claims_with_payments(spark):
                payments=[payment(1, 1, 10), payment(2, 1, 20)])
     (row,) = reports.insurance_coverage(t, compat=True).collect()
     assert (row.total_amount, row.insurance_coverage, row.out_of_pocket) == (money(200), money(80), money(30))
+
+
+def test_patient_patch_keeps_other_address_fields(spark):
+    t = tables(spark, patients=[patient(1), patient(2)])
+    patches = spark.createDataFrame(
+        [(1, 1, None, {"line1": None, "line2": None, "city": "Port", "state": None, "postal_code": "99"}),
+         (2, 1, "Bea", None)],
+        "seq long, id long, first_name string, "
+        "address struct<line1:string,line2:string,city:string,state:string,postal_code:string>")
+    from clinicflow.operators import merge
+    got = {r.id: r for r in merge.patch_rows(t, patches, T0, table="patients").collect()}
+    assert got[1].first_name == "Bea" and got[1].address.city == "Port" and got[1].address.line1 == "1 Road"
+    assert got[1].address.postal_code == "99" and got[2].first_name == "Ann"
+
+
+def test_soft_delete_of_patients_stamps_update_time(spark):
+    from clinicflow.operators import merge
+    t = tables(spark, patients=[patient(1), patient(2)])
+    ids = spark.createDataFrame([(2,)], "record_id long")
+    later = dt.datetime(2026, 7, 2)
+    got = {r.id: (r.is_active, r.deactivated, r.updated_at) for r in merge.deactivate_rows(t, ids, "patients", later).collect()}
+    assert got == {1: (True, False, T0), 2: (False, True, later)}
