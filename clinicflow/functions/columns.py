@@ -7,6 +7,7 @@ rounded half up, never through floating point.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 from collections.abc import Sequence
 
@@ -95,8 +96,6 @@ def months_back_bound(now: dt.datetime, months_back: int) -> tuple[dt.datetime,
     y, m = now.year, now.month - months_back
     while m <= 0:
         y, m = y - 1, m + 12
-    import calendar
-
     day = min(now.day, calendar.monthrange(y, m)[1])
     bound = dt.datetime(y, m, day)
     if bound.day == 1:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clinicflow.functions.columns import (
-    as_date, as_datetime, empty_array, full_name, nested_list, ts_lit)
+    as_date, as_datetime, date_lit, empty_array, nested_list, sorted_structs, ts_lit, whole_days, zero_money)
+from clinicflow.functions.money import paid_per_invoice
 from clinicflow.sources.tables import ClinicTables
 
 
@@ -183,9 +184,6 @@ def invoice_details(t: ClinicTables, id=None) -> DataFrame:
 
 def overdue_invoices(t: ClinicTables, now) -> DataFrame:
     """Overdue invoices with contact details, amount paid and whole days since creation."""
-    from clinicflow.functions.money import paid_per_invoice
-    from clinicflow.functions.columns import whole_days, zero_money
-
     inv = (t.invoices.filter(F.col("status") == "Overdue")
            .select("id", "patient_id", "invoice_number", "total_amount", "created_at"))
     patients = t.patients.select(F.col("id").alias("patient_id"),
@@ -269,8 +267,6 @@ def claim_details(t: ClinicTables, id=None) -> DataFrame:
 
 def expiring_policies(t: ClinicTables, now, days_ahead: int = 30) -> DataFrame:
     """Active policies expiring within ``[today, today + days_ahead]``, soonest first."""
-    from clinicflow.functions.columns import date_lit
-
     today = as_date(now)
     pol = t.patient_insurance.filter(
         (F.col("is_active") == F.lit(True))
@@ -371,8 +367,6 @@ def branch_listing(t: ClinicTables, id=None, is_active=None) -> DataFrame:
     b = _eq(t.branches, "id", id)
     if is_active is not None:
         b = b.filter(F.col("is_active") == F.lit(bool(is_active)))
-    from clinicflow.functions.columns import sorted_structs
-
     hours = sorted_structs(F.col("hours"), [("day_of_week", False, False), ("open_time", False, False),
                                             ("close_time", False, False)])
     return (b.select("id", "name", "address", "phone", "email", "is_active", hours.alias("hours"))

@@ -10,6 +10,7 @@ never written over a path being read.
 from __future__ import annotations
 
 import json
+import tempfile
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -30,8 +31,6 @@ def workspace(spark: SparkSession, *parts: str) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        import tempfile
-
         root = tempfile.mkdtemp(prefix="clinicflow-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
