@@ -16,19 +16,21 @@ from pyspark.sql import functions as F
 def with_rank(df: DataFrame, order_col: str, out: str = "rank", bucket_bits: int = 20) -> DataFrame:
     """Add ``out`` = 1..n in ascending ``order_col`` (unique and not null).
 
-    Rows are numbered inside their id bucket first; bucket sizes are read off
-    those numbers, so both branches share one shuffle of the input.
+    Only the key column is numbered: keys are numbered inside their id
+    bucket, bucket sizes are read off those numbers, and each key's rank is
+    its bucket's offset plus its position. The ranks are joined back on the
+    key, so wide rows are never funnelled through the numbering window.
     """
-    numbered = (df.withColumn("_bucket", F.shiftright(F.col(order_col), bucket_bits))
+    numbered = (df.select(order_col)
+                .withColumn("_bucket", F.shiftright(F.col(order_col), bucket_bits))
                 .withColumn("_pos", F.row_number().over(Window.partitionBy("_bucket").orderBy(order_col))))
     sizes = numbered.groupBy("_bucket").agg(F.max("_pos").alias("_n"))
     offsets = sizes.select(
         "_bucket",
         (F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0))
          - F.col("_n")).alias("_offset"))
-    return (numbered.join(offsets, "_bucket")
-            .withColumn(out, F.col("_offset") + F.col("_pos"))
-            .drop("_bucket", "_pos", "_offset"))
+    ranks = numbered.join(offsets, "_bucket").select(order_col, (F.col("_offset") + F.col("_pos")).alias(out))
+    return df.join(ranks, order_col)
 
 
 def max_key(df: DataFrame, col: str = "id") -> Column:

@@ -310,7 +310,9 @@ def register_patients(t: ClinicTables, docs: DataFrame, now) -> dict[str, DataFr
     expiry are all set (coverage defaults to 80%).
     """
     now_c = ts_lit(as_datetime(now))
-    d = docs.select("seq", F.from_json("doc", PATIENT_DOC).alias("d"))
+    # Parse each document once: fields come out of a one-row generator, so later
+    # filters on derived columns are not rewritten into repeated parses.
+    d = docs.select("seq", F.inline(F.array(F.struct(F.from_json("doc", PATIENT_DOC).alias("d")))))
     doc = F.col("d")
     contact = F.coalesce(doc["emergency_contact"], doc["emergencyContact"])
     ins = doc["insurance"]

@@ -87,9 +87,11 @@ def overdue_notices(t: ClinicTables, now, days: int = 30) -> DataFrame:
 def table_writes(changes: DataFrame, table: str) -> DataFrame:
     """INSERT and UPDATE changes of one table with parsed ``old`` and ``new`` images (row-wise)."""
     schema = CHANGE_IMAGES[table]
-    return (changes.filter((F.col("table_name") == table) & F.col("op").isin("INSERT", "UPDATE"))
-            .withColumn("new", F.from_json("new_values", schema))
-            .withColumn("old", F.from_json("old_values", schema)))
+    writes = changes.filter((F.col("table_name") == table) & F.col("op").isin("INSERT", "UPDATE"))
+    # Images are parsed once per change: they come out of a one-row generator, so the
+    # filters that follow are not rewritten into one parse per referenced field.
+    parsed = F.struct(F.from_json("new_values", schema).alias("new"), F.from_json("old_values", schema).alias("old"))
+    return writes.select("*", F.inline(F.array(parsed)))
 
 
 def invoice_notices_from(changes: DataFrame) -> DataFrame:
