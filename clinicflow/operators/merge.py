@@ -17,8 +17,9 @@ from pyspark.sql import types as T
 
 from clinicflow.functions.columns import as_datetime, ts_lit
 from clinicflow.functions.keys import max_key, with_rank
-from clinicflow.operators.validation import check_constraints
+from clinicflow.operators.validation import check_new_rows
 from clinicflow.schema import CHANGE_IMAGES, SCHEMAS
+from clinicflow.sources.snapshot import materialize
 from clinicflow.sources.tables import ClinicTables
 
 
@@ -270,10 +271,10 @@ def append_rows(t: ClinicTables, table: str, rows: DataFrame, now) -> tuple[Data
         if table == "treatment_records" and f.name == "total_price":
             col = F.coalesce(F.col("quantity"), F.lit(1)) * F.col("unit_price")
         cols.append(col.cast(f.dataType).alias(f.name))
-    new = ranked.select(*cols)
+    # The new rows feed every check and the next table state: compute them once.
+    new = materialize(ranked.select(*cols))
     after = base.unionByName(new)
-    outcome = (check_constraints(t.replace(**{table: after}), table)
-               .join(new.select("id"), "id", "left_semi"))
+    outcome = check_new_rows(t, table, new)
     return after, outcome.select(F.lit(table).alias("table_name"), "id", "accepted", "reason")
 
 

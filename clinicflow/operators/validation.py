@@ -226,6 +226,48 @@ def check_constraints(t: ClinicTables, table: str) -> DataFrame:
     return constraint_reasons(t, table).select("id", "reason", F.col("reason").isNull().alias("accepted"))
 
 
+def check_new_rows(t: ClinicTables, table: str, new: DataFrame) -> DataFrame:
+    """``id, reason, accepted`` for rows about to be appended to ``table``, judged with the
+    same rules and order as ``check_constraints``.
+
+    Only the new rows are checked: stored rows are probed with semi joins on the
+    new rows' key values, so an append never re-validates the whole table.
+    """
+    base = t.table(table)
+    cols = [f.name for f in SCHEMAS[table].fields]
+    value = sorted(value_checks(table), key=lambda x: cols.index(x[0]) if x[0] in cols else len(cols))
+    local = ([(f"required:{c}", b) for c, b in required_checks(table)]
+             + [(f"enum:{c}", b) for c, b in enum_checks(table)]
+             + [(f"check:{n}", b) for n, b in value])
+    local_reason = F.coalesce(*[F.when(b, F.lit(r)) for r, b in local]) if local else F.lit(None)
+    rows = new.withColumn("_local", local_reason.cast("string"))
+    later = []
+    # A new row repeats a unique value when a stored row or a lower-id new row holds it.
+    keys = [("id", ["id"], "id")] + [(k, c, "user_id" if k == "username" else "id")
+                                     for k, c in UNIQUE_KEYS.get(table, {}).items()]
+    keys.sort(key=lambda k: cols.index(k[1][0]))
+    for rank, (key, kcols, owner) in enumerate(keys):
+        keyed = new.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in kcols]))
+        stored = base.join(keyed.select(*kcols).distinct(), kcols, "left_semi").select(
+            *kcols, F.col(owner).alias("_o"))
+        firsts = (stored.unionByName(keyed.select(*kcols, F.col(owner).alias("_o")))
+                  .groupBy(*kcols).agg(F.min("_o").alias("_first"), F.count(F.lit(1)).alias("_n")))
+        clash = keyed.join(firsts, kcols).filter(
+            (F.col(owner) > F.col("_first")) | ((F.col("_n") > 1) & (F.col(owner) == F.col("_first"))
+                                               & F.lit(key == "id")))
+        later.append(clash.select("id", F.lit(f"unique:{key}").alias("_r"), F.lit(rank).alias("_rank")))
+    fks = sorted([(c, p, pc) for ch, c, p, pc in FOREIGN_KEYS if ch == table], key=lambda x: cols.index(x[0]))
+    for col, parent, pcol in fks:
+        refs = new.select("id", F.col(col).alias("value")).filter(F.col("value").isNotNull())
+        parents = (t.table(parent).select(F.col(pcol).alias("_pk"))
+                   .join(refs.select(F.col("value").alias("_pk")).distinct(), "_pk", "left_semi"))
+        orphans = refs.join(parents, refs.value == parents._pk, "left_anti")
+        later.append(orphans.select("id", F.lit(f"fk:{col}").alias("_r"), F.lit(100 + len(later)).alias("_rank")))
+    firsts = _union(later).groupBy("id").agg(F.min_by("_r", "_rank").alias("_later"))
+    reason = F.coalesce(F.col("_local"), F.col("_later"))
+    return rows.join(firsts, "id", "left").select("id", reason.alias("reason"), reason.isNull().alias("accepted"))
+
+
 # -- booking rules --------------------------------------------------------------------------
 
 def opening_hours_reason(visits: DataFrame, branches: DataFrame) -> DataFrame:

@@ -280,3 +280,18 @@ def test_soft_delete_of_patients_stamps_update_time(spark):
     later = dt.datetime(2026, 7, 2)
     got = {r.id: (r.is_active, r.deactivated, r.updated_at) for r in merge.deactivate_rows(t, ids, "patients", later).collect()}
     assert got == {1: (True, False, T0), 2: (False, True, later)}
+
+
+def test_appended_rows_are_judged_like_a_full_check(spark):
+    from clinicflow.operators import merge
+    t = tables(spark, patients=[patient(1)], invoices=[invoice(1, 10, invoice_number="INV-A")])
+    rows = spark.createDataFrame(
+        [(1, 1, "INV-A", money(5)), (2, 1, "INV-B", money(-1)), (3, 9, "INV-C", money(5)),
+         (4, 1, "INV-D", money(5)), (5, 1, "INV-D", money(5))],
+        "seq long, patient_id long, invoice_number string, total_amount decimal(10,2)")
+    after, outcome = merge.append_rows(t, "invoices", rows, T0)
+    got = {r.id: r.reason for r in outcome.collect()}
+    full = {r.id: r.reason for r in validation.check_constraints(t.replace(invoices=after), "invoices").collect()}
+    assert got == {i: full[i] for i in got}
+    assert got == {2: "unique:invoice_number", 3: "check:total_amount", 4: "fk:patient_id", 5: None,
+                   6: "unique:invoice_number"}
