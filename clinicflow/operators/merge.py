@@ -181,9 +181,11 @@ def delete_rows(t: ClinicTables, requests: DataFrame) -> DataFrame:
     rows only.
     """
     req = requests.select("table_name", "record_id").distinct()
+    # Stored rows are probed only for the requested ids of each table.
     exists = reduce(lambda a, b: a.unionByName(b), [
-        t.table(n).select(F.lit(n).alias("table_name"), F.col("id").alias("record_id")).distinct()
-        for n in RESTRICT]).withColumn("found", F.lit(True))
+        t.table(n).select(F.lit(n).alias("table_name"), F.col("id").alias("record_id"))
+        .join(req, ["table_name", "record_id"], "left_semi")
+        for n in RESTRICT]).distinct().withColumn("found", F.lit(True))
     blockers = []
     for parent, children in RESTRICT.items():
         for rank, (child, col) in enumerate(children):
@@ -193,7 +195,9 @@ def delete_rows(t: ClinicTables, requests: DataFrame) -> DataFrame:
     blocked = (reduce(lambda a, b: a.unionByName(b), blockers)
                .join(req, ["table_name", "record_id"], "left_semi")
                .groupBy("table_name", "record_id").agg(F.min_by("_by", "_rank").alias("blocked_by")))
-    nulled = (t.invoices.filter(F.col("appointment_id").isNotNull())
+    asked_visits = req.filter(F.col("table_name") == "appointments").select(
+        F.col("record_id").alias("appointment_id"))
+    nulled = (t.invoices.join(asked_visits, "appointment_id", "left_semi")
               .groupBy(F.col("appointment_id").alias("record_id")).agg(F.count(F.lit(1)).alias("_n"))
               .withColumn("table_name", F.lit("appointments")))
     rows = (req.join(exists, ["table_name", "record_id"], "left")
