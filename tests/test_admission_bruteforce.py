@@ -39,6 +39,11 @@ def test_bookings_match_sequential_fold(spark):
     t = tables(spark, branches=[branch(1)], patients=[patient(1)], appointments=requests)
     got = {r.id: (r.accepted, r.reason) for r in admission.admit_appointments(t).collect()}
     assert got == sequential_bookings(requests)
+    live = [r for r in requests if got[r["id"]][0] and r["status"] not in ("Cancelled", "No Show")]
+    for a in live:
+        for b in live:
+            if a["id"] < b["id"] and a["doctor_id"] == b["doctor_id"]:
+                assert abs((a["appointment_datetime"] - b["appointment_datetime"]).total_seconds()) > 1800
 
 
 def sequential_payments(pays, totals):
