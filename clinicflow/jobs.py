@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from clinicflow.operators import (
     admission, audit, billing, claims, listings, merge, notifications, reports, scheduling, validation)
-from clinicflow.plans import billing_run, cash_cycle, ingest
+from clinicflow.plans import billing_run, cash_cycle, ingest, publishing
 from clinicflow.sources import export
 from clinicflow.sources.snapshot import workspace
 from clinicflow.sources.tables import load_tables, table_location
@@ -253,11 +253,13 @@ def admit_payments(spark: SparkSession, path: str) -> DataFrame:
 # -- billing and claims ---------------------------------------------------------------------
 
 def generate_invoices(spark: SparkSession, path: str) -> DataFrame:
-    return billing.generate_invoices(load_tables(spark, path), REFERENCE_NOW)
+    t = load_tables(spark, path)
+    return publishing.publish_generated_invoices(t, REFERENCE_NOW, _run_folder(spark, "generate_invoices", path))[1]
 
 
 def complete_appointments(spark: SparkSession, path: str) -> DataFrame:
-    return billing.complete_appointments(load_tables(spark, path), REFERENCE_NOW)
+    t = load_tables(spark, path)
+    return publishing.publish_completions(t, REFERENCE_NOW, _run_folder(spark, "complete_appointments", path))[1]
 
 
 def settle_invoices(spark: SparkSession, path: str) -> DataFrame:
@@ -284,7 +286,8 @@ def process_claims(spark: SparkSession, path: str) -> DataFrame:
 
 def claim_payouts(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    return claims.claim_payouts(t, claims.decisions_from_claims(t), REFERENCE_NOW)
+    return publishing.publish_claim_payouts(t, claims.decisions_from_claims(t), REFERENCE_NOW,
+                                            _run_folder(spark, "claim_payouts", path))[1]
 
 
 def submit_claims(spark: SparkSession, path: str) -> DataFrame:
@@ -304,12 +307,14 @@ def resubmit_claims(spark: SparkSession, path: str) -> DataFrame:
 # -- merge, audit ---------------------------------------------------------------------------
 
 def apply_change_feed(spark: SparkSession, path: str) -> DataFrame:
-    return merge.apply_change_feed(load_tables(spark, path))
+    t = load_tables(spark, path)
+    return publishing.publish_change_feed(t, _run_folder(spark, "apply_change_feed", path))[1]
 
 
 def patch_rows(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    return merge.patch_rows(t, merge.invoice_patches(t), REFERENCE_NOW)
+    return publishing.publish_patches(t, merge.invoice_patches(t), REFERENCE_NOW,
+                                      _run_folder(spark, "patch_rows", path))[1]
 
 
 def deactivate_rows(spark: SparkSession, path: str) -> DataFrame:
@@ -319,7 +324,7 @@ def deactivate_rows(spark: SparkSession, path: str) -> DataFrame:
 
 def delete_rows(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    return merge.delete_rows(t, merge.delete_requests(t))
+    return publishing.publish_deletes(t, merge.delete_requests(t), _run_folder(spark, "delete_rows", path))[1]
 
 
 def register_patients(spark: SparkSession, path: str) -> DataFrame:
@@ -339,7 +344,8 @@ def onboard_staff(spark: SparkSession, path: str) -> DataFrame:
 
 
 def onboard_branches(spark: SparkSession, path: str) -> DataFrame:
-    return merge.onboard_branches(load_tables(spark, path))["branch_hours"]
+    t = load_tables(spark, path)
+    return publishing.publish_branch_documents(t, _run_folder(spark, "onboard_branches", path))[1]
 
 
 def audit_changes(spark: SparkSession, path: str) -> DataFrame:
@@ -353,11 +359,15 @@ def audit_trail(spark: SparkSession, path: str) -> DataFrame:
 # -- notifications --------------------------------------------------------------------------
 
 def appointment_reminders(spark: SparkSession, path: str) -> DataFrame:
-    return notifications.appointment_reminders(load_tables(spark, path), REFERENCE_NOW)
+    t = load_tables(spark, path)
+    return publishing.publish_notifications(t, notifications.appointment_reminders(t, REFERENCE_NOW), REFERENCE_NOW,
+                                            _run_folder(spark, "appointment_reminders", path))[1]
 
 
 def overdue_notices(spark: SparkSession, path: str) -> DataFrame:
-    return notifications.overdue_notices(load_tables(spark, path), REFERENCE_NOW)
+    t = load_tables(spark, path)
+    return publishing.publish_notifications(t, notifications.overdue_notices(t, REFERENCE_NOW), REFERENCE_NOW,
+                                            _run_folder(spark, "overdue_notices", path))[1]
 
 
 def invoice_change_notices(spark: SparkSession, path: str) -> DataFrame:
@@ -382,7 +392,8 @@ def due_notifications(spark: SparkSession, path: str) -> DataFrame:
 
 def record_deliveries(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    return notifications.record_deliveries(t, notifications.delivery_results(t, REFERENCE_NOW), REFERENCE_NOW)
+    return publishing.publish_deliveries(t, notifications.delivery_results(t, REFERENCE_NOW), REFERENCE_NOW,
+                                         _run_folder(spark, "record_deliveries", path))[1]
 
 
 # -- workflows ------------------------------------------------------------------------------
