@@ -467,7 +467,7 @@ def stream_notices(spark: SparkSession, path: str) -> DataFrame:
     source = _stream_source(path, "row_changes")
     checkpoint, sink = streams.stream_location(spark, "notices", source)
     streams.stream_notices(spark, source, checkpoint, sink)
-    return spark.read.parquet(sink)
+    return streams.read_output(spark, sink, "notices")
 
 
 def stream_ledger(spark: SparkSession, path: str) -> DataFrame:
@@ -475,7 +475,7 @@ def stream_ledger(spark: SparkSession, path: str) -> DataFrame:
     source = _stream_source(path, "payments")
     checkpoint, sink = streams.stream_location(spark, "ledger", source)
     streams.stream_ledger(spark, source, t.invoices, checkpoint, sink)
-    return spark.read.parquet(sink)
+    return streams.read_output(spark, sink, "decisions")
 
 
 def stream_bookings(spark: SparkSession, path: str) -> DataFrame:
@@ -483,4 +483,4 @@ def stream_bookings(spark: SparkSession, path: str) -> DataFrame:
     source = _stream_source(path, "appointments")
     checkpoint, sink = streams.stream_location(spark, "bookings", source)
     streams.stream_bookings(spark, source, t.branches, t.patients, checkpoint, sink)
-    return spark.read.parquet(sink)
+    return streams.read_output(spark, sink, "decisions")

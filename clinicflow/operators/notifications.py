@@ -160,12 +160,15 @@ NOTICE_COLUMNS = ["seq", "type", "recipient_id", "recipient_type", "title", "mes
                   "related_id", "scheduled_for"]
 
 
-def change_notices_from(changes: DataFrame) -> DataFrame:
-    """Union of invoice, booking and policy notices of a change feed (row-wise)."""
+def change_notices_from(changes: DataFrame, with_overdue: bool = False) -> DataFrame:
+    """Union of invoice, booking and policy notices of a change feed (row-wise); with
+    ``with_overdue`` an ``overdue`` column marks notices that flip an invoice to Overdue."""
     no_time = F.lit(None).cast("timestamp_ntz").alias("scheduled_for")
-    inv = invoice_notices_from(changes).select(*NOTICE_COLUMNS[:-1], no_time)
-    pol = policy_notices_from(changes).select(*NOTICE_COLUMNS[:-1], no_time)
-    return booking_reminders_from(changes).select(*NOTICE_COLUMNS).unionByName(inv).unionByName(pol)
+    flag = [F.col("overdue")] if with_overdue else []
+    no_flag = [F.lit(False).alias("overdue")] if with_overdue else []
+    inv = invoice_notices_from(changes).select(*NOTICE_COLUMNS[:-1], no_time, *flag)
+    pol = policy_notices_from(changes).select(*NOTICE_COLUMNS[:-1], no_time, *no_flag)
+    return booking_reminders_from(changes).select(*NOTICE_COLUMNS, *no_flag).unionByName(inv).unionByName(pol)
 
 
 LISTING_COLUMNS = ["id", "type", "recipient_id", "recipient_type", "title", "message", "related_table",

@@ -45,7 +45,7 @@ from clinicflow.sources.snapshot import workspace
 NOTICE_LATENESS = "4 days"
 SEQ_BLOCK = 1 << 20
 RADIUS_MICROS = 30 * 60 * 1_000_000
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
 
 
 def read_stream(spark: SparkSession, source: str, table: str, max_files: int | None = None) -> DataFrame:
@@ -120,17 +120,52 @@ def read_audit(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.parquet(sink).drop("seq_block")
 
 
+# -- per-batch outputs ----------------------------------------------------------------------
+
+def batch_outputs_writer(root: str, outputs: dict):
+    """``foreachBatch`` function writing several tables derived from each micro-batch.
+
+    Every output goes to ``{root}/{name}/batch_id={n}`` in overwrite mode, so a
+    micro-batch replayed after a restart replaces its own files and nothing is
+    written twice. The batch is persisted while its outputs are written.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            for name, derive in outputs.items():
+                derive(batch).write.mode("overwrite").parquet(f"{root}/{name}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    return write
+
+
+def read_output(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """All micro-batches' rows of one output table."""
+    return spark.read.parquet(f"{root}/{name}").drop("batch_id")
+
+
 # -- notices --------------------------------------------------------------------------------
 
+NOTICE_OUTPUTS = {
+    "notices": lambda b: b.drop("overdue"),
+    "overdue_invoices": lambda b: b.filter(F.col("overdue")).select(
+        "seq", F.col("related_id").alias("invoice_id")),
+}
+
+
 def stream_notices(spark: SparkSession, source: str, checkpoint: str, sink: str, until_done: bool = True,
                    max_files: int | None = None):
+    """Notices of each distinct change appended to ``{sink}/notices``; invoices made Overdue
+    by a write flagged in ``{sink}/overdue_invoices``."""
     changes = (read_stream(spark, source, "row_changes", max_files)
                .withColumn("_at", F.col("at").cast("timestamp"))
                .withWatermark("_at", NOTICE_LATENESS)
                .dropDuplicatesWithinWatermark(["seq"])
                .drop("_at"))
-    notices = change_notices_from(changes)
-    writer = (notices.writeStream.format("parquet").option("path", sink)
+    notices = change_notices_from(changes, with_overdue=True)
+    writer = (notices.writeStream.foreachBatch(batch_outputs_writer(sink, NOTICE_OUTPUTS))
               .option("checkpointLocation", checkpoint).outputMode("append"))
     query = _trigger(writer, until_done).start()
     _run(query, until_done)
@@ -140,7 +175,8 @@ def stream_notices(spark: SparkSession, source: str, checkpoint: str, sink: str,
 # -- ledger ---------------------------------------------------------------------------------
 
 LEDGER_INPUT = "id long, invoice_id long, amount_cents long, reason string, total_cents long"
-LEDGER_OUTPUT = "id long, invoice_id long, accepted boolean, reason string, accepted_cents long, total_cents long"
+LEDGER_OUTPUT = ("id long, invoice_id long, accepted boolean, reason string, accepted_cents long, total_cents long, "
+                 "amount_cents long, payment_method string")
 LEDGER_STATE = "accepted_cents long"
 
 
@@ -165,7 +201,8 @@ def _ledger_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     state.update((total_so_far,))
     yield pd.DataFrame({"id": pdf["id"].to_numpy(), "invoice_id": pdf["invoice_id"].to_numpy(),
                         "accepted": accepted, "reason": reasons, "accepted_cents": sums,
-                        "total_cents": pdf["total_cents"].astype("Int64").to_numpy()})
+                        "total_cents": pdf["total_cents"].astype("Int64").to_numpy(),
+                        "amount_cents": pdf["amount_cents"].to_numpy(), "payment_method": pdf["payment_method"].to_numpy()})
 
 
 def cents(col) -> F.Column:
@@ -179,7 +216,7 @@ def stream_ledger(spark: SparkSession, source: str, invoices: DataFrame, checkpo
         "id", "invoice_id", "amount", "payment_method", "transaction_reference")
     checked = payment_reason(pays, invoices).select(
         "id", "invoice_id", cents(F.col("amount")).alias("amount_cents"), F.col("pay_reason").alias("reason"),
-        cents(F.col("total")).alias("total_cents"))
+        cents(F.col("total")).alias("total_cents"), "payment_method")
     ship_step_functions()
     decided = checked.groupBy("invoice_id").applyInPandasWithState(
         _ledger_step, LEDGER_OUTPUT, LEDGER_STATE, "append", GroupStateTimeout.NoTimeout)
@@ -187,18 +224,34 @@ def stream_ledger(spark: SparkSession, source: str, invoices: DataFrame, checkpo
     out = decided.select(
         "id", "invoice_id", "accepted", "reason", accepted_total.alias("accepted_total"),
         F.when(F.col("accepted"), F.when(F.col("accepted_cents") >= F.col("total_cents"), F.lit("Paid"))
-               .otherwise(F.lit("Sent"))).alias("invoice_status"))
-    writer = (out.writeStream.format("parquet").option("path", sink)
+               .otherwise(F.lit("Sent"))).alias("invoice_status"),
+        (F.col("amount_cents").cast("decimal(22,0)") / 100).cast("decimal(10,2)").alias("amount"), "payment_method")
+    writer = (out.writeStream.foreachBatch(batch_outputs_writer(sink, LEDGER_OUTPUTS))
               .option("checkpointLocation", checkpoint).outputMode("append"))
     query = _trigger(writer, until_done).start()
     _run(query, until_done)
     return query
 
 
+LEDGER_OUTPUTS = {
+    "decisions": lambda b: b.select("id", "invoice_id", "accepted", "reason", "accepted_total", "invoice_status"),
+    "ledger": lambda b: b.filter("accepted").select("id", "invoice_id", "amount", "payment_method"),
+    "quarantine": lambda b: b.filter(~F.col("accepted")).select("id", "invoice_id", "reason"),
+    # The invoice's status after the batch's last accepted payment; later batches win.
+    "invoice_status": lambda b: b.filter("accepted").groupBy("invoice_id").agg(
+        F.max_by("invoice_status", "id").alias("status"), F.max("id").alias("last_payment_id")),
+}
+
+
 # -- bookings -------------------------------------------------------------------------------
 
 BOOKING_INPUT_COLUMNS = ["id", "doctor_id", "_m", "missing", "live", "later_reason"]
 BOOKING_OUTPUT = "id long, accepted boolean, reason string"
+BOOKING_OUTPUTS = {
+    "decisions": lambda b: b,
+    "bookings": lambda b: b.filter("accepted").select("id"),
+    "quarantine": lambda b: b.filter(~F.col("accepted")).select("id", "reason"),
+}
 BOOKING_STATE = "times array<long>"
 
 
@@ -249,7 +302,7 @@ def stream_bookings(spark: SparkSession, source: str, branches: DataFrame, patie
     ship_step_functions()
     decided = checked.groupBy("doctor_id").applyInPandasWithState(
         _booking_step, BOOKING_OUTPUT, BOOKING_STATE, "append", GroupStateTimeout.NoTimeout)
-    writer = (decided.writeStream.format("parquet").option("path", sink)
+    writer = (decided.writeStream.foreachBatch(batch_outputs_writer(sink, BOOKING_OUTPUTS))
               .option("checkpointLocation", checkpoint).outputMode("append"))
     query = _trigger(writer, until_done).start()
     _run(query, until_done)

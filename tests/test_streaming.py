@@ -70,7 +70,7 @@ def test_stream_notices_equals_batch(spark, tmp_path, data_root, bundle):
     streams.stream_notices(spark, source, ck, sink, max_files=1)
     rest()
     streams.stream_notices(spark, source, ck, sink, max_files=1)
-    got = spark.read.parquet(sink)
+    got = streams.read_output(spark, sink, "notices")
     want = notifications.change_notices_from(bundle.row_changes.dropDuplicates(["seq"]))
     assert as_set(got, want.columns) == as_set(want, want.columns)
 
@@ -81,7 +81,7 @@ def test_stream_ledger_equals_admit_payments(spark, tmp_path, data_root, bundle)
     streams.stream_ledger(spark, source, bundle.invoices, ck, sink, max_files=1)
     rest()
     streams.stream_ledger(spark, source, bundle.invoices, ck, sink, max_files=1)
-    got = spark.read.parquet(sink)
+    got = streams.read_output(spark, sink, "decisions")
     want = (admission.admit_payments(bundle)
             .join(bundle.invoices.select(F.col("id").alias("invoice_id"), "total_amount"), "invoice_id", "left")
             .withColumn("invoice_status", F.when(F.col("accepted"), F.when(
@@ -96,6 +96,8 @@ def test_stream_bookings_equals_admit_appointments(spark, tmp_path, data_root, b
     streams.stream_bookings(spark, source, bundle.branches, bundle.patients, ck, sink, max_files=1)
     rest()
     streams.stream_bookings(spark, source, bundle.branches, bundle.patients, ck, sink, max_files=1)
-    got = spark.read.parquet(sink)
+    got = streams.read_output(spark, sink, "decisions")
+    accepted = streams.read_output(spark, sink, "bookings").count()
+    assert accepted + streams.read_output(spark, sink, "quarantine").count() == got.count()
     want = admission.admit_appointments(bundle)
     assert as_set(got, want.columns) == as_set(want, want.columns)
