@@ -100,8 +100,12 @@ def appointment_listing(spark: SparkSession, path: str) -> DataFrame:
     return listings.appointment_listing(load_tables(spark, path))
 
 
+# The standing front-desk view looks a week ahead; the operator's own default is two hours.
+UPCOMING_HOURS = 168
+
+
 def upcoming_appointments(spark: SparkSession, path: str) -> DataFrame:
-    return listings.upcoming_appointments(load_tables(spark, path), REFERENCE_NOW)
+    return listings.upcoming_appointments(load_tables(spark, path), REFERENCE_NOW, hours=UPCOMING_HOURS)
 
 
 def treatment_lines(spark: SparkSession, path: str) -> DataFrame:

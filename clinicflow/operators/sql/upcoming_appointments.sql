@@ -1,9 +1,9 @@
--- Scheduled or Confirmed visits in [now, now + 2 hours], soonest first.
+-- Scheduled or Confirmed visits in [now, now + 168 hours], soonest first.
 SELECT a.id, a.patient_id, a.doctor_id, a.branch_id, a.appointment_datetime, a.status, a.type,
        p.first_name AS patient_first_name, p.last_name AS patient_last_name,
        s.first_name AS doctor_first_name, s.last_name AS doctor_last_name, s.specialty, b.name AS branch_name
 FROM appointments a JOIN patients p ON p.id = a.patient_id JOIN medical_staff s ON s.id = a.doctor_id
 JOIN branches b ON b.id = a.branch_id
 WHERE a.status IN ('Scheduled', 'Confirmed')
-  AND a.appointment_datetime BETWEEN TIMESTAMP '2026-07-01 09:00:00' AND TIMESTAMP '2026-07-01 11:00:00'
+  AND a.appointment_datetime BETWEEN TIMESTAMP '2026-07-01 09:00:00' AND TIMESTAMP '2026-07-08 09:00:00'
 ORDER BY a.appointment_datetime, a.id
