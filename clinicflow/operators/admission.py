@@ -6,7 +6,8 @@ Both operators do every order-free check set-based first and then fold the
 remaining decision over small groups with the ``aggregate`` higher-order
 function, in arrival (id) order, inside the JVM:
 
-* payments fold per invoice;
+* payments: everything up to an invoice's first would-be overpayment is
+  decided from a running total (no fold); only the rest is folded per invoice;
 * bookings fold per doctor *and time cluster*: requests of one doctor more
   than 30 minutes apart (with nothing in between) can never affect each
   other, so each doctor's requests are cut at such gaps. Cluster starts are
@@ -37,15 +38,47 @@ def admit_payments(t: ClinicTables, payments: DataFrame | None = None) -> DataFr
     'overpayment' when the invoice's accepted sum plus its amount would
     exceed the invoice total. Refused payments never count. Each row carries
     the invoice's accepted sum after its own decision.
+
+    Up to an invoice's first would-be overpayment every valid payment is
+    accepted, so that prefix is decided set-based from a running total
+    (computed per id block, then offset, so a huge invoice is not sorted in
+    one task). Only payments from the first overflow on are folded in order.
     """
     pays = (payments if payments is not None else t.payments).select(
         "id", "invoice_id", "amount", "payment_method", "transaction_reference")
-    checked = payment_reason(pays, t.invoices)
-    grouped = checked.groupBy("invoice_id").agg(
-        F.max("total").alias("total"),
+    checked = (payment_reason(pays, t.invoices)
+               .withColumn("_v", F.when(F.col("pay_reason").isNull(), F.col("amount")).otherwise(F.lit(0)))
+               .withColumn("_b", F.shiftright("id", 16)))
+    blocks = checked.groupBy("invoice_id", "_b").agg(F.sum("_v").alias("_bs"))
+    before = blocks.select("invoice_id", "_b", F.coalesce(F.sum("_bs").over(
+        Window.partitionBy("invoice_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)).alias("_bb"))
+    within = F.sum("_v").over(Window.partitionBy("invoice_id", "_b").orderBy("id")
+                              .rowsBetween(Window.unboundedPreceding, 0))
+    run = (checked.withColumn("_in", within).join(before, ["invoice_id", "_b"])
+           .withColumn("_run", (F.col("_bb") + F.col("_in")).cast("decimal(20,2)")))
+    overflow = (run.filter(F.col("pay_reason").isNull() & (F.col("_run") > F.col("total")))
+                .groupBy("invoice_id").agg(F.min_by(F.struct(F.col("id").alias("id"),
+                                                             (F.col("_run") - F.col("amount")).alias("start")),
+                                                    "id").alias("_o"))
+                .select("invoice_id", F.col("_o.id").alias("_first"),
+                        F.col("_o.start").cast("decimal(20,2)").alias("_start")))
+    rows = run.join(overflow, "invoice_id", "left")
+    in_tail = F.col("_first").isNotNull() & (F.col("id") >= F.col("_first"))
+    head = rows.filter(~in_tail).select(
+        "id", "invoice_id", F.col("pay_reason").isNull().alias("accepted"), F.col("pay_reason").alias("reason"),
+        F.col("_run").alias("accepted_total"))
+    tail = _fold_payments(rows.filter(in_tail))
+    return head.unionByName(tail)
+
+
+def _fold_payments(rows: DataFrame) -> DataFrame:
+    """Sequential admission of each invoice's remaining payments, starting from ``_start``."""
+    grouped = rows.groupBy("invoice_id").agg(
+        F.max("total").alias("total"), F.max("_start").alias("_start"),
         F.sort_array(F.collect_list(F.struct("id", "amount", F.col("pay_reason").alias("reason"))))
         .alias("reqs"))
-    init = F.struct(F.lit(0).cast("decimal(20,2)").alias("sum"), F.array().cast(PAYMENT_OUTCOME).alias("out"))
+    init = F.struct(F.col("_start").alias("sum"), F.array().cast(PAYMENT_OUTCOME).alias("out"))
 
     def step(acc, x):
         fits = x["reason"].isNull() & ((acc["sum"] + x["amount"]) <= F.col("total"))

@@ -122,6 +122,29 @@ def available_slots(t: ClinicTables, requests: DataFrame) -> DataFrame:
             .orderBy("doctor_id", "branch_id", "slot"))
 
 
+def running_paid(pays: DataFrame) -> DataFrame:
+    """Add ``cumulative_paid``: the invoice's payments dated at or before each one (equal
+    times together; undated payments only among themselves).
+
+    Two levels, so one invoice with a huge number of payments is not sorted in a
+    single task: per (invoice, day) totals get a prefix over days (one row per
+    day), and each day adds its own running sum.
+    """
+    day = F.coalesce(F.to_date("payment_date"), F.lit("1970-01-01").cast("date"))
+    keyed = pays.withColumn("_undated", F.col("payment_date").isNull()).withColumn("_day", day)
+    days = keyed.groupBy("invoice_id", "_undated", "_day").agg(F.sum("amount").alias("_day_sum"))
+    before = days.select(
+        "invoice_id", "_undated", "_day",
+        F.coalesce(F.sum("_day_sum").over(Window.partitionBy("invoice_id", "_undated").orderBy("_day")
+                                          .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
+    within = (Window.partitionBy("invoice_id", "_undated", "_day").orderBy("payment_date")
+              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    return (keyed.withColumn("_in_day", F.sum("amount").over(within))
+            .join(before, ["invoice_id", "_undated", "_day"])
+            .withColumn("cumulative_paid", (F.col("_before") + F.col("_in_day")).cast("decimal(20,2)"))
+            .drop("_undated", "_day", "_in_day", "_before"))
+
+
 def payment_receipts(t: ClinicTables, payment_id=None) -> DataFrame:
     """A receipt per payment whose invoice exists.
 
@@ -133,10 +156,7 @@ def payment_receipts(t: ClinicTables, payment_id=None) -> DataFrame:
     pays = t.payments.select("id", "invoice_id", "amount", "payment_date", "processed_by")
     invoices = t.invoices.select(F.col("id").alias("invoice_id"), "invoice_number", "total_amount",
                                  "patient_id")
-    w = (Window.partitionBy("invoice_id", F.col("payment_date").isNull()).orderBy("payment_date")
-         .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    rows = (pays.join(invoices, "invoice_id")
-            .withColumn("cumulative_paid", F.sum("amount").over(w).cast("decimal(20,2)")))
+    rows = running_paid(pays.join(invoices, "invoice_id"))
     if payment_id is not None:
         rows = rows.filter(F.col("id") == F.lit(payment_id))
     people = t.patients.select(F.col("id").alias("patient_id"),
