@@ -22,7 +22,7 @@ from clinicflow.operators.notifications import (
     OUTBOX_COLUMNS, OVERDUE_TITLE, SENT_MESSAGE, SENT_TITLE, appointment_reminders, overdue_message,
     overdue_notices)
 from clinicflow.schema import SCHEMAS
-from clinicflow.sources.snapshot import read_snapshot_table, write_snapshot
+from clinicflow.sources.snapshot import materialize, read_snapshot_table, write_snapshot
 from clinicflow.sources.tables import ClinicTables
 
 
@@ -73,7 +73,8 @@ def payment_posting(t: ClinicTables, now, payments: DataFrame | None = None) ->
     next ``payments``, ``invoices``, ``notifications``, ``quarantine`` and ``audit``.
     """
     batch = payments if payments is not None else t.payments
-    decided = admit_payments(t, batch)
+    # Every output below derives from the admission decisions: compute them once.
+    decided = materialize(admit_payments(t, batch))
     accepted = decided.filter("accepted")
     per_invoice = accepted.groupBy("invoice_id").agg(F.count(F.lit(1)).alias("accepted_payments"))
     totals = decided.groupBy("invoice_id").agg(F.max("accepted_total").alias("accepted_total"))
@@ -110,8 +111,13 @@ def payment_posting(t: ClinicTables, now, payments: DataFrame | None = None) ->
     outbox = append_notifications(t.notifications, new_notices, now, "_order")
     quarantine = decided.filter(~F.col("accepted")).select(F.lit("payments").alias("table_name"),
                                                            F.col("id").alias("row_id"), "reason")
-    audit = audit_changes("invoices", t.invoices, invoices, now).unionByName(
-        audit_changes("payments", t.payments, pays, now))
+    # Only the touched rows can differ: diff those, not the whole tables.
+    touched_invoices = summary.select(F.col("invoice_id").alias("id"))
+    touched_payments = batch.select("id")
+    audit = audit_changes("invoices", t.invoices.join(touched_invoices, "id", "left_semi"),
+                          invoices.join(touched_invoices, "id", "left_semi"), now).unionByName(
+        audit_changes("payments", t.payments.join(touched_payments, "id", "left_semi"),
+                      pays.join(touched_payments, "id", "left_semi"), now))
     out_summary = summary.select("invoice_id", "accepted_payments", "accepted_total", "settled_status",
                                  "sent_notice", "final_status", "overdue_notice")
     return {"summary": out_summary, "payments": pays, "invoices": invoices, "notifications": outbox,

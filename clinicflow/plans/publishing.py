@@ -1,8 +1,8 @@
 """Jobs that apply an operator's result to the stored tables and publish the next state.
 
-Each function computes the operator's rows, builds the next version of every
-table it changes, writes them all under one new snapshot folder and publishes
-it last. It returns the snapshot path and the operator's rows read back from
+Each function computes the operator's rows once (checkpointed, since they feed
+several outputs), builds the next version of every table it changes, writes
+them all under one new snapshot folder and publishes it last. It returns the snapshot path and the operator's rows read back from
 that snapshot, so callers continue from the written copy.
 """
 
@@ -19,7 +19,7 @@ from clinicflow.operators.billing import INVOICE_COLUMNS
 from clinicflow.operators.validation import payment_reason
 from clinicflow.plans.billing_run import append_notifications
 from clinicflow.schema import SCHEMAS
-from clinicflow.sources.snapshot import read_snapshot_table, write_snapshot
+from clinicflow.sources.snapshot import materialize, read_snapshot_table, write_snapshot
 from clinicflow.sources.tables import ClinicTables
 
 RESULT = "result"
@@ -32,13 +32,13 @@ def _publish(t: ClinicTables, root: str, result: DataFrame, **tables: DataFrame)
 
 def publish_generated_invoices(t: ClinicTables, now, root: str) -> tuple[str, DataFrame]:
     """Append the generated invoices to a new snapshot of the invoices table."""
-    new = billing.generate_invoices(t, now)
+    new = materialize(billing.generate_invoices(t, now))
     return _publish(t, root, new, invoices=t.invoices.unionByName(new.select(*INVOICE_COLUMNS)))
 
 
 def publish_completions(t: ClinicTables, now, root: str, ids: DataFrame | None = None) -> tuple[str, DataFrame]:
     """Complete visits: updated appointments, appended invoices and their audit rows as one snapshot."""
-    outcomes = billing.complete_appointments(t, now, ids)
+    outcomes = materialize(billing.complete_appointments(t, now, ids))
     done = outcomes.filter("success")
     now_c = ts_lit(as_datetime(now))
     flags = done.select(F.col("appointment_id").alias("id"), F.lit(True).alias("_done"))
@@ -51,8 +51,13 @@ def publish_completions(t: ClinicTables, now, root: str, ids: DataFrame | None =
         F.col("invoice_id").alias("id"), "patient_id", "appointment_id", "invoice_number", "total_amount",
         F.lit("Draft").alias("status"), now_c.alias("created_at"), now_c.alias("updated_at"))
     invoices = t.invoices.unionByName(new_invoices)
-    audit = (audit_changes("appointments", t.appointments, visits, now)
-             .unionByName(audit_changes("invoices", t.invoices, invoices, now)))
+    # Only completed visits and their new invoices change: diff those rows only.
+    touched_visits = done.select(F.col("appointment_id").alias("id"))
+    touched_invoices = done.select(F.col("invoice_id").alias("id"))
+    audit = (audit_changes("appointments", t.appointments.join(touched_visits, "id", "left_semi"),
+                           visits.join(touched_visits, "id", "left_semi"), now)
+             .unionByName(audit_changes("invoices", t.invoices.join(touched_invoices, "id", "left_semi"),
+                                        invoices.join(touched_invoices, "id", "left_semi"), now)))
     return _publish(t, root, outcomes, appointments=visits, invoices=invoices, audit_log=audit)
 
 
@@ -65,14 +70,14 @@ def publish_patches(t: ClinicTables, patches: DataFrame, now, root: str, table:
 
 def publish_deletes(t: ClinicTables, requests: DataFrame, root: str) -> tuple[str, DataFrame]:
     """Write the tables without deleted rows and with nulled visit references."""
-    outcomes = merge.delete_rows(t, requests)
+    outcomes = materialize(merge.delete_rows(t, requests))
     return _publish(t, root, outcomes, **merge.apply_deletes(t, outcomes))
 
 
 def publish_change_feed(t: ClinicTables, root: str) -> tuple[str, DataFrame]:
     """Upsert the change feed into snapshots of the four changed tables; rerunning gives
     the same snapshot."""
-    latest = merge.apply_change_feed(t)
+    latest = materialize(merge.apply_change_feed(t))
     tables = {name: merge.merge_change_feed(t.table(name), latest, name)
               for name in ("invoices", "appointments", "patient_insurance", "payments")}
     return _publish(t, root, latest, **tables)
@@ -93,7 +98,7 @@ def publish_deliveries(t: ClinicTables, results: DataFrame, now, root: str) -> t
 def publish_claim_payouts(t: ClinicTables, decisions: DataFrame, now, root: str) -> tuple[str, DataFrame]:
     """Append insurance payouts to payments (with ``claim_id``), check them as payments are
     checked, apply the resulting invoice statuses and publish everything together."""
-    payouts = claims.claim_payouts(t, decisions, now)
+    payouts = materialize(claims.claim_payouts(t, decisions, now))
     now_c = ts_lit(as_datetime(now))
     ranked = with_rank(payouts, "claim_id", "_rank")
     # Payouts are booked by the lowest-id admin account.
