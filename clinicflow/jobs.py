@@ -2,7 +2,7 @@
 with its standard parameters.
 
 These are the entry points a scheduler calls, one per job, as ``job(spark, path)``.
-``REFERENCE_NOW`` is the point in time the stored tables describe (their
+``AS_OF`` is the point in time the stored tables describe (their
 "today"); jobs that depend on the current time use it instead of the wall
 clock, so reruns over the same tables give the same answer.
 """
@@ -24,8 +24,8 @@ from clinicflow.sources.snapshot import workspace
 from clinicflow.sources.tables import load_tables, table_location
 from clinicflow.streaming import jobs as streams
 
-REFERENCE_NOW = dt.datetime(2026, 7, 1, 9, 0, 0)
-REFERENCE_DAY = REFERENCE_NOW.date()
+AS_OF = dt.datetime(2026, 7, 1, 9, 0, 0)
+AS_OF_DAY = AS_OF.date()
 
 
 # -- reports --------------------------------------------------------------------------------
@@ -47,11 +47,11 @@ def treatment_analysis(spark: SparkSession, path: str) -> DataFrame:
 
 
 def claim_analytics(spark: SparkSession, path: str) -> DataFrame:
-    return reports.claim_analytics(load_tables(spark, path), REFERENCE_NOW)
+    return reports.claim_analytics(load_tables(spark, path), AS_OF)
 
 
 def appointment_analytics(spark: SparkSession, path: str) -> DataFrame:
-    return reports.appointment_analytics(load_tables(spark, path), REFERENCE_NOW)
+    return reports.appointment_analytics(load_tables(spark, path), AS_OF)
 
 
 def daily_appointment_summary(spark: SparkSession, path: str) -> DataFrame:
@@ -59,15 +59,15 @@ def daily_appointment_summary(spark: SparkSession, path: str) -> DataFrame:
 
 
 def revenue_analytics(spark: SparkSession, path: str) -> DataFrame:
-    return reports.revenue_analytics(load_tables(spark, path), REFERENCE_NOW)
+    return reports.revenue_analytics(load_tables(spark, path), AS_OF)
 
 
 def reconcile_payments(spark: SparkSession, path: str) -> DataFrame:
-    return reports.reconcile_payments(load_tables(spark, path), REFERENCE_DAY)
+    return reports.reconcile_payments(load_tables(spark, path), AS_OF_DAY)
 
 
 def reconciliation_summary(spark: SparkSession, path: str) -> DataFrame:
-    return reports.reconciliation_summary(load_tables(spark, path), REFERENCE_DAY)
+    return reports.reconciliation_summary(load_tables(spark, path), AS_OF_DAY)
 
 
 def notification_report(spark: SparkSession, path: str) -> DataFrame:
@@ -79,7 +79,7 @@ def insurance_coverage(spark: SparkSession, path: str) -> DataFrame:
 
 
 def dashboard_stats(spark: SparkSession, path: str) -> DataFrame:
-    return reports.dashboard_stats(load_tables(spark, path), REFERENCE_NOW)
+    return reports.dashboard_stats(load_tables(spark, path), AS_OF)
 
 
 def claim_stats(spark: SparkSession, path: str) -> DataFrame:
@@ -105,7 +105,7 @@ UPCOMING_HOURS = 168
 
 
 def upcoming_appointments(spark: SparkSession, path: str) -> DataFrame:
-    return listings.upcoming_appointments(load_tables(spark, path), REFERENCE_NOW, hours=UPCOMING_HOURS)
+    return listings.upcoming_appointments(load_tables(spark, path), AS_OF, hours=UPCOMING_HOURS)
 
 
 def treatment_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -121,7 +121,7 @@ def invoice_details(spark: SparkSession, path: str) -> DataFrame:
 
 
 def overdue_invoices(spark: SparkSession, path: str) -> DataFrame:
-    return listings.overdue_invoices(load_tables(spark, path), REFERENCE_NOW)
+    return listings.overdue_invoices(load_tables(spark, path), AS_OF)
 
 
 def payment_history(spark: SparkSession, path: str) -> DataFrame:
@@ -137,7 +137,7 @@ def claim_details(spark: SparkSession, path: str) -> DataFrame:
 
 
 def expiring_policies(spark: SparkSession, path: str) -> DataFrame:
-    return listings.expiring_policies(load_tables(spark, path), REFERENCE_NOW)
+    return listings.expiring_policies(load_tables(spark, path), AS_OF)
 
 
 def patient_listing(spark: SparkSession, path: str) -> DataFrame:
@@ -176,7 +176,7 @@ def visible_rows(spark: SparkSession, path: str) -> DataFrame:
 
 def available_slots(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    return scheduling.available_slots(t, scheduling.slot_requests(t, REFERENCE_NOW))
+    return scheduling.available_slots(t, scheduling.slot_requests(t, AS_OF))
 
 
 def appointment_conflicts(spark: SparkSession, path: str) -> DataFrame:
@@ -222,7 +222,7 @@ def check_patient_eligibility(spark: SparkSession, path: str) -> DataFrame:
 
 
 def check_policy_expiry(spark: SparkSession, path: str) -> DataFrame:
-    return validation.check_policy_expiry(load_tables(spark, path), REFERENCE_NOW)
+    return validation.check_policy_expiry(load_tables(spark, path), AS_OF)
 
 
 def check_claim_amounts(spark: SparkSession, path: str) -> DataFrame:
@@ -258,12 +258,12 @@ def admit_payments(spark: SparkSession, path: str) -> DataFrame:
 
 def generate_invoices(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    return publishing.publish_generated_invoices(t, REFERENCE_NOW, _run_folder(spark, "generate_invoices", path))[1]
+    return publishing.publish_generated_invoices(t, AS_OF, _run_folder(spark, "generate_invoices", path))[1]
 
 
 def complete_appointments(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    return publishing.publish_completions(t, REFERENCE_NOW, _run_folder(spark, "complete_appointments", path))[1]
+    return publishing.publish_completions(t, AS_OF, _run_folder(spark, "complete_appointments", path))[1]
 
 
 def settle_invoices(spark: SparkSession, path: str) -> DataFrame:
@@ -271,7 +271,7 @@ def settle_invoices(spark: SparkSession, path: str) -> DataFrame:
 
 
 def mark_overdue(spark: SparkSession, path: str) -> DataFrame:
-    return billing.mark_overdue(load_tables(spark, path), REFERENCE_NOW)
+    return billing.mark_overdue(load_tables(spark, path), AS_OF)
 
 
 def start_treated_appointments(spark: SparkSession, path: str) -> DataFrame:
@@ -280,32 +280,32 @@ def start_treated_appointments(spark: SparkSession, path: str) -> DataFrame:
 
 def close_appointments(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    return billing.close_appointments(t, billing.close_requests(t), REFERENCE_NOW)
+    return billing.close_appointments(t, billing.close_requests(t), AS_OF)
 
 
 def process_claims(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    return claims.process_claims(t, claims.decisions_from_claims(t), REFERENCE_NOW)
+    return claims.process_claims(t, claims.decisions_from_claims(t), AS_OF)
 
 
 def claim_payouts(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    return publishing.publish_claim_payouts(t, claims.decisions_from_claims(t), REFERENCE_NOW,
+    return publishing.publish_claim_payouts(t, claims.decisions_from_claims(t), AS_OF,
                                             _run_folder(spark, "claim_payouts", path))[1]
 
 
 def submit_claims(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    return claims.submit_claims(t, claims.claim_requests(t), REFERENCE_NOW)
+    return claims.submit_claims(t, claims.claim_requests(t), AS_OF)
 
 
 def amend_claims(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    return claims.amend_claims(t, claims.coverage_edits(t), REFERENCE_NOW)
+    return claims.amend_claims(t, claims.coverage_edits(t), AS_OF)
 
 
 def resubmit_claims(spark: SparkSession, path: str) -> DataFrame:
-    return claims.resubmit_claims(load_tables(spark, path), REFERENCE_NOW)
+    return claims.resubmit_claims(load_tables(spark, path), AS_OF)
 
 
 # -- merge, audit ---------------------------------------------------------------------------
@@ -317,7 +317,7 @@ def apply_change_feed(spark: SparkSession, path: str) -> DataFrame:
 
 def patch_rows(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    return publishing.publish_patches(t, merge.invoice_patches(t), REFERENCE_NOW,
+    return publishing.publish_patches(t, merge.invoice_patches(t), AS_OF,
                                       _run_folder(spark, "patch_rows", path))[1]
 
 
@@ -333,18 +333,18 @@ def delete_rows(spark: SparkSession, path: str) -> DataFrame:
 
 def register_patients(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    return merge.register_patients(t, merge.patient_documents(t), REFERENCE_NOW)["outcomes"]
+    return merge.register_patients(t, merge.patient_documents(t), AS_OF)["outcomes"]
 
 
 def upsert_policies(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    return merge.upsert_policies(t, merge.policy_requests(t), REFERENCE_NOW)
+    return merge.upsert_policies(t, merge.policy_requests(t), AS_OF)
 
 
 def onboard_staff(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
     rows = t.medical_staff.withColumn("seq", t.medical_staff.id).drop("username", "user_id")
-    return merge.onboard_staff(t, rows, REFERENCE_NOW)
+    return merge.onboard_staff(t, rows, AS_OF)
 
 
 def onboard_branches(spark: SparkSession, path: str) -> DataFrame:
@@ -353,7 +353,7 @@ def onboard_branches(spark: SparkSession, path: str) -> DataFrame:
 
 
 def audit_changes(spark: SparkSession, path: str) -> DataFrame:
-    return audit.audit_settlement(load_tables(spark, path), REFERENCE_NOW)
+    return audit.audit_settlement(load_tables(spark, path), AS_OF)
 
 
 def audit_trail(spark: SparkSession, path: str) -> DataFrame:
@@ -364,13 +364,13 @@ def audit_trail(spark: SparkSession, path: str) -> DataFrame:
 
 def appointment_reminders(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    return publishing.publish_notifications(t, notifications.appointment_reminders(t, REFERENCE_NOW), REFERENCE_NOW,
+    return publishing.publish_notifications(t, notifications.appointment_reminders(t, AS_OF), AS_OF,
                                             _run_folder(spark, "appointment_reminders", path))[1]
 
 
 def overdue_notices(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    return publishing.publish_notifications(t, notifications.overdue_notices(t, REFERENCE_NOW), REFERENCE_NOW,
+    return publishing.publish_notifications(t, notifications.overdue_notices(t, AS_OF), AS_OF,
                                             _run_folder(spark, "overdue_notices", path))[1]
 
 
@@ -391,12 +391,12 @@ def notification_listing(spark: SparkSession, path: str) -> DataFrame:
 
 
 def due_notifications(spark: SparkSession, path: str) -> DataFrame:
-    return notifications.due_notifications(load_tables(spark, path), REFERENCE_NOW)
+    return notifications.due_notifications(load_tables(spark, path), AS_OF)
 
 
 def record_deliveries(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    return publishing.publish_deliveries(t, notifications.delivery_results(t, REFERENCE_NOW), REFERENCE_NOW,
+    return publishing.publish_deliveries(t, notifications.delivery_results(t, AS_OF), AS_OF,
                                          _run_folder(spark, "record_deliveries", path))[1]
 
 
@@ -426,31 +426,31 @@ def export_reports(spark: SparkSession, path: str) -> DataFrame:
 
 def nightly_billing(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    _, actions = billing_run.run_nightly_billing(t, REFERENCE_NOW, _run_folder(spark, "nightly_billing", path))
+    _, actions = billing_run.run_nightly_billing(t, AS_OF, _run_folder(spark, "nightly_billing", path))
     return actions
 
 
 def payment_posting(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    _, summary = billing_run.run_payment_posting(t, REFERENCE_NOW, _run_folder(spark, "payment_posting", path))
+    _, summary = billing_run.run_payment_posting(t, AS_OF, _run_folder(spark, "payment_posting", path))
     return summary
 
 
 def visit_to_cash_cycle(spark: SparkSession, path: str) -> DataFrame:
-    return cash_cycle.visit_to_cash_cycle(load_tables(spark, path), REFERENCE_NOW)
+    return cash_cycle.visit_to_cash_cycle(load_tables(spark, path), AS_OF)
 
 
 def append_rows(spark: SparkSession, path: str) -> DataFrame:
     """Append tonight's generated invoices and queued reminders through the generic insert
     path (defaults, new keys, validation) and report each appended row's outcome."""
     t = load_tables(spark, path)
-    invoices = billing.generate_invoices(t, REFERENCE_NOW).drop("id").withColumn("seq", F.col("appointment_id"))
-    _, inv_out = merge.append_rows(t, "invoices", invoices, REFERENCE_NOW)
-    reminders = (notifications.appointment_reminders(t, REFERENCE_NOW)
-                 .unionByName(notifications.overdue_notices(t, REFERENCE_NOW))
+    invoices = billing.generate_invoices(t, AS_OF).drop("id").withColumn("seq", F.col("appointment_id"))
+    _, inv_out = merge.append_rows(t, "invoices", invoices, AS_OF)
+    reminders = (notifications.appointment_reminders(t, AS_OF)
+                 .unionByName(notifications.overdue_notices(t, AS_OF))
                  .withColumn("seq", F.col("related_id") * 2 + (F.col("type") == "invoice_overdue").cast("int"))
                  .drop("status"))
-    _, note_out = merge.append_rows(t, "notifications", reminders, REFERENCE_NOW)
+    _, note_out = merge.append_rows(t, "notifications", reminders, AS_OF)
     return inv_out.unionByName(note_out)
 
 

@@ -5,7 +5,7 @@ import os
 from frames import canon
 from pyspark.sql import functions as F
 
-from clinicflow.jobs import REFERENCE_NOW
+from clinicflow.jobs import AS_OF
 from clinicflow.operators import merge, notifications
 from clinicflow.plans import billing_run, cash_cycle, ingest
 from clinicflow.schema import TABLES
@@ -24,12 +24,12 @@ def rows(df):
 
 def test_nightly_billing_second_run_adds_nothing(spark, data_root, tmp_path):
     t = small(spark, data_root)
-    path, actions = billing_run.run_nightly_billing(t, REFERENCE_NOW, str(tmp_path / "n1"))
+    path, actions = billing_run.run_nightly_billing(t, AS_OF, str(tmp_path / "n1"))
     assert is_published(spark, path)
     assert actions.count() > 0
     t2 = t.replace(invoices=read_snapshot_table(spark, path, "invoices"),
                    notifications=read_snapshot_table(spark, path, "notifications"))
-    again = billing_run.nightly_billing(t2, REFERENCE_NOW)["actions"]
+    again = billing_run.nightly_billing(t2, AS_OF)["actions"]
     assert again.count() == 0
 
 
@@ -45,8 +45,8 @@ def test_ingest_counts_add_up(spark, data_root, tmp_path):
 
 def test_patches_are_idempotent(spark, data_root):
     t = small(spark, data_root)
-    once = merge.patch_rows(t, merge.invoice_patches(t), REFERENCE_NOW)
-    twice = merge.patch_rows(t.replace(invoices=once), merge.invoice_patches(t), REFERENCE_NOW)
+    once = merge.patch_rows(t, merge.invoice_patches(t), AS_OF)
+    twice = merge.patch_rows(t.replace(invoices=once), merge.invoice_patches(t), AS_OF)
     assert rows(once) == rows(twice)
 
 
@@ -62,7 +62,7 @@ def test_change_feed_merge_is_idempotent(spark, data_root):
 
 def test_registration_round_trip(spark, data_root):
     t = small(spark, data_root)
-    out = merge.register_patients(t, merge.patient_documents(t), REFERENCE_NOW)
+    out = merge.register_patients(t, merge.patient_documents(t), AS_OF)
     accepted = out["outcomes"].filter("accepted")
     made = out["patients"].select("first_name", "last_name", "date_of_birth", "gender", "phone", "email")
     stored = (t.patients.join(accepted.select(F.col("seq").alias("id")), "id", "left_semi")
@@ -73,14 +73,14 @@ def test_registration_round_trip(spark, data_root):
 
 def test_reminders_are_not_queued_twice(spark, data_root):
     t = small(spark, data_root)
-    first = notifications.overdue_notices(t, REFERENCE_NOW)
-    outbox = billing_run.append_notifications(t.notifications, first, REFERENCE_NOW)
-    assert notifications.overdue_notices(t.replace(notifications=outbox), REFERENCE_NOW).count() == 0
+    first = notifications.overdue_notices(t, AS_OF)
+    outbox = billing_run.append_notifications(t.notifications, first, AS_OF)
+    assert notifications.overdue_notices(t.replace(notifications=outbox), AS_OF).count() == 0
 
 
 def test_money_balances_through_the_cycle(spark, data_root):
     t = small(spark, data_root)
-    out = cash_cycle.visit_to_cash_cycle(t, REFERENCE_NOW)
+    out = cash_cycle.visit_to_cash_cycle(t, AS_OF)
     assert out.filter(~F.col("balanced")).count() == 0
     assert out.filter((F.col("remaining") == 0) & (F.col("patient_paid") + F.col("insurer_paid") > 0)
                       & (F.col("status") != "Paid")).count() == 0
