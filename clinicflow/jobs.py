@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -415,11 +416,14 @@ def export_reports(spark: SparkSession, path: str) -> DataFrame:
     """Write the five exportable reports as CSV and list the rows written per report."""
     t = load_tables(spark, path)
     root = _run_folder(spark, "export", path)
-    written = []
-    for name in export.EXPORTS:
-        out = export.export_report(t, name, f"{root}/{name}", "csv")
-        written.append(spark.read.option("header", "true").csv(out)
-                       .select(F.lit(name).alias("report"), F.lit("csv").alias("format"), F.lit(out).alias("path")))
+    # The reports are independent: write them as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(export.EXPORTS)) as pool:
+        futures = {name: pool.submit(export.export_report, t, name, f"{root}/{name}", "csv")
+                   for name in export.EXPORTS}
+        paths = {name: f.result() for name, f in futures.items()}
+    written = [spark.read.option("header", "true").csv(out)
+               .select(F.lit(name).alias("report"), F.lit("csv").alias("format"), F.lit(out).alias("path"))
+               for name, out in paths.items()]
     return reduce(lambda a, b: a.unionByName(b), written).groupBy("report", "format", "path").agg(
         F.count(F.lit(1)).alias("rows"))
 
