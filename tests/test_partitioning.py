@@ -27,3 +27,17 @@ def test_same_result_with_other_partition_counts(spark, data_root, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert few == many
+
+
+@pytest.mark.parametrize("name", ["appointment_conflicts", "claim_analytics", "booking_reminders", "payment_receipts"])
+def test_same_result_in_another_session_time_zone(spark, data_root, name):
+    folder = os.path.join(data_root, "sf0.001")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = rows(getattr(jobs, name)(spark, folder))
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        other = rows(getattr(jobs, name)(spark, folder))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == other
