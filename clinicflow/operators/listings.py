@@ -457,5 +457,7 @@ def visible_rows(t: ClinicTables) -> DataFrame:
             .unionByName(bills.select("user_id", F.lit("invoices").alias("table_name"),
                                       F.col("id").alias("row_id")))
             .unionByName(own.select("user_id", F.lit("patients").alias("table_name"),
-                                    F.col("patient_id").alias("row_id"))))
-    return rows.distinct()
+                                    F.col("patient_id").alias("row_id")).distinct()))
+    # Each visit, line and invoice has one visit and so one scoped account; only a patient
+    # can be reached through several visits, so only that branch is deduplicated.
+    return rows
