@@ -131,10 +131,10 @@ def doctor_revenue(t: ClinicTables, start=None, end=None, branch_id=None, compat
 
 
 def _open_invoice_balances(t: ClinicTables) -> DataFrame:
-    """Open invoices of existing patients with what was paid on each (0 if nothing)."""
+    """Open invoices with what was paid on each (0 if nothing). Callers join patients
+    afterwards, which also drops invoices whose patient is missing."""
     open_inv = (t.invoices.filter(F.col("status").isin(*OPEN_INVOICE))
-                .select("id", "patient_id", "total_amount", "status", "created_at")
-                .join(t.patients.select(F.col("id").alias("patient_id")), "patient_id", "left_semi"))
+                .select("id", "patient_id", "total_amount", "status", "created_at"))
     paid = paid_per_invoice(t.payments).withColumnRenamed("invoice_id", "id")
     return (open_inv.join(paid, "id", "left")
             .withColumn("paid", F.coalesce("paid", zero_money())))
