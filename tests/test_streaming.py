@@ -101,3 +101,27 @@ def test_stream_bookings_equals_admit_appointments(spark, tmp_path, data_root, b
     assert accepted + streams.read_output(spark, sink, "quarantine").count() == got.count()
     want = admission.admit_appointments(bundle)
     assert as_set(got, want.columns) == as_set(want, want.columns)
+
+
+def test_redelivery_in_a_later_batch_appears_once(spark, tmp_path, data_root, bundle):
+    table = pq.read_table(os.path.join(data_root, "sf0.001", "row_changes.parquet")).sort_by("seq")
+    n = table.num_rows
+    source = tmp_path / "source"
+    source.mkdir()
+    first, rest = table.slice(0, n // 2), table.slice(n // 2)
+    late_copies = table.slice(0, 25)
+    for i, chunk in enumerate([first, rest, late_copies]):
+        path = source / f"part-{i:03d}.parquet"
+        pq.write_table(chunk, str(path))
+        os.utime(path, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
+    ck, sink = str(tmp_path / "ck"), str(tmp_path / "sink")
+    streams.stream_audit(spark, str(source), ck, sink, max_files=1)
+    got = streams.read_audit(spark, sink)
+    want = audit.audit_trail(bundle)
+    assert got.count() == want.count()
+    assert as_set(got, want.columns) == as_set(want, want.columns)
+    ck2, sink2 = str(tmp_path / "ck2"), str(tmp_path / "sink2")
+    streams.stream_notices(spark, str(source), ck2, sink2, max_files=1)
+    notices = streams.read_output(spark, sink2, "notices")
+    expected = notifications.change_notices_from(bundle.row_changes.dropDuplicates(["seq"]))
+    assert as_set(notices, expected.columns) == as_set(expected, expected.columns)
