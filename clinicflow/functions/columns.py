@@ -116,11 +116,21 @@ def number_with_date(prefix: str, when: Column, id_col: str | Column) -> Column:
 
 
 def pct(numerator: Column, denominator: Column, places: int, zero_when_empty: bool = True) -> Column:
-    """``100 * n / d`` in decimal, rounded half up; 0 when ``d`` is 0 or null."""
-    n = numerator.cast("decimal(38,6)")
-    d = denominator.cast("decimal(38,6)")
-    value = F.round(n * 100 / d, places)
-    out = F.when(d != 0, value)
+    """``100 * n / d``, rounded half up once; 0 when ``d`` is 0 or null.
+
+    Both are taken in whole hundredths. The remainder is taken off before the division, which is
+    then exact, and decides alone whether to round up.
+    """
+    def hundredths(x: Column) -> Column:
+        return (F.abs(x.cast("decimal(24,2)")) * 100).cast("decimal(24,0)")
+
+    whole, unit = "decimal(38,0)", 10 ** places
+    top = (hundredths(numerator) * F.lit(100 * unit)).cast(whole)
+    bottom = F.nullif(hundredths(denominator), F.lit(0).cast("decimal(24,0)")).cast(whole)
+    rest = (top % bottom).cast(whole)
+    steps = ((top - rest) / bottom).cast(whole) + F.when(rest * 2 >= bottom, 1).otherwise(0)
+    value = F.signum(numerator).cast("int") * F.signum(denominator).cast("int") * steps.cast("decimal(20,0)") / F.lit(unit)
+    out = F.when(bottom.isNotNull(), value)
     if zero_when_empty:
         out = out.otherwise(F.lit(0))
     return out.cast(T.DecimalType(10, places) if places else T.IntegerType())

@@ -27,6 +27,9 @@ from clinicflow.streaming import jobs as streams
 
 AS_OF = dt.datetime(2026, 7, 1, 9, 0, 0)
 AS_OF_DAY = AS_OF.date()
+DESK_NUMBER = "42"
+CHECKED_TABLES = ["branches", "medical_staff", "patients", "patient_insurance", "treatments", "appointments",
+                  "treatment_records", "invoices", "payments", "insurance_claims", "notifications"]
 
 
 # -- reports --------------------------------------------------------------------------------
@@ -43,6 +46,10 @@ def outstanding_balances(spark: SparkSession, path: str) -> DataFrame:
     return reports.outstanding_balances(load_tables(spark, path))
 
 
+def month_end_close(spark: SparkSession, path: str) -> DataFrame:
+    return reports.month_end_close(load_tables(spark, path))
+
+
 def treatment_analysis(spark: SparkSession, path: str) -> DataFrame:
     return reports.treatment_analysis(load_tables(spark, path))
 
@@ -153,6 +160,10 @@ def search_patients(spark: SparkSession, path: str) -> DataFrame:
     return listings.search_patients(load_tables(spark, path), SEARCH_TERM)
 
 
+def search_patients_digits(spark: SparkSession, path: str) -> DataFrame:
+    return listings.search_patients(load_tables(spark, path), DESK_NUMBER)
+
+
 def patient_profiles(spark: SparkSession, path: str) -> DataFrame:
     return listings.patient_profiles(load_tables(spark, path))
 
@@ -214,6 +225,14 @@ def check_constraints(spark: SparkSession, path: str) -> DataFrame:
     return validation.check_constraints(load_tables(spark, path), "appointments")
 
 
+def check_constraints_all(spark: SparkSession, path: str) -> DataFrame:
+    """Every row of every clinic table with the first rule it breaks."""
+    t = load_tables(spark, path)
+    return reduce(DataFrame.unionByName, (
+        validation.check_constraints(t, name).select(F.lit(name).alias("table_name"), "id", "reason", "accepted")
+        for name in CHECKED_TABLES))
+
+
 def check_opening_hours(spark: SparkSession, path: str) -> DataFrame:
     return validation.check_opening_hours(load_tables(spark, path))
 
@@ -345,7 +364,7 @@ def upsert_policies(spark: SparkSession, path: str) -> DataFrame:
 def onboard_staff(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
     rows = t.medical_staff.withColumn("seq", t.medical_staff.id).drop("username", "user_id")
-    return merge.onboard_staff(t, rows, AS_OF)
+    return merge.onboard_staff(t, rows, AS_OF, existing=t.medical_staff.where(F.lit(False)))
 
 
 def onboard_branches(spark: SparkSession, path: str) -> DataFrame:
@@ -363,6 +382,10 @@ def audit_trail(spark: SparkSession, path: str) -> DataFrame:
 
 # -- notifications --------------------------------------------------------------------------
 
+def record_history(spark: SparkSession, path: str) -> DataFrame:
+    return audit.record_history(load_tables(spark, path))
+
+
 def appointment_reminders(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
     return publishing.publish_notifications(t, notifications.appointment_reminders(t, AS_OF), AS_OF,

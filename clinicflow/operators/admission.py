@@ -55,7 +55,11 @@ def admit_payments(t: ClinicTables, payments: DataFrame | None = None) -> DataFr
         F.lit(0)).alias("_bb"))
     within = F.sum("_v").over(Window.partitionBy("invoice_id", "_b").orderBy("id")
                               .rowsBetween(Window.unboundedPreceding, 0))
-    run = (checked.withColumn("_in", within).join(before, ["invoice_id", "_b"])
+    before = before.select(F.col("invoice_id").alias("_invoice"), F.col("_b").alias("_block"), "_bb")
+    # Null-safe, so that a payment without an invoice still gets its verdict.
+    run = (checked.withColumn("_in", within)
+           .join(before, F.col("invoice_id").eqNullSafe(F.col("_invoice")) & F.col("_b").eqNullSafe(F.col("_block")))
+           .drop("_invoice", "_block")
            .withColumn("_run", (F.col("_bb") + F.col("_in")).cast("decimal(20,2)")))
     overflow = (run.filter(F.col("pay_reason").isNull() & (F.col("_run") > F.col("total")))
                 .groupBy("invoice_id").agg(F.min_by(F.struct(F.col("id").alias("id"),

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicflow.functions.columns import as_datetime, ts_lit
@@ -58,3 +58,17 @@ def audit_trail(t: ClinicTables) -> DataFrame:
     """The audit log of the change feed, newest write first (redelivered copies once)."""
     return (audit_rows(distinct_changes(t.row_changes))
             .orderBy(F.col("timestamp").desc(), F.col("audit_id").desc()))
+
+
+def record_history(t: ClinicTables) -> DataFrame:
+    """Each version of every changed record with the period in which it held.
+
+    Redelivered changes count once. Changes are ordered by time, then arrival, so a late one takes
+    its place; a delete ends the version before it and has no row of its own.
+    """
+    along = Window.partitionBy("table_name", "record_id").orderBy("at", "seq")
+    changes = t.row_changes.dropDuplicates(["seq"]).withColumn("valid_to", F.lead("at").over(along))
+    return changes.where(F.col("op").isin("INSERT", "UPDATE")).select(
+        "seq", "table_name", "record_id", F.col("at").alias("valid_from"), "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
+        F.get_json_object("new_values", "$.status").alias("status"), F.col("new_values").alias("image"))

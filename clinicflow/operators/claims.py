@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clinicflow.functions.columns import as_datetime, number_with_date, ts_lit, zero_money
 from clinicflow.functions.keys import max_key, with_rank
 from clinicflow.functions.money import paid_per_invoice
-from clinicflow.operators.validation import claim_amount_reason, claim_terms
+from clinicflow.operators.validation import claim_amount_reason, claim_terms, payment_reason
 from clinicflow.sources.tables import ClinicTables
 
 
@@ -96,6 +96,14 @@ def claim_requests(t: ClinicTables) -> DataFrame:
             .select("invoice_id", "patient_insurance_id", F.col("total_amount").alias("claim_amount")))
 
 
+def payable_payouts(payouts: DataFrame, invoices: DataFrame) -> DataFrame:
+    """The payouts that pass the checks every payment has to pass."""
+    as_payments = payouts.withColumn("id", F.col("claim_id")).withColumn(
+        "transaction_reference", F.lit(None).cast("string"))
+    passed = payment_reason(as_payments, invoices).where(F.col("pay_reason").isNull())
+    return passed.select(payouts.columns)
+
+
 def submit_claims(t: ClinicTables, requests: DataFrame, now) -> DataFrame:
     """Create numbered Submitted claims, each checked against invoice total and policy cap;
     refused requests carry the reason and no claim fields."""

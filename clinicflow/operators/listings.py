@@ -311,10 +311,10 @@ def search_patients(t: ClinicTables, q: str, doctor_id=None, limit: int = 20) ->
         seen = (t.appointments.filter(F.col("doctor_id") == F.lit(doctor_id))
                 .select(F.col("patient_id").alias("id")))
         p = p.join(seen, "id", "left_semi")
-    if term.isdigit():
+    if term.isascii() and term.isdigit():
         hit = (F.col("id") == F.lit(int(term))) | F.col("phone").contains(term)
         return p.filter(hit).orderBy("id").limit(limit)
-    pattern = "%" + term.lower() + "%"
+    pattern = "%" + term.lower().replace("\\", "\\\\") + "%"
     full = F.concat(F.col("first_name"), F.lit(" "), F.col("last_name"))
     hit = (F.lower("first_name").like(pattern) | F.lower("last_name").like(pattern)
            | F.lower(full).like(pattern))

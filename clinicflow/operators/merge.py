@@ -277,8 +277,8 @@ def append_rows(t: ClinicTables, table: str, rows: DataFrame, now) -> tuple[Data
         cols.append(col.cast(f.dataType).alias(f.name))
     # The new rows feed every check and the next table state: compute them once.
     new = materialize(ranked.select(*cols))
-    after = base.unionByName(new)
-    outcome = check_new_rows(t, table, new)
+    outcome = materialize(check_new_rows(t, table, new))
+    after = base.unionByName(new.join(outcome.where("accepted").select("id"), "id", "left_semi").select(new.columns))
     return after, outcome.select(F.lit(table).alias("table_name"), "id", "accepted", "reason")
 
 
@@ -454,7 +454,7 @@ def onboard_staff(t: ClinicTables, rows: DataFrame, now, existing: DataFrame | N
 
     Usernames default to lower-case ``first.last``; a specialty is found by
     exact name or created. Refused: the admin role, a username or licence
-    already taken (by ``existing`` staff or an earlier row of the batch).
+    already taken (by ``existing`` staff, the stored directory by default, or an earlier row of the batch).
     """
     now_c = ts_lit(as_datetime(now))
     if "username" not in rows.columns:
@@ -462,7 +462,7 @@ def onboard_staff(t: ClinicTables, rows: DataFrame, now, existing: DataFrame | N
     username = F.coalesce(F.nullif(F.col("username"), F.lit("")),
                           F.lower(F.concat_ws(".", F.trim("first_name"), F.trim("last_name"))))
     r = rows.withColumn("username", username)
-    known = existing if existing is not None else t.spark.createDataFrame([], SCHEMAS["medical_staff"])
+    known = existing if existing is not None else t.medical_staff
     taken_names = known.select(F.col("username").alias("_u")).distinct().withColumn("_tn", F.lit(True))
     taken_lic = (known.filter(F.col("license_number").isNotNull())
                  .select(F.col("license_number").alias("_l")).distinct().withColumn("_tl", F.lit(True)))

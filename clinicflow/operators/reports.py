@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicflow.functions.columns import (
@@ -20,6 +20,7 @@ from clinicflow.functions.columns import (
     ts_lit, zero_money)
 from clinicflow.functions.money import paid_per_invoice, payments_by_method
 from clinicflow.schema import OPEN_INVOICE, PAYMENT_METHODS
+from clinicflow.sources.snapshot import materialize
 from clinicflow.sources.tables import ClinicTables
 
 
@@ -226,8 +227,7 @@ def claim_analytics(t: ClinicTables, now, months_back: int = 12) -> DataFrame:
                F.avg("approved_amount").cast("decimal(14,6)").alias("avg_approved_amount")))
     approval = pct(F.col("approved_claims") + F.col("paid_claims"), F.col("total_claims"), 2)
     coverage = F.when(F.col("total_claim_amount") == 0, F.lit(0).cast("decimal(10,2)")).otherwise(
-        F.round(F.col("total_approved_amount").cast("decimal(38,6)") * 100
-                / F.col("total_claim_amount").cast("decimal(38,6)"), 2).cast("decimal(10,2)"))
+        pct(F.col("total_approved_amount"), F.col("total_claim_amount"), 2, zero_when_empty=False))
     return (agg.withColumn("approval_rate", approval).withColumn("coverage_rate", coverage)
             .orderBy(F.col("month").desc(), F.col("provider_name").asc_nulls_last()))
 
@@ -420,8 +420,7 @@ def insurance_coverage(t: ClinicTables, start=None, end=None, branch_id=None, co
     names = t.patients.select(F.col("id").alias("patient_key"),
                               full_name("first_name", "last_name").alias("patient_name"))
     share = F.when(F.col("total_amount") > 0,
-                   F.round(F.col("insurance_coverage").cast("decimal(38,6)") * 100
-                           / F.col("total_amount").cast("decimal(38,6)"), 2)).otherwise(F.lit(0))
+                   pct(F.col("insurance_coverage"), F.col("total_amount"), 2)).otherwise(F.lit(0))
     return (agg.join(names, "patient_key", "left")
             .select(F.col("patient_key").alias("patient_id"), "patient_name", "branch_name",
                     "total_amount", "insurance_coverage", "out_of_pocket", "claim_count",
@@ -497,3 +496,38 @@ def notification_stats(t: ClinicTables) -> DataFrame:
         F.count_if(kind == "invoice_overdue").alias("invoice_overdue"),
         F.count_if(kind == "insurance_expiring").alias("insurance_expiring"),
         F.count_if(kind == "invoice_sent").alias("invoice_sent"))
+
+
+def month_end_close(t: ClinicTables) -> DataFrame:
+    """Per branch and month: opening receivables, billed, collected and closing balance.
+
+    Cancelled invoices and their payments don't count. Money belongs to the branch of the billed
+    visit; invoices without a stored visit form a group of their own. Quiet months are listed from
+    a group's first month to the last month of any group.
+    """
+    branch_of = t.appointments.select(F.col("id").alias("appointment_id"), "branch_id")
+    billed = (t.invoices.where(~F.col("status").eqNullSafe(F.lit("Cancelled"))).join(branch_of, "appointment_id", "left")
+              .select(F.col("id").alias("invoice_id"), "branch_id", "total_amount", "created_at"))
+    paid = t.payments.select("invoice_id", "amount", F.coalesce("payment_date", "created_at").alias("paid_at")).join(
+        billed.select("invoice_id", "branch_id"), "invoice_id")
+    nothing = F.lit(0).cast("decimal(20,2)")
+
+    def month(when: str) -> Column:
+        return F.trunc(F.col(when).cast("date"), "month").alias("month")
+
+    moves = (billed.select("branch_id", month("created_at"), F.col("total_amount").alias("billed"), nothing.alias("collected"))
+             .unionAll(paid.select("branch_id", month("paid_at"), nothing, "amount"))
+             .groupBy("branch_id", "month").agg(F.sum("billed").alias("billed"), F.sum("collected").alias("collected")))
+    moves = materialize(moves)  # one row per branch and month
+    last = moves.agg(F.max("month")).first()[0]
+    months = moves.groupBy("branch_id").agg(F.min("month").alias("first")).select(
+        F.col("branch_id").alias("_branch"), F.explode(F.expr(f"sequence(first, DATE'{last or '1970-01-01'}', INTERVAL 1 MONTH)")).alias("_month"))
+    full = months.join(moves, F.col("_branch").eqNullSafe(F.col("branch_id")) & (F.col("_month") == F.col("month")), "left").select(
+        F.col("_branch").alias("branch_id"), F.col("_month").alias("month"),
+        F.coalesce("billed", nothing).alias("billed"), F.coalesce("collected", nothing).alias("collected"))
+    closing = F.sum(F.col("billed") - F.col("collected")).over(Window.partitionBy("branch_id").orderBy("month"))
+    money20 = "decimal(20,2)"
+    return full.withColumn("closing", closing).select(
+        "branch_id", "month", (F.col("closing") - F.col("billed") + F.col("collected")).cast(money20).alias("opening"),
+        F.col("billed").cast(money20).alias("billed"), F.col("collected").cast(money20).alias("collected"),
+        F.col("closing").cast(money20).alias("closing"))

@@ -113,10 +113,11 @@ def payment_posting(t: ClinicTables, now, payments: DataFrame | None = None) ->
                                                            F.col("id").alias("row_id"), "reason")
     # Only the touched rows can differ: diff those, not the whole tables.
     touched_invoices = summary.select(F.col("invoice_id").alias("id"))
-    touched_payments = batch.select("id")
+    # The stored table may hold the batch already; before posting, none of its payments counted.
+    before, touched_payments = t.payments.where(F.lit(False)), batch.select("id")
     audit = audit_changes("invoices", t.invoices.join(touched_invoices, "id", "left_semi"),
                           invoices.join(touched_invoices, "id", "left_semi"), now).unionByName(
-        audit_changes("payments", t.payments.join(touched_payments, "id", "left_semi"),
+        audit_changes("payments", before,
                       pays.join(touched_payments, "id", "left_semi"), now))
     out_summary = summary.select("invoice_id", "accepted_payments", "accepted_total", "settled_status",
                                  "sent_notice", "final_status", "overdue_notice")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clinicflow.functions.columns import zero_money
 from clinicflow.operators.admission import admit_appointments, admit_payments
 from clinicflow.operators.billing import INVOICE_COLUMNS, generate_invoices, start_treated_appointments
-from clinicflow.operators.claims import claim_payouts, decisions_from_claims
+from clinicflow.operators.claims import claim_payouts, decisions_from_claims, payable_payouts
 from clinicflow.sources.snapshot import materialize
 from clinicflow.sources.tables import ClinicTables
 
@@ -36,7 +36,7 @@ def visit_to_cash_cycle(t: ClinicTables, now) -> DataFrame:
     admitted = admit_payments(t2)
     accepted = materialize(t.payments.join(admitted.filter("accepted").select("id"), "id", "left_semi"))
     t3 = t2.replace(payments=accepted)
-    payouts = claim_payouts(t3, decisions_from_claims(t3), now)
+    payouts = payable_payouts(claim_payouts(t3, decisions_from_claims(t3), now), invoices)
     patient = accepted.groupBy("invoice_id").agg(F.sum("amount").alias("patient_paid"))
     insurer = payouts.groupBy("invoice_id").agg(F.sum("amount").alias("insurer_paid"))
     rows = (invoices.select(F.col("id").alias("invoice_id"), "total_amount", F.col("status").alias("stored_status"))
@@ -48,6 +48,8 @@ def visit_to_cash_cycle(t: ClinicTables, now) -> DataFrame:
     paid_any = (F.col("patient_paid") + F.col("insurer_paid")) > 0
     status = (F.when(paid_any & (F.col("remaining") <= 0), F.lit("Paid"))
               .when(paid_any, F.lit("Sent")).otherwise(F.col("stored_status")))
-    balanced = (F.col("remaining") >= 0) | (F.col("total_amount") < 0)
+    # Money on a cancelled invoice is out of balance, whatever its total.
+    on_cancelled = paid_any & (F.col("stored_status") == "Cancelled")
+    balanced = ((F.col("remaining") >= 0) | (F.col("total_amount") < 0)) & ~on_cancelled
     return rows.select("invoice_id", "total_amount", "patient_paid", "insurer_paid", "remaining",
                        status.alias("status"), balanced.alias("balanced")).orderBy("invoice_id")

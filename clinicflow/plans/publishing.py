@@ -95,21 +95,33 @@ def publish_deliveries(t: ClinicTables, results: DataFrame, now, root: str) -> t
                     notifications=notifications.apply_deliveries(t.notifications, outcomes))
 
 
-def publish_claim_payouts(t: ClinicTables, decisions: DataFrame, now, root: str) -> tuple[str, DataFrame]:
-    """Append insurance payouts to payments (with ``claim_id``), check them as payments are
-    checked, apply the resulting invoice statuses and publish everything together."""
+def processing_account(t: ClinicTables) -> int | None:
+    """The account that books automatic payments: the first admin's, else the first manager's, else the first one's."""
+    role = F.lower("role")
+    order = F.when(role == "admin", 0).when(role == "manager", 1).otherwise(2)
+    row = t.medical_staff.agg(F.min_by("user_id", F.struct(order, F.col("id")))).first()
+    return row[0]
+
+
+def publish_claim_payouts(t: ClinicTables, decisions: DataFrame, now, root: str,
+                          processed_by: int | None = None) -> tuple[str, DataFrame]:
+    """Append insurance payouts to payments (with ``claim_id``) and apply the invoice statuses that follow.
+
+    Payouts are checked as payments are; refused ones are listed in ``payout_checks`` and change
+    nothing. ``processed_by`` is the account that books them (see ``processing_account``).
+    """
     payouts = materialize(claims.claim_payouts(t, decisions, now))
     now_c = ts_lit(as_datetime(now))
     ranked = with_rank(payouts, "claim_id", "_rank")
-    # Payouts are booked by the lowest-id admin account.
-    admin = t.medical_staff.filter(F.lower("role") == "admin").agg(F.min_by("user_id", "id")).scalar()
-    rows = ranked.withColumn("_admin", admin)
-    new_payments = rows.select(
+    account = processing_account(t) if processed_by is None else processed_by
+    new_payments = ranked.select(
         (max_key(t.payments) + F.col("_rank")).alias("id"), "invoice_id", "amount", "payment_method",
         "payment_date", F.lit(None).cast("string").alias("transaction_reference"),
-        F.col("_admin").cast("bigint").alias("processed_by"), "notes", "claim_id", now_c.alias("created_at"))
+        F.lit(account).cast("bigint").alias("processed_by"), "notes", "claim_id", now_c.alias("created_at"))
     checked = payment_reason(new_payments, t.invoices).select("id", F.col("pay_reason").alias("reason"))
-    statuses = payouts.groupBy("invoice_id").agg(F.max_by("invoice_status", "claim_id").alias("new_status"))
+    passed = materialize(claims.payable_payouts(payouts, t.invoices))
+    new_payments = new_payments.join(passed.select("claim_id"), "claim_id", "left_semi").select(new_payments.columns)
+    statuses = passed.groupBy("invoice_id").agg(F.max_by("invoice_status", "claim_id").alias("new_status"))
     invoices = billing.apply_invoice_status(t.invoices, statuses, now)
     return _publish(t, root, payouts, payments=t.payments.unionByName(new_payments), invoices=invoices,
                     payout_checks=checked)

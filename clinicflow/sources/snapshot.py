@@ -31,6 +31,8 @@ def workspace(spark: SparkSession, *parts: str) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         root = tempfile.mkdtemp(prefix="clinicflow-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
@@ -99,10 +101,13 @@ def publish(spark: SparkSession, path: str, names: list[str]) -> None:
 
 def is_published(spark: SparkSession, path: str) -> bool:
     """True when the snapshot's marker was written (works on any Hadoop file system)."""
-    try:
-        return spark.read.text(f"{path}/{MARKER}").limit(1).count() == 1
-    except Exception:
-        return False
+    return path_exists(spark, f"{path}/{MARKER}/_SUCCESS")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark reads; other errors are raised."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
 def read_snapshot_table(spark: SparkSession, path: str, name: str) -> DataFrame:

@@ -36,16 +36,14 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clinicflow.functions.columns import epoch_micros
 from clinicflow.operators.audit import audit_rows
-from clinicflow.operators.notifications import change_notices_from
+from clinicflow.operators.notifications import NOTICE_COLUMNS, change_notices_from
 from clinicflow.operators.validation import eligibility_reason, opening_hours_reason, payment_reason
 from clinicflow.schema import NOT_LIVE, SCHEMAS
-from clinicflow.sources.snapshot import workspace
+from clinicflow.sources.snapshot import materialize, path_exists, workspace
 
-# Changes arrive at most three days late; the watermark keeps a day of margin.
-NOTICE_LATENESS = "4 days"
 SEQ_BLOCK = 1 << 20
 RADIUS_MICROS = 30 * 60 * 1_000_000
-STATE_VERSION = "v2"
+STATE_VERSION = "v3"
 
 
 def read_stream(spark: SparkSession, source: str, table: str, max_files: int | None = None) -> DataFrame:
@@ -80,14 +78,6 @@ def _trigger(writer, until_done: bool):
 
 # -- audit ----------------------------------------------------------------------------------
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def audit_batch_writer(sink: str):
     """``foreachBatch`` function merging a micro-batch of changes into the audit table."""
 
@@ -95,11 +85,10 @@ def audit_batch_writer(sink: str):
         spark = batch.sparkSession
         rows = (audit_rows(batch.dropDuplicates(["seq"]))
                 .withColumn("seq_block", F.floor(F.col("audit_id") / F.lit(SEQ_BLOCK)).cast("bigint")))
-        if _path_exists(spark, sink):
-            # The blocks a micro-batch touches are few (a block spans 2^20 change ids), so
-            # listing them lets the sink read prune to those partitions.
-            blocks = [r[0] for r in rows.select("seq_block").distinct().collect()]
-            have = (spark.read.parquet(sink).filter(F.col("seq_block").isin(blocks))
+        if path_exists(spark, sink):
+            # The range of blocks that a micro-batch touches lets the sink read prune its partitions.
+            low, high = rows.agg(F.min("seq_block"), F.max("seq_block")).first()
+            have = (spark.read.parquet(sink).filter(F.col("seq_block").between(low, high))
                     .select("seq_block", "audit_id"))
             rows = rows.join(have, ["seq_block", "audit_id"], "left_anti")
         rows.write.mode("append").partitionBy("seq_block").parquet(sink)
@@ -148,25 +137,50 @@ def read_output(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 # -- notices --------------------------------------------------------------------------------
 
-NOTICE_OUTPUTS = {
-    "notices": lambda b: b.drop("overdue"),
-    "overdue_invoices": lambda b: b.filter(F.col("overdue")).select(
-        "seq", F.col("related_id").alias("invoice_id")),
-}
+NOTICE_KINDS = ["appointment_reminder", "invoice_sent", "invoice_overdue", "insurance_expiring"]
+# Streamed notices get ids of their own, above those of stored notifications.
+FIRST_STREAMED_ID = 1 << 48
+
+
+def outbox_rows(notices: DataFrame) -> DataFrame:
+    """Notices as pending rows of the notifications table."""
+    kind = F.array_position(F.array(*map(F.lit, NOTICE_KINDS)), F.col("type"))
+    new = {"id": F.lit(FIRST_STREAMED_ID) + F.col("seq") * len(NOTICE_KINDS) + kind - 1, "status": F.lit("pending"),
+           "sent_at": F.lit(None), "created_at": F.col("at")}
+    return notices.select(*((new[f.name] if f.name in new else F.col(f.name)).cast(f.dataType).alias(f.name)
+                            for f in SCHEMAS["notifications"].fields))
+
+
+def notice_batch_writer(root: str):
+    """``foreachBatch`` function appending the notices of changes that no earlier micro-batch had.
+
+    There is no limit on how late a change or its copy may arrive: earlier notices are looked up in
+    the sink itself, within the range of the batch's change ids. A replayed batch replaces its files.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, changes = batch.sparkSession, batch.dropDuplicates(["seq"])
+        rows = change_notices_from(changes, with_overdue=True).join(changes.select("seq", "at"), "seq")
+        if path_exists(spark, f"{root}/notices"):
+            low, high = batch.agg(F.min("seq"), F.max("seq")).first()
+            earlier = spark.read.schema("seq long, type string, batch_id long").parquet(f"{root}/notices")
+            rows = rows.join(earlier.where((F.col("batch_id") != batch_id) & F.col("seq").between(low, high))
+                             .select("seq", "type"), ["seq", "type"], "left_anti")
+        rows = materialize(rows)
+        overdue = rows.filter(F.col("overdue")).select("seq", F.col("related_id").alias("invoice_id"))
+        outputs = {"outbox": outbox_rows(rows), "overdue_invoices": overdue, "notices": rows.select(*NOTICE_COLUMNS)}
+        for name, df in outputs.items():
+            df.write.mode("overwrite").parquet(f"{root}/{name}/batch_id={batch_id}")
+
+    return write
 
 
 def stream_notices(spark: SparkSession, source: str, checkpoint: str, sink: str, until_done: bool = True,
                    max_files: int | None = None):
-    """Notices of each distinct change appended to ``{sink}/notices``; invoices made Overdue
-    by a write flagged in ``{sink}/overdue_invoices``."""
-    changes = (read_stream(spark, source, "row_changes", max_files)
-               .withColumn("_at", F.col("at").cast("timestamp"))
-               .withWatermark("_at", NOTICE_LATENESS)
-               .dropDuplicatesWithinWatermark(["seq"])
-               .drop("_at"))
-    notices = change_notices_from(changes, with_overdue=True)
-    writer = (notices.writeStream.foreachBatch(batch_outputs_writer(sink, NOTICE_OUTPUTS))
-              .option("checkpointLocation", checkpoint).outputMode("append"))
+    """Notices of each distinct change appended to ``{sink}/notices`` and, ready to be sent, to
+    ``{sink}/outbox``; invoices made Overdue by a write flagged in ``{sink}/overdue_invoices``."""
+    changes = read_stream(spark, source, "row_changes", max_files)
+    writer = changes.writeStream.foreachBatch(notice_batch_writer(sink)).option("checkpointLocation", checkpoint)
     query = _trigger(writer, until_done).start()
     _run(query, until_done)
     return query
