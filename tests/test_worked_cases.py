@@ -291,7 +291,12 @@ def test_appended_rows_are_judged_like_a_full_check(spark):
         "seq long, patient_id long, invoice_number string, total_amount decimal(10,2)")
     after, outcome = merge.append_rows(t, "invoices", rows, T0)
     got = {r.id: r.reason for r in outcome.collect()}
-    full = {r.id: r.reason for r in validation.check_constraints(t.replace(invoices=after), "invoices").collect()}
+    everything = tables(spark, patients=[patient(1)], invoices=[
+        invoice(1, 10, invoice_number="INV-A"), invoice(2, 5, invoice_number="INV-A"), invoice(3, -1, invoice_number="INV-B"),
+        invoice(4, 5, patient_id=9, invoice_number="INV-C"), invoice(5, 5, invoice_number="INV-D"),
+        invoice(6, 5, invoice_number="INV-D")])
+    full = {r.id: r.reason for r in validation.check_constraints(everything, "invoices").collect()}
     assert got == {i: full[i] for i in got}
+    assert sorted(r.id for r in after.collect()) == [1, 5]  # refused rows stay out
     assert got == {2: "unique:invoice_number", 3: "check:total_amount", 4: "fk:patient_id", 5: None,
                    6: "unique:invoice_number"}
