@@ -348,23 +348,25 @@ def deactivate_rows(spark: SparkSession, path: str) -> DataFrame:
 
 def delete_rows(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    return publishing.publish_deletes(t, merge.delete_requests(t), _run_folder(spark, "delete_rows", path))[1]
+    return publishing.publish_deletes(t, merge.delete_requests(t), AS_OF, _run_folder(spark, "delete_rows", path))[1]
 
 
 def register_patients(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    return merge.register_patients(t, merge.patient_documents(t), AS_OF)["outcomes"]
+    return publishing.publish_registrations(t, merge.patient_documents(t), AS_OF,
+                                            _run_folder(spark, "register_patients", path))[1]
 
 
 def upsert_policies(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    return merge.upsert_policies(t, merge.policy_requests(t), AS_OF)
+    return publishing.publish_policies(t, merge.policy_requests(t), AS_OF, _run_folder(spark, "upsert_policies", path))[1]
 
 
 def onboard_staff(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
     rows = t.medical_staff.withColumn("seq", t.medical_staff.id).drop("username", "user_id")
-    return merge.onboard_staff(t, rows, AS_OF, existing=t.medical_staff.where(F.lit(False)))
+    return publishing.publish_staff(t, rows, AS_OF, _run_folder(spark, "onboard_staff", path),
+                                    existing=t.medical_staff.where(F.lit(False)))[1]
 
 
 def onboard_branches(spark: SparkSession, path: str) -> DataFrame:

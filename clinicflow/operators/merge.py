@@ -52,11 +52,12 @@ def merge_change_feed(base: DataFrame, latest: DataFrame, table: str) -> DataFra
     """Upsert ``latest`` (from ``apply_change_feed``) into a snapshot of ``table``.
 
     Records whose last change is a DELETE are removed; others take the
-    fields their image carries and keep stored values for the rest. Applying
-    the same feed twice gives the same snapshot.
+    fields their image carries and keep stored values for the rest, also for values
+    that can't be read (see ``unreadable_changes``). Applying the same feed twice gives
+    the same snapshot.
     """
     schema = SCHEMAS[table]
-    image_schema = CHANGE_IMAGES[table]
+    image_schema = image_texts(table)
     mine = (latest.filter(F.col("table_name") == table)
             .select(F.col("record_id").alias("id"), "present",
                     F.from_json("image", image_schema).alias("_img")))
@@ -66,14 +67,35 @@ def merge_change_feed(base: DataFrame, latest: DataFrame, table: str) -> DataFra
         if f.name == "id":
             cols.append(F.col("id"))
         elif f.name in image_schema.fieldNames():
-            cols.append(F.when(F.col("_img").isNotNull(), F.col(f"_img.{f.name}").cast(f.dataType))
-                        .otherwise(F.col(f.name)).alias(f.name))
+            read = F.col(f"_img.{f.name}").try_cast(f.dataType)
+            cols.append(F.when(F.col("_img").isNull() | unreadable(f), F.col(f.name)).otherwise(read).alias(f.name))
         else:
             cols.append(F.col(f.name))
     keep = F.coalesce(F.col("present"), F.lit(True))
     return merged.filter(keep).select(*cols)
 
 
+def image_texts(table: str) -> T.StructType:
+    """The fields of a row image as text, so that a value of another type is seen and not read as null."""
+    return T.StructType([T.StructField(f.name, T.StringType()) for f in CHANGE_IMAGES[table].fields])
+
+
+def unreadable(field: T.StructField) -> Column:
+    """Whether a parsed row image has a value for the field that isn't of the field's type."""
+    value = F.col(f"_img.{field.name}")
+    return value.isNotNull() & value.try_cast(field.dataType).isNull()
+
+
+def unreadable_changes(latest: DataFrame, table: str) -> DataFrame:
+    """Records of ``table`` whose last image has unreadable values, with the names of those fields."""
+    image = image_texts(table)
+    fields = [F.when(unreadable(f), F.lit(f.name)) for f in SCHEMAS[table].fields if f.name in image.fieldNames()]
+    return (latest.where((F.col("table_name") == table) & F.col("present"))
+            .select("table_name", "record_id", "last_seq", F.from_json("image", image).alias("_img"))
+            .select("table_name", "record_id", "last_seq", F.array_compact(F.array(*fields)).alias("fields"))
+            .where(F.size("fields") > 0))
+
+
 # -- keyed patches --------------------------------------------------------------------------
 
 PATCHABLE = {"patient_id": "bigint", "appointment_id": "bigint", "invoice_number": "string",
@@ -406,12 +428,15 @@ def upsert_policies(t: ClinicTables, requests: DataFrame, now) -> DataFrame:
     """Insert or update policies from requests (``seq, id?, patient_id, provider_id,
     policy_number, expiration_date, coverage_percentage?, max_claim?, deductible?``).
 
-    Coverage JSON is built from the request (80% by default on insert) and an
-    update replaces the whole JSON. A triple (patient, provider, number) held by
-    another policy is refused as a duplicate; an expired policy is refused.
+    Coverage JSON is built from the request (80% by default on insert). An update that
+    gives any coverage term replaces the whole JSON; one that gives none keeps it. A triple
+    (patient, provider, number) held by another policy, stored or accepted earlier in the
+    batch, is refused as a duplicate; an expired policy is refused.
     """
+    triple = ["patient_id", "provider_id", "policy_number"]
     today = F.to_date(ts_lit(as_datetime(now)))
-    stored = t.patient_insurance.select(F.col("id").alias("_sid"), F.lit(True).alias("_exists"))
+    stored = t.patient_insurance.select(F.col("id").alias("_sid"), F.col("coverage_details").alias("_terms"),
+                                        F.lit(True).alias("_exists"))
     req = requests.join(stored, requests.id == stored._sid, "left")
     owners = t.patient_insurance.select(F.col("id").alias("_owner"), F.col("patient_id").alias("_p"),
                                         F.col("provider_id").alias("_v"), F.col("policy_number").alias("_n"))
@@ -421,19 +446,47 @@ def upsert_policies(t: ClinicTables, requests: DataFrame, now) -> DataFrame:
     rows = req.join(clash, "seq", "left")
     is_update = F.coalesce(F.col("_exists"), F.lit(False))
     pct = F.col("coverage_percentage")
-    coverage = F.to_json(F.struct(
+    no_terms = pct.isNull() & F.col("max_claim").isNull() & F.col("deductible").isNull()
+    coverage = F.when(is_update & no_terms, F.col("_terms")).otherwise(F.to_json(F.struct(
         F.when(is_update, pct).otherwise(F.coalesce(pct, F.lit(80.0))).alias("coverage_percentage"),
         F.col("max_claim").alias("max_claim"), F.col("deductible").alias("deductible")),
-        {"ignoreNullFields": "false"})
+        {"ignoreNullFields": "false"}))
     reason = (F.when(F.col("patient_id").isNull() | F.col("provider_id").isNull()
                      | F.col("policy_number").isNull() | F.col("expiration_date").isNull(),
                      F.lit("missing field"))
               .when(F.col("_dup"), F.lit("duplicate policy"))
               .when(F.col("expiration_date") < today, F.lit("policy expired")))
-    return rows.select("seq", F.col("id").alias("policy_id"),
+    rows = rows.select("seq", F.col("id").alias("policy_id"),
                        F.when(is_update, F.lit("update")).otherwise(F.lit("insert")).alias("action"),
-                       reason.isNull().alias("accepted"), reason.alias("reason"),
-                       coverage.alias("coverage_details"))
+                       reason.alias("reason"), coverage.alias("coverage_details"), *triple, "expiration_date")
+    first = rows.where("reason IS NULL").groupBy(*triple).agg(
+        F.min("seq").alias("_first"), F.min_by(F.struct("policy_id"), "seq").alias("_holder"))
+    other = F.col("policy_id").isNull() | ~F.col("policy_id").eqNullSafe(F.col("_holder.policy_id"))
+    again = F.when((F.col("seq") > F.col("_first")) & other, F.lit("duplicate policy"))
+    return (rows.join(first, triple, "left").withColumn("reason", F.coalesce("reason", again))
+            .select("seq", "policy_id", "action", F.col("reason").isNull().alias("accepted"), "reason",
+                    "coverage_details", *triple, "expiration_date"))
+
+
+def apply_policies(t: ClinicTables, outcomes: DataFrame, now) -> DataFrame:
+    """Next state of the policies: the last accepted write of ``upsert_policies`` per policy
+    counts; new policies without an id get the next free ones."""
+    given = F.struct("patient_id", "provider_id", "policy_number", "coverage_details", "expiration_date").alias("_new")
+    ok = outcomes.where("accepted")
+    named = ok.where("policy_id IS NOT NULL").select(F.col("policy_id").alias("id"), "seq", given)
+    used = t.patient_insurance.select("id").unionByName(named.select("id"))
+    unnamed = with_rank(ok.where("policy_id IS NULL"), "seq", "_rank").select(
+        (max_key(used) + F.col("_rank")).alias("id"), given)
+    written = named.groupBy("id").agg(F.max_by("_new", "seq").alias("_new")).unionByName(unnamed)
+    rows = t.patient_insurance.withColumn("_stored", F.lit(True)).join(written, "id", "full_outer")
+    new, changed = F.col("_stored").isNull(), F.col("_new").isNotNull()
+    same_provider = F.col("_new.provider_id").eqNullSafe(F.col("provider_id"))
+    values = {f: F.when(changed, F.col(f"_new.{f}")).otherwise(F.col(f))
+              for f in ("patient_id", "provider_id", "policy_number", "coverage_details", "expiration_date")}
+    values |= {"provider_name": F.when(~changed | same_provider, F.col("provider_name")),
+               "is_active": F.when(new, F.lit(True)).otherwise(F.col("is_active")),
+               "created_at": F.when(new, ts_lit(as_datetime(now))).otherwise(F.col("created_at"))}
+    return rows.select(*(values.get(f, F.col(f)).alias(f) for f in SCHEMAS["patient_insurance"].fieldNames()))
 
 
 def policy_requests(t: ClinicTables) -> DataFrame:
@@ -461,7 +514,7 @@ def onboard_staff(t: ClinicTables, rows: DataFrame, now, existing: DataFrame | N
         rows = rows.withColumn("username", F.lit(None).cast("string"))
     username = F.coalesce(F.nullif(F.col("username"), F.lit("")),
                           F.lower(F.concat_ws(".", F.trim("first_name"), F.trim("last_name"))))
-    r = rows.withColumn("username", username)
+    r = rows.drop("user_id").withColumn("username", username)
     known = existing if existing is not None else t.medical_staff
     taken_names = known.select(F.col("username").alias("_u")).distinct().withColumn("_tn", F.lit(True))
     taken_lic = (known.filter(F.col("license_number").isNotNull())
@@ -489,6 +542,15 @@ def onboard_staff(t: ClinicTables, rows: DataFrame, now, existing: DataFrame | N
                       F.when(F.col("reason").isNull(), now_c).alias("created_at"))
 
 
+def staff_rows(rows: DataFrame, outcomes: DataFrame, known: DataFrame) -> DataFrame:
+    """The directory rows of the employees that ``onboard_staff`` accepted, numbered after ``known``."""
+    made = with_rank(outcomes.where("accepted").select("seq", "user_id", "username", "created_at"), "seq", "_rank")
+    given = rows.drop("id", "user_id", "username", "created_at", "is_active")
+    values = {"id": max_key(known) + F.col("_rank"), "is_active": F.lit(True)}
+    return made.join(given, "seq").select(
+        *(values.get(f, F.col(f)).alias(f) for f in SCHEMAS["medical_staff"].fieldNames()))
+
+
 def onboard_branches(t: ClinicTables, docs: DataFrame | None = None) -> dict[str, DataFrame]:
     """Split branch documents (branch fields, ``address``, ``hours`` list) into address,
     branch and one opening-hours row per listed weekday (kept as given)."""

@@ -1,10 +1,9 @@
 """Load raw clinic tables, validate every row, quarantine rule breakers and publish the
 accepted rows as month-partitioned tables.
 
-Every table is read with its declared schema (a file that does not match
-fails the read). Accepted and quarantined rows are written under one snapshot
-folder; the folder is published only after every table is written, and a
-rerun with the same ``run_id`` replaces only its own folder.
+A file that does not match its table's declared columns stops the run. Accepted and
+quarantined rows are written under a new snapshot folder, which is published only after
+every table is written: until then, readers keep the snapshot of the run before.
 """
 
 from __future__ import annotations
@@ -17,8 +16,8 @@ from pyspark.sql import functions as F
 
 from clinicflow.operators.validation import constraint_reasons
 from clinicflow.schema import SCHEMAS, TABLES
-from clinicflow.sources.snapshot import publish, write_table
-from clinicflow.sources.tables import load_tables, read_table
+from clinicflow.sources.snapshot import materialize, new_snapshot_path, publish, read_snapshot_table, write_table
+from clinicflow.sources.tables import check_columns, load_tables, read_table
 
 
 def _row_changes_split(changes: DataFrame) -> DataFrame:
@@ -28,24 +27,22 @@ def _row_changes_split(changes: DataFrame) -> DataFrame:
     return changes.withColumn("reason", F.when(copy > 1, F.lit("duplicate")))
 
 
-def ingest_clinic_tables(spark: SparkSession, source: str, target_root: str, run_id: str = "current",
-                         fmt: str = "parquet") -> DataFrame:
+def ingest_clinic_tables(spark: SparkSession, source: str, target_root: str, fmt: str = "parquet") -> DataFrame:
     """Validate and publish all clinic tables from ``source``; returns one summary row per table
     (``rows_read``, ``rows_accepted``, ``rows_quarantined``) read back from what was written."""
     t = load_tables(spark, source, fmt)
-    out = f"{target_root.rstrip('/')}/{run_id}"
+    for name in TABLES:
+        check_columns(spark, source, name, fmt)
+    out = new_snapshot_path(target_root)
 
     def one_table(name: str) -> None:
         checked = _row_changes_split(t.table(name)) if name == "row_changes" else constraint_reasons(t, name)
-        checked = checked.persist()
-        try:
-            write_table(checked.filter(F.col("reason").isNull()).drop("reason"), out, name)
-            key = "seq" if name == "row_changes" else "id"
-            quarantined = checked.filter(F.col("reason").isNotNull()).select(
-                F.lit(name).alias("table_name"), F.col(key).alias("row_id"), "reason")
-            write_table(quarantined, out, f"_quarantine/{name}", partition_by_month=False)
-        finally:
-            checked.unpersist()
+        checked = materialize(checked)
+        write_table(checked.filter(F.col("reason").isNull()).drop("reason"), out, name)
+        key = "seq" if name == "row_changes" else "id"
+        quarantined = checked.filter(F.col("reason").isNotNull()).select(
+            F.lit(name).alias("table_name"), F.col(key).alias("row_id"), "reason")
+        write_table(quarantined, out, f"_quarantine/{name}", partition_by_month=False)
 
     # Tables are independent: validate and write them as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=4) as pool:
@@ -53,12 +50,13 @@ def ingest_clinic_tables(spark: SparkSession, source: str, target_root: str, run
             f.result()
     publish(spark, out, list(TABLES))
     # One tagged union and a single aggregation: no per-table actions, no cross joins.
-    tagged = []
+    # The first part names every table, so that those without rows are listed too.
+    tagged = [spark.createDataFrame([(name, -1) for name in TABLES], "table_name string, kind int")]
     for name in TABLES:
         tagged.append(read_table(spark, source, name, fmt).select(F.lit(name).alias("table_name"),
                                                                   F.lit(0).alias("kind")))
-        tagged.append(spark.read.parquet(f"{out}/{name}").select(F.lit(name).alias("table_name"),
-                                                                 F.lit(1).alias("kind")))
+        tagged.append(read_snapshot_table(spark, out, name).select(F.lit(name).alias("table_name"),
+                                                                   F.lit(1).alias("kind")))
         tagged.append(spark.read.parquet(f"{out}/_quarantine/{name}").select(F.lit(name).alias("table_name"),
                                                                              F.lit(2).alias("kind")))
     kind = F.col("kind")

@@ -8,6 +8,8 @@ that snapshot, so callers continue from the written copy.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,10 +32,17 @@ def _publish(t: ClinicTables, root: str, result: DataFrame, **tables: DataFrame)
     return path, read_snapshot_table(t.spark, path, RESULT)
 
 
+def _audit(table: str, before: DataFrame, after: DataFrame, touched: DataFrame, now) -> DataFrame:
+    """Audit rows of the ``touched`` ids; no other row can differ."""
+    return audit_changes(table, before.join(touched, "id", "left_semi"), after.join(touched, "id", "left_semi"), now)
+
+
 def publish_generated_invoices(t: ClinicTables, now, root: str) -> tuple[str, DataFrame]:
     """Append the generated invoices to a new snapshot of the invoices table."""
     new = materialize(billing.generate_invoices(t, now))
-    return _publish(t, root, new, invoices=t.invoices.unionByName(new.select(*INVOICE_COLUMNS)))
+    invoices = new.select(*INVOICE_COLUMNS)
+    return _publish(t, root, new, invoices=t.invoices.unionByName(invoices),
+                    audit_log=audit_changes("invoices", t.invoices.where(F.lit(False)), invoices, now))
 
 
 def publish_completions(t: ClinicTables, now, root: str, ids: DataFrame | None = None) -> tuple[str, DataFrame]:
@@ -65,22 +74,29 @@ def publish_patches(t: ClinicTables, patches: DataFrame, now, root: str, table:
                     ) -> tuple[str, DataFrame]:
     """Write the patched table as a new snapshot (never over the path being read)."""
     patched = merge.patch_rows(t, patches, now, table)
-    return _publish(t, root, patched, **{table: patched})
+    audit = _audit(table, t.table(table), patched, patches.select("id").distinct(), now)
+    return _publish(t, root, patched, **{table: patched}, audit_log=audit)
 
 
-def publish_deletes(t: ClinicTables, requests: DataFrame, root: str) -> tuple[str, DataFrame]:
+def publish_deletes(t: ClinicTables, requests: DataFrame, now, root: str) -> tuple[str, DataFrame]:
     """Write the tables without deleted rows and with nulled visit references."""
     outcomes = materialize(merge.delete_rows(t, requests))
-    return _publish(t, root, outcomes, **merge.apply_deletes(t, outcomes))
+    after, gone = merge.apply_deletes(t, outcomes), outcomes.where("deleted")
+    touched = {name: gone.where(F.col("table_name") == name).select(F.col("record_id").alias("id")) for name in after}
+    freed = t.invoices.join(touched["appointments"].toDF("appointment_id"), "appointment_id", "left_semi").select("id")
+    touched["invoices"] = touched["invoices"].union(freed)
+    audit = reduce(DataFrame.unionByName, (_audit(n, t.table(n), after[n], touched[n], now) for n in after))
+    return _publish(t, root, outcomes, **after, audit_log=audit)
 
 
 def publish_change_feed(t: ClinicTables, root: str) -> tuple[str, DataFrame]:
     """Upsert the change feed into snapshots of the four changed tables; rerunning gives
-    the same snapshot."""
+    the same snapshot. Values that can't be read are listed in ``change_quarantine``."""
     latest = materialize(merge.apply_change_feed(t))
-    tables = {name: merge.merge_change_feed(t.table(name), latest, name)
-              for name in ("invoices", "appointments", "patient_insurance", "payments")}
-    return _publish(t, root, latest, **tables)
+    names = ("invoices", "appointments", "patient_insurance", "payments")
+    tables = {name: merge.merge_change_feed(t.table(name), latest, name) for name in names}
+    refused = reduce(DataFrame.unionByName, (merge.unreadable_changes(latest, name) for name in names))
+    return _publish(t, root, latest, **tables, change_quarantine=refused)
 
 
 def publish_notifications(t: ClinicTables, new: DataFrame, now, root: str) -> tuple[str, DataFrame]:
@@ -123,13 +139,37 @@ def publish_claim_payouts(t: ClinicTables, decisions: DataFrame, now, root: str,
     new_payments = new_payments.join(passed.select("claim_id"), "claim_id", "left_semi").select(new_payments.columns)
     statuses = passed.groupBy("invoice_id").agg(F.max_by("invoice_status", "claim_id").alias("new_status"))
     invoices = billing.apply_invoice_status(t.invoices, statuses, now)
+    audit = audit_changes("payments", t.payments.where(F.lit(False)), new_payments, now).unionByName(
+        _audit("invoices", t.invoices, invoices, statuses.select(F.col("invoice_id").alias("id")), now))
     return _publish(t, root, payouts, payments=t.payments.unionByName(new_payments), invoices=invoices,
-                    payout_checks=checked)
+                    payout_checks=checked, audit_log=audit)
+
+
+def publish_registrations(t: ClinicTables, docs: DataFrame, now, root: str) -> tuple[str, DataFrame]:
+    """Append the patients and policies of accepted registration documents, with their contacts."""
+    made = merge.register_patients(t, docs, now)
+    return _publish(t, root, made["outcomes"], patients=t.patients.unionByName(made["patients"]),
+                    patient_contacts=made["patient_contacts"],
+                    patient_insurance=t.patient_insurance.unionByName(made["patient_insurance"]))
+
+
+def publish_policies(t: ClinicTables, requests: DataFrame, now, root: str) -> tuple[str, DataFrame]:
+    """Write the policies with all accepted inserts and updates applied."""
+    outcomes = materialize(merge.upsert_policies(t, requests, now))
+    return _publish(t, root, outcomes, patient_insurance=merge.apply_policies(t, outcomes, now))
+
+
+def publish_staff(t: ClinicTables, rows: DataFrame, now, root: str, existing: DataFrame | None = None
+                  ) -> tuple[str, DataFrame]:
+    """Append accepted new employees to the directory (the stored one, unless ``existing`` is given)."""
+    known = t.medical_staff if existing is None else existing
+    outcomes = materialize(merge.onboard_staff(t, rows, now, known))
+    return _publish(t, root, outcomes, medical_staff=known.unionByName(merge.staff_rows(rows, outcomes, known)))
 
 
 def publish_branch_documents(t: ClinicTables, root: str, docs: DataFrame | None = None) -> tuple[str, DataFrame]:
     """Write branches, addresses and opening-hours rows split from branch documents."""
     parts = merge.onboard_branches(t, docs)
-    return _publish(t, root, parts["branch_hours"], branches=parts["branches"], addresses=parts["addresses"],
+    return _publish(t, root, parts["branch_hours"], branch_records=parts["branches"], addresses=parts["addresses"],
                     branch_hours=parts["branch_hours"])
 

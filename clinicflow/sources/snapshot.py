@@ -17,7 +17,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicflow.schema import MAIN_TIMESTAMP
+from clinicflow.schema import MAIN_TIMESTAMP, SCHEMAS
+from clinicflow.sources.tables import ClinicTables
 
 MARKER = "_PUBLISHED"
 
@@ -68,7 +69,8 @@ def write_table(df: DataFrame, path: str, name: str, partition_by_month: bool =
     writer_df = df
     ts = MAIN_TIMESTAMP.get(name)
     if partition_by_month and ts and ts in df.columns:
-        writer_df = df.withColumn("month", F.date_format(F.col(ts), "yyyy-MM"))
+        # Without this, every task would write a file for every month it has rows of.
+        writer_df = df.withColumn("month", F.date_format(F.col(ts), "yyyy-MM")).hint("rebalance", F.col("month"))
         writer_df.write.mode("overwrite").partitionBy("month").parquet(f"{path}/{name}")
     else:
         writer_df.write.mode("overwrite").parquet(f"{path}/{name}")
@@ -111,5 +113,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_snapshot_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    df = spark.read.parquet(f"{path}/{name}")
-    return df.drop("month") if "month" in df.columns and name in MAIN_TIMESTAMP else df
+    if name not in MAIN_TIMESTAMP:
+        return spark.read.parquet(f"{path}/{name}")
+    # A month-partitioned table without rows has no file that would name its columns.
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{path}/{name}").select(SCHEMAS[name].fieldNames())
+
+
+def published_tables(spark: SparkSession, root: str) -> dict[str, str]:
+    """For each table published under ``root``, the newest published snapshot that holds it."""
+    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/*/{MARKER}/_SUCCESS")
+    files = markers.getFileSystem(spark._jsc.hadoopConfiguration())
+    snapshots = sorted((s.getModificationTime(), s.getPath().getParent().getParent().toString())
+                       for s in files.globStatus(markers) or [])
+    return {name: path for _, path in snapshots
+            for s in files.listStatus(spark._jvm.org.apache.hadoop.fs.Path(path))
+            if (name := s.getPath().getName()) in SCHEMAS}
+
+
+def load_published(spark: SparkSession, path: str, root: str) -> ClinicTables:
+    """The clinic tables as last published under ``root``; those never published come from ``path``."""
+    return ClinicTables(spark, path, frames={
+        name: read_snapshot_table(spark, folder, name) for name, folder in published_tables(spark, root).items()})

@@ -1,8 +1,8 @@
 """Typed scans of the clinic tables.
 
 Each table is one Parquet file or folder under a root path and is always read
-with its declared schema from ``clinicflow.schema``; a file whose columns do
-not match fails the read instead of being coerced.
+with its declared schema from ``clinicflow.schema``. Spark fills columns that a
+file lacks with nulls, so jobs that take in new files call ``check_columns`` first.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from clinicflow.schema import SCHEMAS
 
@@ -62,6 +63,25 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     return spark.read.schema(SCHEMAS[name]).format(fmt).load(table_location(path, name, fmt))
 
 
+def check_columns(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> None:
+    """Raise an error if stored files lack a declared column or hold it with another type.
+
+    Columns beyond the declared ones are never read. Text formats store no types to compare.
+    """
+    if fmt not in ("parquet", "orc"):
+        return
+    stored = spark.read.option("mergeSchema", "true").format(fmt).load(table_location(path, name, fmt)).schema
+    types = {f.name: type_name(f) for f in stored.fields}
+    wrong = [f"{f.name} is {types.get(f.name, 'missing')}, not {type_name(f)}"
+             for f in SCHEMAS[name].fields if types.get(f.name) != type_name(f)]
+    if wrong:
+        raise ValueError(f"{name} does not match its declared columns: {'; '.join(wrong)}")
+
+
+def type_name(field: T.StructField) -> str:
+    return field.dataType.simpleString().replace("timestamp_ntz", "timestamp")
+
+
 def load_tables(spark: SparkSession, path: str, fmt: str = "parquet") -> ClinicTables:
     return ClinicTables(spark, path, fmt)
 
