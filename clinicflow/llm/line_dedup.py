@@ -28,6 +28,7 @@ from clinicflow.sources.snapshot import materialize
 MIN_CHARACTERS = 40
 EDITS = 2
 CROWDED = 64
+TEXTS_AT_ONCE = 256
 
 
 def segments(length: int, edits: int) -> list[tuple[int, int]]:
@@ -63,7 +64,8 @@ def line_keys(batches: Iterator[pa.RecordBatch], edits: int, min_characters: int
     import xxhash
 
     digest, plans = xxhash.xxh64_intdigest, {}
-    for batch in batches:
+    # Keys and signatures take many times a text's own memory, so only a few texts are worked on at once.
+    for batch in (b.slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, b.num_rows, TEXTS_AT_ONCE)):
         ids, numbers, lines = [], [], []
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             for n, line in enumerate((text or "").split("\n")):
