@@ -14,11 +14,8 @@ two bits at most, drops pairs that can't be near before they leave the join.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,71 +25,33 @@ from clinicflow.sources.snapshot import materialize
 MIN_CHARACTERS = 40
 EDITS = 2
 CROWDED = 64
-TEXTS_AT_ONCE = 256
-
 
-def segments(length: int, edits: int) -> list[tuple[int, int]]:
-    """Start and end of ``edits + 1`` segments of nearly equal length."""
-    cuts = [i * length // (edits + 1) for i in range(edits + 2)]
-    return list(zip(cuts, cuts[1:]))
 
+def segment_keys(lines: DataFrame, edits: int) -> DataFrame:
+    """``hash``, ``key`` and ``offered`` of each substring that may be a segment of a near line.
 
-def lookups(length: int, edits: int) -> list[tuple[int, int, int, int]]:
-    """(other length, segment, start, end) of each substring to look up for a line of this length.
-
-    With d = length - other length, edits before the segment and after it share the allowance, so
-    a segment starts within i places of its own start and within edits - i of it shifted by d.
+    A line offers its own segments. For a line that is ``shorter`` by some characters, edits before
+    the segment and after it share the allowance, so segment i starts within i places of its own
+    start, and within edits - i of it shifted by that difference.
     """
-    found = []
-    for d in range(min(edits, length) + 1):
-        for i, (start, end) in enumerate(segments(length - d, edits)):
-            low, high = max(start - i, start + d - (edits - i), 0), min(start + i, start + d + (edits - i), length - end + start)
-            found += [(length - d, i, s, s + end - start) for s in range(low, high + 1)]
-    return found
-
-
-def parity_signatures(lines: list[str]) -> np.ndarray:
+    places = [(d, i, shift) for d in range(edits + 1) for i in range(edits + 1)
+              for shift in range(max(-i, d - (edits - i)), min(i, d + (edits - i)) + 1)]
+    # Four bytes for each character, so that cutting a segment out needs no search for its start.
+    coded = lines.select("hash", F.encode("line_text", "UTF-32").alias("coded")).select("hash", "coded", F.inline(F.array(*(
+        F.struct(F.lit(d).alias("shorter"), F.lit(i).alias("segment"), F.lit(shift).alias("shift")) for d, i, shift in places))))
+    length = F.length("coded") / 4 - F.col("shorter")
+    start, end = (F.floor(length * (F.col("segment") + k) / (edits + 1)).cast("int") for k in (0, 1))
+    found = F.substring("coded", (start + F.col("shift")) * 4 + 1, (end - start) * 4)
+    return coded.select("hash", F.xxhash64(length, "segment", found).alias("key"),
+                        F.expr("shorter = 0 AND shift = 0").alias("offered"))
+
+
+def parity_signatures(lines: pd.Series) -> pd.Series:
     """64 bits per line: whether each class of characters occurs an odd number of times."""
-    codes = np.frombuffer("".join(lines).encode("utf-32-le", "replace"), dtype="<u4") & np.uint32(63)
-    rows = np.repeat(np.arange(len(lines)), [len(x) for x in lines])
-    odd = np.bincount(rows * 64 + codes, minlength=64 * len(lines)) & 1
-    return np.packbits(odd.astype(np.uint8).reshape(-1, 64), axis=1).view("<i8").ravel()
-
-
-def line_keys(batches: Iterator[pa.RecordBatch], edits: int, min_characters: int) -> Iterator[pa.RecordBatch]:
-    """(doc_id, text) to one row per long enough line, with its hash, signature and segment keys."""
-    import xxhash
-
-    digest, plans = xxhash.xxh64_intdigest, {}
-    # Keys and signatures take many times a text's own memory, so only a few texts are worked on at once.
-    for batch in (b.slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, b.num_rows, TEXTS_AT_ONCE)):
-        ids, numbers, lines = [], [], []
-        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            for n, line in enumerate((text or "").split("\n")):
-                if len(line) >= min_characters:
-                    ids.append(doc)
-                    numbers.append(n)
-                    lines.append(line)
-        if not lines:
-            continue
-        own, other = [], []
-        for line in lines:
-            n = len(line)
-            if n not in plans:
-                plans[n] = ([(n << 8 | i, a, b) for i, (a, b) in enumerate(segments(n, edits))],
-                            [(m << 8 | i, a, b) for m, i, a, b in lookups(n, edits)])
-            own.append([digest(line[a:b].encode("utf-8", "replace"), seed) for seed, a, b in plans[n][0]])
-            other.append([digest(line[a:b].encode("utf-8", "replace"), seed) for seed, a, b in plans[n][1]])
-        hashes = np.array([digest(x.encode("utf-8", "replace"), 42) for x in lines], dtype=np.uint64).view(np.int64)
-
-        def longs(lists: list[list[int]]) -> pa.Array:
-            ends = np.cumsum([0, *map(len, lists)]).astype(np.int32)
-            flat = np.array([x for part in lists for x in part], dtype=np.uint64).view(np.int64)
-            return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
-
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array(numbers, pa.int32()), pa.array(hashes), pa.array(parity_signatures(lines)),
-             longs(own), longs(other)], ["doc_id", "line", "hash", "signature", "segments", "lookups"])
+    odd = np.zeros((len(lines), 64), dtype=np.uint8)
+    for row, line in zip(odd, lines):
+        row[:] = np.bincount(np.frombuffer(line.encode("utf-32-le", "replace"), dtype="<u4") & 63, minlength=64) & 1
+    return pd.Series(np.packbits(odd, axis=1).view("<i8").ravel())
 
 
 def edit_distances(a: list[str], b: list[str], edits: int) -> np.ndarray:
@@ -156,41 +115,27 @@ def _distances(a: list[str], b: list[str], edits: int) -> np.ndarray:
     return result
 
 
-def corpus_lines(texts: DataFrame, min_characters: int) -> DataFrame:
-    """``doc_id``, ``line``, ``line_text`` and ``hash`` of every line that is long enough."""
-    return (texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "line_text"))
-            .where(F.length("line_text") >= min_characters).withColumn("hash", F.xxhash64("line_text")))
-
-
-def near_pairs(pairs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
+def near_pairs(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
     """Those of the (late, early) pairs of line hashes whose lines are within ``edits`` edits."""
-    pairs = materialize(pairs.distinct())
-    wanted = pairs.select(F.col("late").alias("hash")).union(pairs.select("early")).distinct()
-    texts = materialize(join_probes(lines.select("hash", "line_text"), wanted, "hash")
-                        .groupBy("hash").agg(F.first("line_text").alias("line_text")))
-
     def within(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series(edit_distances(a.tolist(), b.tolist(), edits) <= edits)
 
-    return (pairs.join(texts.toDF("late", "late_text"), "late").join(texts.toDF("early", "early_text"), "early")
+    return (pairs.distinct().join(texts.toDF("late", "late_text"), "late").join(texts.toDF("early", "early_text"), "early")
             .where(F.pandas_udf(within, "boolean")("late_text", "early_text")).select("late", "early"))
 
 
-def near_lines(texts: DataFrame, lines: DataFrame, edits: int, min_characters: int) -> DataFrame:
+def near_lines(lines: DataFrame, edits: int) -> DataFrame:
     """``hash`` of each distinct line for which a different but near line stands earlier."""
-    keys = texts.mapInArrow(lambda batches: line_keys(batches, edits, min_characters),
-                            "doc_id long, line int, hash long, signature long, segments array<long>, lookups array<long>")
-    distinct = keys.groupBy("hash").agg(
-        F.min(F.struct("doc_id", "line")).alias("place"), F.first("signature").alias("signature"),
-        F.first("segments").alias("segments"), F.first("lookups").alias("lookups"))
-    # Role 0 offers a segment under its key, role 1 looks for one.
-    cells = distinct.select("hash", "place", "signature", F.inline(F.concat(
-        F.transform("segments", lambda k: F.struct(k.alias("key"), F.lit(0).alias("role"))),
-        F.transform("lookups", lambda k: F.struct(k.alias("key"), F.lit(1).alias("role"))))))
+    distinct = lines.groupBy("hash").agg(F.first("line_text").alias("line_text"))
     by_key = Window.partitionBy("key")
-    met = materialize(cells.withColumns({
-        "offers": F.sum(1 - F.col("role")).over(by_key), "low": F.min("hash").over(by_key),
+    shared = materialize(segment_keys(distinct, edits).withColumns({
+        "offers": F.count_if("offered").over(by_key), "low": F.min("hash").over(by_key),
         "high": F.max("hash").over(by_key)}).where("offers > 0 AND low <> high").drop("low", "high"))
+    known = join_probes(lines, shared.select("hash").distinct(), "hash").groupBy("hash").agg(
+        F.min("place").alias("place"), F.first("line_text").alias("line_text"))
+    known = materialize(known.withColumn("signature", F.pandas_udf(parity_signatures, "long")("line_text")))
+    texts = known.select("hash", "line_text")
+    met = materialize(shared.join(known.drop("line_text"), "hash"))
 
     def meet(seeks: DataFrame, offers: DataFrame) -> DataFrame:
         s, o = seeks.alias("s"), offers.alias("o")
@@ -201,16 +146,15 @@ def near_lines(texts: DataFrame, lines: DataFrame, edits: int, min_characters: i
             F.when(later, F.col("o.hash")).otherwise(F.col("s.hash")).alias("early"))
 
     few, crowd = met.where(F.col("offers") <= CROWDED), met.where(F.col("offers") > CROWDED)
-    earliest = crowd.where("role = 0").groupBy("key").agg(F.min(F.struct("place", "hash", "signature")).alias("first"))
-    near = materialize(near_pairs(meet(few.where("role = 1"), few.where("role = 0")).union(
-        meet(crowd.where("role = 1"), earliest.select("key", "first.*"))), lines, edits).select(F.col("late").alias("hash")).distinct())
+    earliest = crowd.where("offered").groupBy("key").agg(F.min(F.struct("place", "hash", "signature")).alias("first"))
+    near = materialize(near_pairs(meet(few, few.where("offered")).union(
+        meet(crowd, earliest.select("key", "first.*"))), texts, edits).select(F.col("late").alias("hash")).distinct())
     if crowd.isEmpty():
         return near
     # Two lines that are both decided needn't meet; so each side leaves out most of a dense group.
     open_crowd, closed_crowd = crowd.join(near, "hash", "left_anti"), crowd.join(near, "hash", "left_semi")
-    rest = meet(open_crowd.where("role = 1"), crowd.where("role = 0")).union(
-        meet(closed_crowd.where("role = 1"), open_crowd.where("role = 0")))
-    return near.union(near_pairs(rest, lines, edits).select("late")).distinct()
+    rest = meet(open_crowd, crowd.where("offered")).union(meet(closed_crowd, open_crowd.where("offered")))
+    return near.union(near_pairs(rest, texts, edits).select("late")).distinct()
 
 
 def repeated_lines(docs: DataFrame, edits: int = EDITS, min_characters: int = MIN_CHARACTERS,
@@ -223,13 +167,13 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_characters: int = MI
     so a line is no repeat of an equal one at the same position in another of them; those with a
     null id come first.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    lines = corpus_lines(texts, min_characters)
-    near = near_lines(texts, lines, edits, min_characters).withColumn("near", F.lit(True))
-    places = materialize(lines.select("hash", F.struct("doc_id", "line").alias("place")))
+    lines = (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.posexplode(F.split(text_col, "\n")).alias("line", "line_text"))
+             .where(F.length("line_text") >= min_characters)
+             .select(F.xxhash64("line_text").alias("hash"), F.struct("doc_id", "line").alias("place"), "line_text"))
+    near = near_lines(lines, edits).withColumn("near", F.lit(True))
+    places = materialize(lines.select("hash", "place"))
     first = places.groupBy("hash").agg(F.min("place").alias("first"), F.count("*").alias("times")).join(near, "hash", "left")
-    again = first.where("near OR times > 1")
-    return (places.join(again, "hash").where("near OR place > first").select("place.*").distinct())
+    return places.join(first.where("near OR times > 1"), "hash").where("near OR place > first").select("place.*").distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, min_characters: int = MIN_CHARACTERS,
