@@ -378,6 +378,11 @@ def audit_changes(spark: SparkSession, path: str) -> DataFrame:
     return audit.audit_settlement(load_tables(spark, path), AS_OF)
 
 
+def audit_changes_text(spark: SparkSession, path: str) -> DataFrame:
+    """Audit rows of settling invoices, with row images that can be compared as text."""
+    return audit.audit_settlement(load_tables(spark, path), AS_OF, image=audit.fixed_json_image)
+
+
 def audit_trail(spark: SparkSession, path: str) -> DataFrame:
     return audit.audit_trail(load_tables(spark, path))
 

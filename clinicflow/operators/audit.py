@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType, TimestampNTZType, TimestampType
 
 from clinicflow.functions.columns import as_datetime, ts_lit
 from clinicflow.operators.billing import apply_invoice_status, settle_invoices
@@ -17,7 +18,32 @@ from clinicflow.operators.merge import distinct_changes
 from clinicflow.sources.tables import ClinicTables
 
 
-def audit_changes(table: str, before: DataFrame, after: DataFrame, now, actor=None) -> DataFrame:
+def json_image(row: str, schema: StructType) -> Column:
+    """The row as a JSON object with null fields written out."""
+    return F.to_json(row, {"ignoreNullFields": "false"})
+
+
+def fixed_json_image(row: str, schema: StructType) -> Column:
+    """The row as JSON in one form that can be compared as text.
+
+    Timestamps are ISO 8601 without trailing zeros, decimals keep their scale, and in strings only
+    quotes, backslashes and control characters are escaped.
+    """
+    short = {8: "\\b", 9: "\\t", 10: "\\n", 12: "\\f", 13: "\\r"}
+    escapes = [("\\", "\\\\"), ('"', '\\"'), *((chr(c), short.get(c, f"\\u{c:04x}")) for c in range(32))]
+
+    def value(field) -> Column:
+        text = F.col(f"{row}.{field.name}").cast("string")
+        if isinstance(field.dataType, (TimestampType, TimestampNTZType)):
+            text = F.concat(F.lit('"'), F.replace(text, F.lit(" "), F.lit("T")), F.lit('"'))
+        elif isinstance(field.dataType, StringType):
+            text = F.concat(F.lit('"'), reduce(lambda t, e: F.replace(t, F.lit(e[0]), F.lit(e[1])), escapes, text), F.lit('"'))
+        return F.concat(F.lit(f'"{field.name}":'), F.coalesce(text, F.lit("null")))
+
+    return F.concat(F.lit("{"), F.concat_ws(",", *map(value, schema.fields)), F.lit("}"))
+
+
+def audit_changes(table: str, before: DataFrame, after: DataFrame, now, actor=None, image=json_image) -> DataFrame:
     """One audit row per inserted, updated or deleted row between two snapshots of ``table``.
 
     Unchanged rows give nothing. A snapshot diff cannot see updates that
@@ -31,19 +57,18 @@ def audit_changes(table: str, before: DataFrame, after: DataFrame, now, actor=No
     action = (F.when(F.col("_old").isNull(), F.lit("INSERT"))
               .when(F.col("_new").isNull(), F.lit("DELETE"))
               .when(~same, F.lit("UPDATE")))
-    as_json = {"ignoreNullFields": "false"}
     return (rows.withColumn("action", action).filter(F.col("action").isNotNull())
             .select("action", F.lit(table).alias("table_name"), F.col("_id").cast("string").alias("record_id"),
-                    F.when(F.col("_old").isNotNull(), F.to_json("_old", as_json)).alias("old_values"),
-                    F.when(F.col("_new").isNotNull(), F.to_json("_new", as_json)).alias("new_values"),
+                    F.when(F.col("_old").isNotNull(), image("_old", before.schema)).alias("old_values"),
+                    F.when(F.col("_new").isNotNull(), image("_new", before.schema)).alias("new_values"),
                     F.lit(actor).cast("bigint").alias("user_id"),
                     ts_lit(as_datetime(now)).alias("timestamp")))
 
 
-def audit_settlement(t: ClinicTables, now, actor=None) -> DataFrame:
+def audit_settlement(t: ClinicTables, now, actor=None, image=json_image) -> DataFrame:
     """Audit rows of settling every invoice that received payments (status only)."""
     after = apply_invoice_status(t.invoices, settle_invoices(t))
-    return audit_changes("invoices", t.invoices, after, now, actor)
+    return audit_changes("invoices", t.invoices, after, now, actor, image)
 
 
 def audit_rows(changes: DataFrame) -> DataFrame:
