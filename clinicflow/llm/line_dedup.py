@@ -1,49 +1,116 @@
-"""Remove lines that repeat an earlier line of the corpus, up to a few edits.
-
-A line that is at most ``edits`` edits away from another leaves one of its ``edits + 1`` equal
-segments intact. Each distinct line is therefore indexed by its segments, together with their
-number and the line's length, and looks up those substrings of its own that could be a segment of
-a line as long or somewhat shorter; the length difference narrows where they may start. Lines that
-meet are compared by a banded bit-parallel edit distance, many pairs at a time.
-
-Equal lines are merged before all this. A segment that many lines share isn't expanded into all
-pairs: its lines are compared with the earliest of them first, and only lines which that leaves
-undecided meet the others. A parity signature of each line's characters, in which an edit can flip
-two bits at most, drops pairs that can't be near before they leave the join.
+"""Remove lines that repeat an earlier line of the corpus, up to a share of their characters.
+
+Equal lines are found by counting hashes. Near ones are found through what their edits leave intact:
+of two lines at most k edits apart, one of the k + 1 stretches between the edits stands in both, at
+nearly the same place. Lines are parted into length classes, and in each class the shortest such
+stretch fixes a window size. Every window of a line names its smallest hashed run of characters, so
+an intact stretch names the same run in both lines. Lines that share a run are compared by a
+bit-parallel edit distance, many pairs at a time.
+
+A run that many lines share isn't expanded into all pairs: its lines are compared with the earliest
+of them first, and only lines which that leaves undecided meet the others. A parity signature of
+each line's characters, in which an edit can flip two bits at most, drops pairs that can't be near
+before they leave the join.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicflow.llm.word_windows import join_probes
 from clinicflow.sources.snapshot import materialize
 
-MIN_CHARACTERS = 40
-EDITS = 2
+# A line may differ by one edit per so many of its characters; short lines by one from 20 characters and two from 40.
+CHARACTERS_PER_EDIT = 33
+SHORTEST = 20
 CROWDED = 64
+BLOCK_CHARACTERS = 100_000
+BAND_EDITS = 31
 
+CLASSES = [SHORTEST]
+while CLASSES[-1] < 2**31:
+    CLASSES.append(CLASSES[-1] * 3 // 2)
 
-def segment_keys(lines: DataFrame, edits: int) -> DataFrame:
-    """``hash``, ``key`` and ``offered`` of each substring that may be a segment of a near line.
 
-    A line offers its own segments. For a line that is ``shorter`` by some characters, edits before
-    the segment and after it share the allowance, so segment i starts within i places of its own
-    start, and within edits - i of it shifted by that difference.
-    """
-    places = [(d, i, shift) for d in range(edits + 1) for i in range(edits + 1)
-              for shift in range(max(-i, d - (edits - i)), min(i, d + (edits - i)) + 1)]
-    # Four bytes for each character, so that cutting a segment out needs no search for its start.
-    coded = lines.select("hash", F.encode("line_text", "UTF-32").alias("coded")).select("hash", "coded", F.inline(F.array(*(
-        F.struct(F.lit(d).alias("shorter"), F.lit(i).alias("segment"), F.lit(shift).alias("shift")) for d, i, shift in places))))
-    length = F.length("coded") / 4 - F.col("shorter")
-    start, end = (F.floor(length * (F.col("segment") + k) / (edits + 1)).cast("int") for k in (0, 1))
-    found = F.substring("coded", (start + F.col("shift")) * 4 + 1, (end - start) * 4)
-    return coded.select("hash", F.xxhash64(length, "segment", found).alias("key"),
-                        F.expr("shorter = 0 AND shift = 0").alias("offered"))
+def allowance(length):
+    """Edits allowed between two lines of which the longer has ``length`` characters (an array)."""
+    return np.maximum(np.minimum(length // SHORTEST, 2), length // CHARACTERS_PER_EDIT)
+
+
+def mixed(x: np.ndarray) -> np.ndarray:
+    x = (x ^ x >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15)
+    x = (x ^ x >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+    return x ^ x >> np.uint64(32)
+
+
+def sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The least or greatest of each ``width`` consecutive values."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values = pick(values[:-step], values[step:])
+        done += step
+    return values
+
+
+def run_keys(texts: list[str], kind: int) -> tuple[np.ndarray, np.ndarray]:
+    """Line number and key of the runs that the windows of these lines name in one length class."""
+    low, high = CLASSES[kind], CLASSES[kind + 1]
+    longer = np.arange(low, min(high, low + 1000))
+    intact = int((longer // (allowance(longer) + 1)).min())
+    run = -(-intact * 2 // 5)
+    windows = intact - run + 1
+    coded = [np.frombuffer(t.encode("utf-32-le", "replace"), dtype="<u4") for t in texts]
+    sizes = np.array([len(c) for c in coded])
+    codes = mixed(np.concatenate(coded).astype(np.uint64) + np.uint64(1))
+    if len(codes) < intact:
+        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+    hashes, done = codes, 1  # of the first ``done`` characters from each place on
+    while done < run:
+        step = min(done, run - done)
+        hashes = hashes[:-step] * np.uint64(0x9E3779B97F4A7C15 + 2 * done) + hashes[step:]
+        done += step
+    hashes ^= hashes >> np.uint64(32)
+    hashes *= np.uint64(0xBF58476D1CE4E5B9)
+    line = np.repeat(np.arange(len(texts)), sizes)
+    place = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    whole = (place + intact <= sizes[line])[: len(hashes) - windows + 1]
+    least = np.where(whole, sliding(np.minimum, hashes, windows), 0)
+    edge = np.zeros(windows - 1, dtype=np.uint64)
+    named = np.flatnonzero((sliding(np.maximum, np.concatenate([edge, least, edge]), windows) == hashes) & (hashes > 0))
+    drift = int(allowance(np.array(high)))
+    line, place, hashes = line[named], place[named], hashes[named]
+    near, far = place // (16 * drift), (place + drift) // (16 * drift)
+    also = near != far
+    line, hashes = np.concatenate([line, line[also]]), np.concatenate([hashes, hashes[also]])
+    where = np.concatenate([near, far[also]]).astype(np.uint64) * np.uint64(len(CLASSES)) + np.uint64(kind)
+    return line, mixed(hashes + mixed(where + np.uint64(1))).view(np.int64)
+
+
+def line_keys(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``hash`` and ``key`` of each line's runs, in its length class and in that of the longest line it may be near to."""
+    for frame in frames:
+        texts, hashes = frame["line_text"].to_numpy(), frame["hash"].to_numpy()
+        sizes = np.array([len(t) for t in texts], dtype=np.int64)
+        own = np.searchsorted(CLASSES, sizes, "right") - 1
+        longest = np.searchsorted(CLASSES, sizes + sizes // (CHARACTERS_PER_EDIT - 1) + 3, "right") - 1
+        for kind in np.union1d(own, longest):
+            chosen = np.flatnonzero((own == kind) | (longest == kind)) if kind >= 0 else []
+            for part in blocks(chosen, sizes):
+                line, key = run_keys([texts[i] for i in part], int(kind))
+                yield pd.DataFrame({"hash": hashes[part][line], "key": key}).drop_duplicates()
+
+
+def blocks(chosen, sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """The chosen lines in parts of about BLOCK_CHARACTERS characters."""
+    if len(chosen):
+        part = np.cumsum(sizes[chosen]) // BLOCK_CHARACTERS
+        yield from np.split(chosen, np.flatnonzero(np.diff(part)) + 1)
 
 
 def parity_signatures(lines: pd.Series) -> pd.Series:
@@ -115,74 +182,109 @@ def _distances(a: list[str], b: list[str], edits: int) -> np.ndarray:
     return result
 
 
-def near_pairs(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
-    """Those of the (late, early) pairs of line hashes whose lines are within ``edits`` edits."""
-    def within(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series(edit_distances(a.tolist(), b.tolist(), edits) <= edits)
+def exact_distance(a: str, b: str) -> int:
+    """Edit distance with one bit per character of b, for lines whose allowance no machine word holds."""
+    if not b:
+        return len(a)
+    at: dict[str, int] = {}
+    for i, x in enumerate(b):
+        at[x] = at.get(x, 0) | 1 << i
+    full, last, distance = (1 << len(b)) - 1, 1 << len(b) - 1, len(b)
+    more, less = full, 0  # where the table's column grows or falls by one
+    for x in a:
+        same = at.get(x, 0)
+        level = ((same & more) + more ^ more) | same | less
+        up, down = less | full & ~(level | more), more & level
+        distance += bool(up & last) - bool(down & last)
+        up, down = up << 1 | 1, down << 1
+        more, less = (down | ~(same | less | up)) & full, up & (same | less) & full
+    return distance
+
 
+def are_near(a: pd.Series, b: pd.Series) -> pd.Series:
+    """Whether each pair of lines is within the allowance of the longer one."""
+    left, right = a.to_numpy(), b.to_numpy()
+    allowed = allowance(np.array([max(len(x), len(y)) for x, y in zip(left, right)], dtype=np.int64))
+    near = np.zeros(len(left), dtype=bool)
+    for edits in np.unique(allowed).tolist():
+        rows = np.flatnonzero(allowed == edits)
+        if edits <= BAND_EDITS:
+            near[rows] = edit_distances(left[rows].tolist(), right[rows].tolist(), edits) <= edits
+        else:
+            near[rows] = [exact_distance(left[i], right[i]) <= edits for i in rows]
+    return pd.Series(near)
+
+
+def near_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of the (late, early) pairs of line hashes whose lines are near."""
     return (pairs.distinct().join(texts.toDF("late", "late_text"), "late").join(texts.toDF("early", "early_text"), "early")
-            .where(F.pandas_udf(within, "boolean")("late_text", "early_text")).select("late", "early"))
+            .where(F.pandas_udf(are_near, "boolean")("late_text", "early_text")).select("late", "early"))
+
+
+def allowed_edits(length: Column) -> Column:
+    return F.greatest(F.least(F.floor(length / SHORTEST), F.lit(2)), F.floor(length / CHARACTERS_PER_EDIT))
 
 
-def near_lines(lines: DataFrame, edits: int) -> DataFrame:
+def near_lines(lines: DataFrame) -> DataFrame:
     """``hash`` of each distinct line for which a different but near line stands earlier."""
     distinct = lines.groupBy("hash").agg(F.first("line_text").alias("line_text"))
     by_key = Window.partitionBy("key")
-    shared = materialize(segment_keys(distinct, edits).withColumns({
-        "offers": F.count_if("offered").over(by_key), "low": F.min("hash").over(by_key),
-        "high": F.max("hash").over(by_key)}).where("offers > 0 AND low <> high").drop("low", "high"))
+    shared = materialize(distinct.mapInPandas(line_keys, "hash long, key long").withColumns({
+        "sharers": F.count("*").over(by_key), "low": F.min("hash").over(by_key),
+        "high": F.max("hash").over(by_key)}).where("low <> high").drop("low", "high"))
     known = join_probes(lines, shared.select("hash").distinct(), "hash").groupBy("hash").agg(
         F.min("place").alias("place"), F.first("line_text").alias("line_text"))
-    known = materialize(known.withColumn("signature", F.pandas_udf(parity_signatures, "long")("line_text")))
+    known = materialize(known.withColumns({
+        "signature": F.pandas_udf(parity_signatures, "long")("line_text"), "length": F.length("line_text")}))
     texts = known.select("hash", "line_text")
     met = materialize(shared.join(known.drop("line_text"), "hash"))
 
-    def meet(seeks: DataFrame, offers: DataFrame) -> DataFrame:
-        s, o = seeks.alias("s"), offers.alias("o")
-        may_be_near = F.bit_count(F.col("s.signature").bitwiseXOR(F.col("o.signature"))) <= 2 * edits
+    def meet(some: DataFrame, others: DataFrame) -> DataFrame:
+        s, o = some.alias("s"), others.alias("o")
+        edits = allowed_edits(F.greatest("s.length", "o.length"))
+        may_be_near = (F.abs(F.col("s.length") - F.col("o.length")) <= edits) & (
+            F.bit_count(F.col("s.signature").bitwiseXOR(F.col("o.signature"))) <= 2 * edits)
         later = F.col("s.place") > F.col("o.place")
         return s.join(o, (F.col("s.key") == F.col("o.key")) & (F.col("s.hash") != F.col("o.hash")) & may_be_near).select(
             F.when(later, F.col("s.hash")).otherwise(F.col("o.hash")).alias("late"),
             F.when(later, F.col("o.hash")).otherwise(F.col("s.hash")).alias("early"))
 
-    few, crowd = met.where(F.col("offers") <= CROWDED), met.where(F.col("offers") > CROWDED)
-    earliest = crowd.where("offered").groupBy("key").agg(F.min(F.struct("place", "hash", "signature")).alias("first"))
-    near = materialize(near_pairs(meet(few, few.where("offered")).union(
-        meet(crowd, earliest.select("key", "first.*"))), texts, edits).select(F.col("late").alias("hash")).distinct())
+    few, crowd = met.where(F.col("sharers") <= CROWDED), met.where(F.col("sharers") > CROWDED)
+    earliest = crowd.groupBy("key").agg(F.min(F.struct("place", "hash", "signature", "length")).alias("first"))
+    near = materialize(near_pairs(meet(few, few).union(
+        meet(crowd, earliest.select("key", "first.*"))), texts).select(F.col("late").alias("hash")).distinct())
     if crowd.isEmpty():
         return near
     # Two lines that are both decided needn't meet; so each side leaves out most of a dense group.
     open_crowd, closed_crowd = crowd.join(near, "hash", "left_anti"), crowd.join(near, "hash", "left_semi")
-    rest = meet(open_crowd, crowd.where("offered")).union(meet(closed_crowd, open_crowd.where("offered")))
-    return near.union(near_pairs(rest, texts, edits).select("late")).distinct()
+    rest = meet(open_crowd, crowd).union(meet(closed_crowd, open_crowd))
+    return near.union(near_pairs(rest, texts).select("late")).distinct()
 
 
-def repeated_lines(docs: DataFrame, edits: int = EDITS, min_characters: int = MIN_CHARACTERS,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id`` and ``line`` (from 0) of each line for which an equal or near line stands earlier.
 
-    Lines are parted by newlines and ordered by document id, then position. Near means at most
-    ``edits`` characters inserted, deleted or replaced. Lines of fewer than ``min_characters``
-    characters are left alone. Null texts have no lines. Rows that share an id are one document,
-    so a line is no repeat of an equal one at the same position in another of them; those with a
-    null id come first.
+    Lines are parted by newlines and ordered by document id, then position. Near means that at most
+    one character per CHARACTERS_PER_EDIT of the longer line is inserted, deleted or replaced, and two
+    are always allowed. Lines of fewer than 40 characters are left alone. Null texts
+    have no lines. Rows that share an id are one document, so a line is no repeat of an equal one at
+    the same position in another of them; those with a null id come first.
     """
     lines = (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.posexplode(F.split(text_col, "\n")).alias("line", "line_text"))
-             .where(F.length("line_text") >= min_characters)
+             .where(F.length("line_text") >= 40)
              .select(F.xxhash64("line_text").alias("hash"), F.struct("doc_id", "line").alias("place"), "line_text"))
-    near = near_lines(lines, edits).withColumn("near", F.lit(True))
+    near = near_lines(lines.where(F.length("line_text") >= SHORTEST - 1)).withColumn("near", F.lit(True))
     places = materialize(lines.select("hash", "place"))
     first = places.groupBy("hash").agg(F.min("place").alias("first"), F.count("*").alias("times")).join(near, "hash", "left")
     return places.join(first.where("near OR times > 1"), "hash").where("near OR place > first").select("place.*").distinct()
 
 
-def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, min_characters: int = MIN_CHARACTERS,
-                        id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the lines that ``repeated_lines`` finds; all rows and columns stay.
 
     A document whose lines all repeat earlier ones keeps its row with an empty text.
     """
-    repeats = (repeated_lines(docs, edits, min_characters, id_col, text_col)
+    repeats = (repeated_lines(docs, id_col, text_col)
                .groupBy(F.col("doc_id").alias("_of")).agg(F.collect_set("line").alias("_repeated")))
     kept = F.array_join(F.filter(F.split(text_col, "\n"), lambda _, i: ~F.array_contains("_repeated", i)), "\n")
     return (docs.join(repeats, F.col(id_col).eqNullSafe(F.col("_of")), "left")
