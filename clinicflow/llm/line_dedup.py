@@ -265,13 +265,14 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """``doc_id`` and ``line`` (from 0) of each line for which an equal or near line stands earlier.
 
     Lines are parted by newlines and ordered by document id, then position. Near means that at most
-    one character per CHARACTERS_PER_EDIT of the longer line is inserted, deleted or replaced, and two
-    are always allowed. Lines of fewer than 40 characters are left alone. Null texts
+    one character per CHARACTERS_PER_EDIT of the longer line is inserted, deleted or replaced; up to
+    two are allowed from 40 characters on, one from 20, and shorter lines must be equal. Lines
+    without a letter or digit, such as empty ones and rules, are layout and left alone. Null texts
     have no lines. Rows that share an id are one document, so a line is no repeat of an equal one at
     the same position in another of them; those with a null id come first.
     """
     lines = (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.posexplode(F.split(text_col, "\n")).alias("line", "line_text"))
-             .where(F.length("line_text") >= 40)
+             .where(F.col("line_text").rlike(r"[\p{L}\p{N}]"))
              .select(F.xxhash64("line_text").alias("hash"), F.struct("doc_id", "line").alias("place"), "line_text"))
     near = near_lines(lines.where(F.length("line_text") >= SHORTEST - 1)).withColumn("near", F.lit(True))
     places = materialize(lines.select("hash", "place"))

@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pytest
@@ -43,7 +44,7 @@ def test_repeats_equal_brute_force(spark, monkeypatch, crowded):
     texts = ["\n".join(edited(rng, stem, rng.randint(0, len(stem) // 25 + 2), "xyé") for stem in rng.choices(stems, k=rng.randint(1, 5)))
              for _ in range(40)]
     texts += [t for t in odd_texts(rng) if not isinstance(t, tuple)]
-    lines = [(d, n, x) for d, t in enumerate(texts) for n, x in enumerate((t or "").split("\n")) if len(x) >= 40]
+    lines = [(d, n, x) for d, t in enumerate(texts) for n, x in enumerate((t or "").split("\n")) if re.search(r"[^\W_]", x)]
     expected = {(d, n) for k, (d, n, x) in enumerate(lines)
                 if any(x == y or abs(len(x) - len(y)) <= (most := allowance(max(len(x), len(y)))) and len(x) < 9999
                        and exact_distance(x, y) <= most for _, _, y in lines[:k])}
@@ -61,10 +62,15 @@ def test_long_lines_with_replaced_words_repeat(spark):
     assert sorted(r.doc_id for r in repeated_lines(documents(spark, texts)).collect()) == [1, 3, 5, 7]
 
 
+def test_short_lines_repeat(spark):
+    texts = ["Read more.\n\n---", "Read more.\n\n---\nRead more!", "数据\nAll rights are reserved here.", "数据\nAll rights are reserved here"]
+    assert sorted(map(tuple, repeated_lines(documents(spark, texts)).collect())) == [(1, 0), (3, 0), (3, 1)]
+
+
 def test_documents_keep_everything_else(spark):
     line, other = "a line of more than forty characters, for sure", "quite another line of more than forty characters"
     docs = documents(spark, [f"{line}\nshort\n{line}!", f"short\n{line}", line, None, "", f"{other}\n\n", (None, "x")])
     found = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
-    assert found == {0: f"{line}\nshort", 1: "short", 2: "", 3: None, 4: "", 5: f"{other}\n\n", None: "x"}
+    assert found == {0: f"{line}\nshort", 1: "", 2: "", 3: None, 4: "", 5: f"{other}\n\n", None: "x"}
     assert drop_repeated_lines(docs).columns == docs.columns
     assert drop_repeated_lines(docs.limit(0)).count() == 0
