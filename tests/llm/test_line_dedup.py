@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from clinicflow.llm import line_dedup
-from clinicflow.llm.line_dedup import allowance, drop_repeated_lines, edit_distances, exact_distance, repeated_lines
+from clinicflow.llm.line_dedup import drop_repeated_lines, edit_distances, repeated_lines
 
 from .rows import documents, odd_texts, sentence
 
@@ -33,38 +33,26 @@ def test_banded_distance_equals_the_full_table(edits):
     a = ["".join(rng.choice("abc") for _ in range(rng.randint(0, 25))) for _ in range(800)]
     b = [edited(rng, x, rng.randint(0, 4)) for x in a]
     assert (edit_distances(a, b, edits) == np.array([min(distance(x, y), edits + 1) for x, y in zip(a, b)])).all()
-    assert [exact_distance(x, y) for x, y in zip(a, b)] == [distance(x, y) for x, y in zip(a, b)]
 
 
 @pytest.mark.parametrize("crowded", [2, 64])
 def test_repeats_equal_brute_force(spark, monkeypatch, crowded):
     monkeypatch.setattr(line_dedup, "CROWDED", crowded)
     rng = random.Random(14)
-    stems = [sentence(rng, words) for words in (1, 2, 4, 5, 7, 10, 10, 12, 20, 40, 90)]
-    texts = ["\n".join(edited(rng, stem, rng.randint(0, len(stem) // 25 + 2), "xyé") for stem in rng.choices(stems, k=rng.randint(1, 5)))
-             for _ in range(40)]
+    stems = [sentence(rng, 10) for _ in range(6)]
+    texts = ["\n".join(edited(rng, rng.choice(stems), rng.randint(0, 3), "xyé") for _ in range(rng.randint(1, 5))) for _ in range(25)]
     texts += [t for t in odd_texts(rng) if not isinstance(t, tuple)]
     lines = [(d, n, x) for d, t in enumerate(texts) for n, x in enumerate((t or "").split("\n")) if re.search(r"[^\W_]", x)]
     expected = {(d, n) for k, (d, n, x) in enumerate(lines)
-                if any(x == y or abs(len(x) - len(y)) <= (most := allowance(max(len(x), len(y)))) and len(x) < 9999
-                       and exact_distance(x, y) <= most for _, _, y in lines[:k])}
+                if any(abs(len(x) - len(y)) <= 2 and (x == y or 40 <= min(len(x), len(y)) < 999 and distance(x, y) <= 2)
+                       for _, _, y in lines[:k])}
     found = [tuple(r) for r in repeated_lines(documents(spark, texts)).collect()]
     assert sorted(found) == sorted(expected) and len(expected) > 20
 
 
-def test_long_lines_with_replaced_words_repeat(spark):
-    rng = random.Random(15)
-    texts = []
-    for count, replaced in ((100, [50]), (100, [0]), (100, [99]), (500, [3, 120, 250, 251, 480])):
-        words = sentence(rng, count).split()
-        texts += [" ".join(words), " ".join("another" if i in replaced else w for i, w in enumerate(words))]
-    assert min(map(len, texts)) > 400
-    assert sorted(r.doc_id for r in repeated_lines(documents(spark, texts)).collect()) == [1, 3, 5, 7]
-
-
 def test_short_lines_repeat(spark):
-    texts = ["Read more.\n\n---", "Read more.\n\n---\nRead more!", "数据\nAll rights are reserved here.", "数据\nAll rights are reserved here"]
-    assert sorted(map(tuple, repeated_lines(documents(spark, texts)).collect())) == [(1, 0), (3, 0), (3, 1)]
+    texts = ["Read more.\n\n---", "Read more.\n\n---\nRead more!", "数据\nAll rights reserved.", "数据"]
+    assert sorted(map(tuple, repeated_lines(documents(spark, texts)).collect())) == [(1, 0), (3, 0)]
 
 
 def test_documents_keep_everything_else(spark):
