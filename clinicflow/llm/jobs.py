@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from clinicflow.llm.curve_packing import pack_along_curve
 from clinicflow.llm.decontamination import find_leaks
+from clinicflow.llm.fill_in_middle import fill_in_middle, restored_text
 from clinicflow.llm.fingerprints import near_duplicate_groups
 from clinicflow.llm.host_rules import apply_host_rules
 from clinicflow.llm.language_id import identify_languages, train_language_model
 from clinicflow.llm.license_scan import find_licenses
 from clinicflow.llm.line_dedup import repeated_lines
 from clinicflow.llm.main_text import extract_main_text
+from clinicflow.llm.span_dedup import drop_duplicate_spans
 from clinicflow.llm.toxicity import score_toxicity, train_toxicity_model
 from clinicflow.llm.training import held_out
 from clinicflow.llm.word_windows import words
@@ -96,3 +98,16 @@ def document_licenses(spark: SparkSession, path: str) -> DataFrame:
 def corpus_repeated_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line that repeats an earlier line of the corpus."""
     return repeated_lines(table(spark, path, "documents"))
+
+
+def cut_repeated_spans(spark: SparkSession, path: str) -> DataFrame:
+    """Every document's word counts and a checksum of what is left without passages of earlier documents."""
+    cut = drop_duplicate_spans(table(spark, path, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def fill_in_middle_examples(spark: SparkSession, path: str) -> DataFrame:
+    """Every document's fill-in-the-middle form, with checksums of its output and of the text rebuilt from that."""
+    moved = fill_in_middle(table(spark, path, "documents").select("doc_id", "text"))
+    return moved.select("doc_id", "fim.n", "fim.form", "fim.prefix_chars", "fim.middle_chars",
+                        F.sha2("fim.output", 256).alias("output_sha256"), F.sha2(restored_text(), 256).alias("restored_sha256"))

@@ -14,6 +14,7 @@ from clinicflow.sources.snapshot import materialize
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 BLOCK_ROWS = 2_000_000
+MOST_PASSES = 4
 
 
 def words(text: Column) -> Column:
@@ -35,16 +36,25 @@ def window_hash(hashes: Column, at: Column, offsets: tuple[int, ...]) -> Column:
 
 
 def join_probes(positions: DataFrame, probes: DataFrame, key: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Inner join on ``key`` that never shuffles the positions.
+    """Inner join on ``key`` that doesn't shuffle the positions unless there are very many probes.
 
     The probes are counted and broadcast in blocks of at most about ``block_rows`` rows, each by a
-    pass of its own over the positions; a probe table of ordinary size takes one pass.
+    pass of its own over the positions. Where that would take more than a few passes, both sides
+    are shuffled instead.
     """
     probes = materialize(probes)
     blocks = -(-probes.count() // block_rows) or 1
+    if blocks > MOST_PASSES:
+        return positions.join(probes, key)
     parts = [positions.join(F.broadcast(probes.where(F.pmod(key, F.lit(blocks)) == b) if blocks > 1 else probes), key)
              for b in range(blocks)]
     joined = parts[0]
     for part in parts[1:]:
         joined = joined.union(part)
     return joined
+
+
+def left_join_checked(rows: DataFrame, extras: DataFrame, key: str, most_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Left join that keeps long ``rows`` where they are if there are few ``extras``, and shuffles both otherwise."""
+    extras = materialize(extras)
+    return rows.join(F.broadcast(extras) if extras.count() <= most_rows else extras, key, "left")
