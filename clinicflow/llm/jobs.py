@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinicflow.llm.collocations import collocations
 from clinicflow.llm.curve_packing import pack_along_curve
 from clinicflow.llm.decontamination import find_leaks
 from clinicflow.llm.fill_in_middle import fill_in_middle, restored_text
@@ -111,3 +112,8 @@ def fill_in_middle_examples(spark: SparkSession, path: str) -> DataFrame:
     moved = fill_in_middle(table(spark, path, "documents").select("doc_id", "text"))
     return moved.select("doc_id", "fim.n", "fim.form", "fim.prefix_chars", "fim.middle_chars",
                         F.sha2("fim.output", 256).alias("output_sha256"), F.sha2(restored_text(), 256).alias("restored_sha256"))
+
+
+def corpus_collocations(spark: SparkSession, path: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return collocations(table(spark, path, "documents"))

@@ -15,7 +15,6 @@ document are dropped at once; that is most of an ordinary text.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clinicflow.llm.word_codes import WordHashes, joined
 from clinicflow.llm.word_windows import join_probes, left_join_checked
 from clinicflow.sources.snapshot import materialize
 
@@ -33,24 +33,6 @@ NO_ID = -(1 << 63)
 PLACE = ["doc_id", "part", "start"]
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, remembered for as long as there are not too many."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        self[word] = value = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
-        return value
-
-
-def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """One hash for each pair of hashes; their order counts."""
-    mixed = left * np.uint64(0x9E3779B97F4A7C15) + right
-    mixed ^= mixed >> np.uint64(32)
-    mixed *= np.uint64(0xD6E8FEB86659FD93)
-    return mixed ^ mixed >> np.uint64(29)
-
-
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """The hash of every run of ``length`` words, built from runs of half its length that may overlap."""
     done, size = words, 1
@@ -65,7 +47,7 @@ def cut_blocks(text: str, hashes: WordHashes, window: int) -> tuple[np.ndarray,
     words = text.encode("utf-8", "replace").split()  # bytes: only ASCII white space parts words
     if len(words) < window:
         return None
-    coded = np.fromiter(map(hashes.__getitem__, words), dtype=np.uint64, count=len(words))
+    coded = hashes.codes(words)
     runs, windows = run_hashes(coded, ANCHOR_WORDS), run_hashes(coded, window)
     smallest = np.lib.stride_tricks.sliding_window_view(runs, window - ANCHOR_WORDS + 1).argmin(axis=1)
     smallest += np.arange(len(smallest))
@@ -80,6 +62,7 @@ def blocks(docs: DataFrame, window: int, with_windows: bool = False) -> DataFram
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
+            hashes.fresh.clear()
             ids, parts, texts = batch.columns
             for i in range(len(batch)):
                 found = cut_blocks(texts[i].as_py(), hashes, window)
