@@ -23,42 +23,43 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinicflow.llm.word_codes import WordHashes, joined
+from clinicflow.llm.stored import stored
+from clinicflow.llm.word_codes import joined, portions, split_words
 from clinicflow.sources.snapshot import materialize
 
 LONGEST = 5
 BREAK = b"\xff"  # stands in no UTF-8 text
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + BREAK * 10)
-PORTION_WORDS = 1_000_000
 PASS_PHRASES = 1_000_000
 BANDS = 3
 
 
-def coded_texts(docs: DataFrame, lang_col: str, text_col: str) -> DataFrame:
-    """lang, ``codes`` (a hash per word, 0 between pieces), ``n`` words and the ``words`` first met here."""
-    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes({BREAK: 0})
-        for batch in batches:
-            rows = []
-            for lang, text in zip(*batch.columns):
-                tokens = text.as_py().translate(PLAIN).replace(BREAK, b" " + BREAK + b" ").split()
-                codes = np.append(hashes.codes(tokens), np.uint64(0))
-                fresh = [{"code": signed(value), "word": word.decode("utf-8", "replace")} for value, word in hashes.fresh]
-                hashes.fresh.clear()
-                rows.append({"lang": lang.as_py(), "codes": codes.tobytes(), "n": int(np.count_nonzero(codes)), "words": fresh})
-            yield pa.RecordBatch.from_pylist(rows, CODED)
+def pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The lower-case words of binary ``texts``, their hashes and texts; a 0 stands where a piece ends."""
+    marked = pa.array([t.as_py().translate(PLAIN).replace(BREAK, b" " + BREAK + b" ") + b" " + BREAK for t in texts], pa.binary())
+    words, codes, of_text = split_words(pc.cast(marked, options=pc.CastOptions(pa.string(), allow_invalid_utf8=True)))
+    codes[pc.equal(pc.cast(words, pa.binary()), BREAK).to_numpy(zero_copy_only=False)] = 0
+    return words, codes, of_text
 
-    texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"),
-                        F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
-    return texts.mapInArrow(code, "lang string, codes binary, n long, words array<struct<code long, word string>>")
 
+def binary_texts(docs: DataFrame, lang_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"),
+                       F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
 
-CODED = pa.schema([("lang", pa.string()), ("codes", pa.binary()), ("n", pa.int64()),
-                   ("words", pa.list_(pa.struct([("code", pa.int64()), ("word", pa.string())])))])
 
+def coded_texts(texts: DataFrame) -> DataFrame:
+    """lang, ``codes`` (a hash per word, 0 at the end of each piece) and ``n`` words of each text."""
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for before, some in portions(batch["text"]):
+                _, codes, of_text = pieces(some)
+                ends = np.append(0, np.cumsum(np.bincount(of_text, minlength=len(some)))).astype(np.int32) * 8
+                yield pa.RecordBatch.from_arrays([
+                    batch["lang"].slice(before, len(some)),
+                    pa.Array.from_buffers(pa.binary(), len(some), [None, pa.py_buffer(ends), pa.py_buffer(codes)]),
+                    pa.array(np.bincount(of_text[codes != 0], minlength=len(some)))], names=["lang", "codes", "n"])
 
-def signed(code: int) -> int:
-    return code - (1 << 64) if code >> 63 else code
+    return texts.mapInArrow(code, "lang string, codes binary, n long")
 
 
 def lang_code(lang: str) -> int:
@@ -77,7 +78,7 @@ class HashTable:
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where in ``hashes`` members stand, and their values."""
-        maybe = np.flatnonzero(self.bits[hashes & self.mask])
+        maybe = np.flatnonzero(self.bits[hashes & self.mask])  # none if the table is empty
         at = np.minimum(np.searchsorted(self.hashes, hashes[maybe]), len(self.hashes) - 1)
         true = self.hashes[at] == hashes[maybe]
         return maybe[true], self.values[at[true]]
@@ -116,17 +117,14 @@ class PhraseTable:
             at = at[here]
 
 
-def portions(langs: pa.Array, codes: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Seeds and codes of a few texts at a time; each text ends with a 0."""
-    held, size = [], 0
-    for lang, text in zip(langs, codes):
-        held.append((np.frombuffer(text.as_buffer(), dtype=np.uint64), lang_code(lang.as_py())))
-        size += len(held[-1][0])
-        if size >= PORTION_WORDS:
-            yield np.concatenate([np.full(len(c), s, np.uint64) for c, s in held]), np.concatenate([c for c, _ in held])
-            held, size = [], 0
-    if held:
-        yield np.concatenate([np.full(len(c), s, np.uint64) for c, s in held]), np.concatenate([c for c, _ in held])
+def runs_of_texts(langs: pa.Array, codes: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each position's language and code, for a portion of the coded texts at a time."""
+    seeds = {lang: lang_code(lang) for lang in pc.unique(langs).to_pylist()}
+    for before, some in portions(codes):
+        sizes = pc.binary_length(some).to_numpy(zero_copy_only=False) // 8
+        of_text = np.array([seeds[v] for v in langs.slice(before, len(some)).to_pylist()], dtype=np.uint64)
+        begin = np.frombuffer(some.buffers()[1], dtype=np.int32)[some.offset]
+        yield np.repeat(of_text, sizes), np.frombuffer(some.buffers()[2], dtype=np.uint8)[begin:begin + sizes.sum() * 8].view(np.uint64)
 
 
 def tally(texts: DataFrame, phrases: DataFrame, after: bool) -> DataFrame:
@@ -138,7 +136,7 @@ def tally(texts: DataFrame, phrases: DataFrame, after: bool) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for seeds, codes in portions(*batch.columns):
+            for seeds, codes in runs_of_texts(*batch.columns):
                 for phrase, at, k in table.value.find(seeds, codes):
                     word = codes[at + k] if after else np.where(at > 0, codes[at - 1], np.uint64(0))
                     _, first, times = np.unique(joined(phrase.view(np.uint64), word), return_index=True, return_counts=True)
@@ -221,7 +219,8 @@ def collocations(docs: DataFrame, per_lang: int = 2000, least: int = 100, longes
     without a language share "und"; null and empty texts have no words. There should be few
     enough languages for one number each to fit on the driver.
     """
-    texts = materialize(coded_texts(docs, lang_col, text_col))
+    given = binary_texts(docs, lang_col, text_col)
+    texts = stored(coded_texts(given))
     totals = materialize(texts.groupBy("lang").agg(F.sum("n").alias("n")))
     words = materialize(count_words(texts).where(F.col("f") >= least))
     ends = bands(words)
@@ -238,7 +237,7 @@ def collocations(docs: DataFrame, per_lang: int = 2000, least: int = 100, longes
             "cast(score as decimal(20, 0)) * (top + 1) > 1000 * cast(n as decimal(15, 0))"))
         for row in bound.groupBy("lang").count().where(F.col("count") >= per_lang).collect():
             ends[row.lang] = []
-    return named(best, texts, per_lang)
+    return named(best, given, per_lang)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -246,16 +245,31 @@ def count_words(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang in pc.unique(batch["lang"]):
-                mine = batch.filter(pc.equal(batch["lang"], lang))
-                for _, codes in portions(*mine.columns):
+                for _, codes in runs_of_texts(*batch.filter(pc.equal(batch["lang"], lang)).columns):
                     word, times = np.unique(codes[codes != 0], return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array([lang.as_py()] * len(word), pa.string()), pa.array(word.view(np.int64)),
-                                                      pa.array(times)], names=["lang", "word", "f"])
+                    yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(word)), pa.array(word.view(np.int64)), pa.array(times)],
+                                                     names=["lang", "word", "f"])
 
     counted = texts.select("lang", "codes").mapInArrow(count, "lang string, word long, f long")
     return counted.groupBy("lang", "word").agg(F.sum("f").alias("f")).select("lang", F.array("word").alias("codes"), "f")
 
 
+def spelled(texts: DataFrame, codes: DataFrame) -> DataFrame:
+    """code and word of each of ``codes``, which has one column and few rows."""
+    wanted = codes.distinct().toArrow().column(0).to_numpy().view(np.uint64)
+    table = texts.sparkSession.sparkContext.broadcast(HashTable(wanted, wanted))
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, some in portions(batch["text"]):
+                words, codes, _ = pieces(some)
+                at, code = table.value.find(codes)
+                code, first = np.unique(code, return_index=True)
+                yield pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), words.take(pa.array(at[first]))], names=["code", "word"])
+
+    return texts.select("text").mapInArrow(look, "code long, word string").distinct()
+
+
 def best_of(scored: DataFrame, per_lang: int) -> DataFrame:
     """The best rows of each language, with all that tie with the last of them."""
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"))
@@ -264,10 +278,8 @@ def best_of(scored: DataFrame, per_lang: int) -> DataFrame:
 
 def named(best: DataFrame, texts: DataFrame, per_lang: int) -> DataFrame:
     """``best`` with phrases in place of codes, numbered within each language."""
-    spelled = best.select("lang", "codes", F.posexplode("codes").alias("at", "code"))
-    known = texts.select(F.explode("words").alias("w")).select("w.*").join(
-        F.broadcast(spelled.select("code").distinct()), "code").distinct()
-    phrases = spelled.join(known, "code").groupBy("lang", "codes").agg(F.array_join(F.transform(
+    words = best.select("lang", "codes", F.posexplode("codes").alias("at", "code"))
+    phrases = words.join(spelled(texts, words.select("code")), "code").groupBy("lang", "codes").agg(F.array_join(F.transform(
         F.array_sort(F.collect_list(F.struct("at", "word"))), lambda w: w.word), " ").alias("phrase"))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     return (best.join(phrases, ["lang", "codes"]).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_lang)

@@ -23,13 +23,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinicflow.llm.word_codes import WordHashes, joined
+from clinicflow.llm.stored import stored
+from clinicflow.llm.word_codes import joined, portions, split_words
 from clinicflow.llm.word_windows import join_probes, left_join_checked
-from clinicflow.sources.snapshot import materialize
 
 WINDOW = 13
 ANCHOR_WORDS = 4
 NO_ID = -(1 << 63)
+ANCHORS_AT_ONCE = 4_000_000  # one long each
 PLACE = ["doc_id", "part", "start"]
 
 
@@ -42,45 +43,55 @@ def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     return done
 
 
-def cut_blocks(text: str, hashes: WordHashes, window: int) -> tuple[np.ndarray, ...] | None:
-    """Each block's first word, number of windows, anchor and content hash; and all windows' hashes."""
-    words = text.encode("utf-8", "replace").split()  # bytes: only ASCII white space parts words
-    if len(words) < window:
+def smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every ``width`` values in a row."""
+    done, size = values, 1
+    while size < width:
+        step = min(size, width - size)
+        done, size = np.minimum(done[:-step], done[step:]), size + step
+    return done
+
+
+def cut_blocks(texts: pa.Array, window: int) -> tuple[np.ndarray, ...] | None:
+    """Of each block its text, first word, number of windows, anchor and content hash; and all windows' hashes."""
+    _, codes, of_text = split_words(texts)
+    if len(codes) < window:
+        return None
+    inside = np.flatnonzero(of_text[:1 - window] == of_text[window - 1:])  # where a whole window fits into its text
+    if not len(inside):
         return None
-    coded = hashes.codes(words)
-    runs, windows = run_hashes(coded, ANCHOR_WORDS), run_hashes(coded, window)
-    smallest = np.lib.stride_tricks.sliding_window_view(runs, window - ANCHOR_WORDS + 1).argmin(axis=1)
-    smallest += np.arange(len(smallest))
-    first = np.flatnonzero(np.diff(smallest, prepend=-1))
-    count = np.diff(first, append=len(smallest))
-    content = joined(joined(windows[first], windows[first + count - 1]), count.astype(np.uint64))
-    return first, count, runs[smallest[first]], content, windows
-
-
-def blocks(docs: DataFrame, window: int, with_windows: bool = False) -> DataFrame:
-    """The blocks of all documents, one row each; ``with_windows`` adds the hashes of their windows."""
+    reach = window - ANCHOR_WORDS + 1
+    anchors = smallest(run_hashes(codes, ANCHOR_WORDS), reach)[inside]
+    windows = run_hashes(codes, window)[inside]
+    new = np.append(True, (anchors[1:] != anchors[:-1]) | (np.diff(inside) != 1))
+    order = np.arange(len(inside))
+    # No block has more windows than share words; periodic text would go on with one anchor.
+    begin = np.flatnonzero((order - np.maximum.accumulate(np.where(new, order, 0))) % reach == 0)
+    count = np.diff(begin, append=len(inside))
+    content = joined(joined(windows[begin], windows[begin + count - 1]), count.astype(np.uint64))
+    text = of_text[inside[begin]]
+    start = inside[begin] - np.searchsorted(of_text, text)
+    return text, start, count, anchors[begin], content, windows
+
+
+def blocks(docs: DataFrame, window: int) -> DataFrame:
+    """The blocks of all documents, one row each, with the hashes of their windows."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
-            hashes.fresh.clear()
-            ids, parts, texts = batch.columns
-            for i in range(len(batch)):
-                found = cut_blocks(texts[i].as_py(), hashes, window)
+            ids, parts = batch["doc_id"].to_numpy(), batch["part"].to_numpy()
+            for before, texts in portions(batch["text"]):
+                found = cut_blocks(texts, window)
                 if found is None:
                     continue
-                first, count, anchor, content, windows = found
-                columns = [np.full(len(first), ids[i].as_py()), np.full(len(first), parts[i].as_py(), dtype=np.int32),
-                           first.astype(np.int32), count.astype(np.int32), anchor.view(np.int64), content.view(np.int64)]
-                arrays = [pa.array(c) for c in columns]
-                if with_windows:
-                    ends = np.append(first, len(windows)).astype(np.int32)
-                    arrays.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(windows.view(np.int64))))
-                yield pa.RecordBatch.from_arrays(arrays, names=names)
+                text, start, count, anchor, content, windows = found
+                ends = np.append(0, np.cumsum(count)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(ids[text + before]), pa.array(parts[text + before]), pa.array(start.astype(np.int32)),
+                    pa.array(count.astype(np.int32)), pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)),
+                    pa.ListArray.from_arrays(pa.array(ends), pa.array(windows.view(np.int64)))],
+                    names=["doc_id", "part", "start", "count", "anchor", "content", "windows"])
 
-    schema = "doc_id long, part int, start int, count int, anchor long, content long"
-    schema += ", windows array<long>" if with_windows else ""
-    names = [field.split()[0] for field in schema.split(", ")]
-    return docs.mapInArrow(cut, schema)
+    return docs.mapInArrow(cut, "doc_id long, part int, start int, count int, anchor long, content long, windows array<long>")
 
 
 def known_blocks(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -91,18 +102,19 @@ def known_blocks(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     every = blocks(docs, window)
     anchors = (every.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
                .where("low < high").select("anchor"))
-    shared = materialize(join_probes(every, anchors, "anchor"))
-    firsts = materialize(shared.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "start")).alias("first")))
-    traced = materialize(shared.join(firsts, ["anchor", "content"]))
-    whole = traced.where("first.doc_id < doc_id").select(
-        *PLACE, "count", F.col("first.doc_id").alias("from_doc"), F.col("first.start").alias("from_word"))
+    shared = stored(join_probes(every, anchors, "anchor", ANCHORS_AT_ONCE))
+    firsts = stored(shared.groupBy("anchor", "content").agg(
+        F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last")))
+    whole = (shared.select(*PLACE, "count", "anchor", "content")
+             .join(firsts.where("first.doc_id < last").select("anchor", "content", "first"), ["anchor", "content"])
+             .where("first.doc_id < doc_id")
+             .select(*PLACE, "count", F.col("first.doc_id").alias("from_doc"), F.col("first.start").alias("from_word")))
 
     # First of their kind, but another block has the same anchor: some of their windows may stand in it.
     mixed = firsts.groupBy("anchor").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low <> high")
-    edges = traced.where("first.doc_id = doc_id").join(mixed.select("anchor"), "anchor", "left_semi").select(
-        F.xxhash64(*PLACE).alias("place")).distinct()
-    opened = blocks(docs, window, with_windows=True).select(*PLACE, "windows", F.xxhash64(*PLACE).alias("place"))
-    single = materialize(join_probes(opened, edges, "place").select(
+    edges = firsts.join(mixed.select("anchor"), "anchor", "left_semi").select(
+        "content", F.col("anchor").alias("of_anchor"), F.col("first.doc_id").alias("of_doc"))
+    single = stored(join_probes(shared, edges, "content").where("anchor = of_anchor AND doc_id = of_doc").select(
         "doc_id", "part", "start", F.posexplode("windows").alias("at", "hash")).select(
         "doc_id", "part", (F.col("start") + F.col("at")).alias("start"), "hash"))
     earliest = single.groupBy("hash").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last"))
