@@ -312,7 +312,8 @@ def search_patients(t: ClinicTables, q: str, doctor_id=None, limit: int = 20) ->
                 .select(F.col("patient_id").alias("id")))
         p = p.join(seen, "id", "left_semi")
     if term.isascii() and term.isdigit():
-        hit = (F.col("id") == F.lit(int(term))) | F.col("phone").contains(term)
+        # A number that no id can hold may still be part of a phone number.
+        hit = F.col("id").eqNullSafe(F.lit(term).try_cast("bigint")) | F.col("phone").contains(term)
         return p.filter(hit).orderBy("id").limit(limit)
     pattern = "%" + term.lower().replace("\\", "\\\\") + "%"
     full = F.concat(F.col("first_name"), F.lit(" "), F.col("last_name"))

@@ -363,12 +363,13 @@ def covered_share(amount: Column) -> Column:
 
 
 def check_claim_amounts(t: ClinicTables) -> DataFrame:
-    """Check each claim against invoice total and policy cap; Approved claims with approved
-    amount 0 get claim x coverage percentage, in cents (half up)."""
+    """Check each claim against invoice total and policy cap; Approved claims that pass and have an
+    approved amount of 0 get claim x coverage percentage, in cents (half up)."""
     rows = claim_terms(t.insurance_claims, t.invoices, t.patient_insurance)
-    fill = (F.col("status") == "Approved") & (F.col("approved_amount") == 0)
+    reason = claim_amount_reason(F.col("claim_amount"))
+    fill = reason.isNull() & (F.col("status") == "Approved") & (F.col("approved_amount") == 0)
     return rows.select(
-        "id", claim_amount_reason(F.col("claim_amount")).alias("reason"),
+        "id", reason.alias("reason"),
         F.when(fill, covered_share(F.col("claim_amount"))).otherwise(F.col("approved_amount"))
         .alias("approved_amount"))
 

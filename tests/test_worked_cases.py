@@ -115,8 +115,8 @@ def test_claim_amount_checks(spark):
                                    "policy_number": "X", "coverage_details": terms,
                                    "expiration_date": dt.date(2030, 1, 1), "created_at": T0}])
     got = {r.id: (r.reason, r.approved_amount) for r in validation.check_claim_amounts(t).collect()}
-    # The approved amount is filled from the coverage whatever the amount check says.
-    assert got == {1: ("claim exceeds invoice total", money(880)), 2: ("claim exceeds policy maximum", money(560)),
+    # A refused claim keeps its stored amount.
+    assert got == {1: ("claim exceeds invoice total", money(0)), 2: ("claim exceeds policy maximum", money(0)),
                    3: (None, money(400))}
 
 
