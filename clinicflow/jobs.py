@@ -362,6 +362,13 @@ def upsert_policies(spark: SparkSession, path: str) -> DataFrame:
     return publishing.publish_policies(t, merge.policy_requests(t), AS_OF, _run_folder(spark, "upsert_policies", path))[1]
 
 
+def policy_register(spark: SparkSession, path: str) -> DataFrame:
+    """Every insurance policy after the feed's additions, edits and removals."""
+    t = load_tables(spark, path)
+    return publishing.publish_policy_register(t, AS_OF, _run_folder(spark, "policy_register", path))[1].select(
+        "id", "patient_id", "provider_id", "policy_number", "coverage_details", "expiration_date", "is_active")
+
+
 def onboard_staff(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
     rows = t.medical_staff.withColumn("seq", t.medical_staff.id).drop("username", "user_id")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clinicflow.functions.columns import as_datetime, ts_lit
 from clinicflow.functions.keys import max_key, with_rank
-from clinicflow.operators import billing, claims, merge, notifications
+from clinicflow.operators import billing, claims, merge, notifications, policies
 from clinicflow.operators.audit import audit_changes
 from clinicflow.operators.billing import INVOICE_COLUMNS
 from clinicflow.operators.validation import payment_reason
@@ -159,6 +159,14 @@ def publish_policies(t: ClinicTables, requests: DataFrame, now, root: str) -> tu
     return _publish(t, root, outcomes, patient_insurance=merge.apply_policies(t, outcomes, now))
 
 
+def publish_policy_register(t: ClinicTables, now, root: str) -> tuple[str, DataFrame]:
+    """Write the policy register after all of the feed's writes, and the refused writes to ``quarantine``."""
+    made = policies.policy_register(t, now)
+    refused = made["refused"].select(F.lit("patient_insurance").alias("table_name"), F.col("id").alias("row_id"), "seq", "op", "reason")
+    path = write_snapshot(t.spark, {"patient_insurance": made["register"], "quarantine": refused}, root)
+    return path, read_snapshot_table(t.spark, path, "patient_insurance")
+
+
 def publish_staff(t: ClinicTables, rows: DataFrame, now, root: str, existing: DataFrame | None = None
                   ) -> tuple[str, DataFrame]:
     """Append accepted new employees to the directory (the stored one, unless ``existing`` is given)."""
