@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from clinicflow.operators import (
     admission, audit, billing, claims, listings, merge, notifications, reports, scheduling, validation)
-from clinicflow.plans import billing_run, cash_cycle, ingest, publishing
+from clinicflow.plans import billing_run, cash_cycle, catch_up, ingest, night, publishing
 from clinicflow.sources import export
 from clinicflow.sources.snapshot import workspace
 from clinicflow.sources.tables import load_tables, table_location
+from clinicflow.streaming import invoicing
 from clinicflow.streaming import jobs as streams
 
 AS_OF = dt.datetime(2026, 7, 1, 9, 0, 0)
@@ -295,17 +296,20 @@ def mark_overdue(spark: SparkSession, path: str) -> DataFrame:
 
 
 def start_treated_appointments(spark: SparkSession, path: str) -> DataFrame:
-    return billing.start_treated_appointments(load_tables(spark, path))
+    t = load_tables(spark, path)
+    return publishing.publish_visit_starts(t, AS_OF, _run_folder(spark, "start_treated_appointments", path))[1]
 
 
 def close_appointments(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    return billing.close_appointments(t, billing.close_requests(t), AS_OF)
+    return publishing.publish_visit_closures(t, billing.close_requests(t), AS_OF,
+                                             _run_folder(spark, "close_appointments", path))[1]
 
 
 def process_claims(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    return claims.process_claims(t, claims.decisions_from_claims(t), AS_OF)
+    return publishing.publish_claim_decisions(t, claims.decisions_from_claims(t), AS_OF,
+                                              _run_folder(spark, "process_claims", path))[1]
 
 
 def claim_payouts(spark: SparkSession, path: str) -> DataFrame:
@@ -316,16 +320,19 @@ def claim_payouts(spark: SparkSession, path: str) -> DataFrame:
 
 def submit_claims(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    return claims.submit_claims(t, claims.claim_requests(t), AS_OF)
+    return publishing.publish_claim_submissions(t, claims.claim_requests(t), AS_OF,
+                                                _run_folder(spark, "submit_claims", path))[1]
 
 
 def amend_claims(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
-    return claims.amend_claims(t, claims.coverage_edits(t), AS_OF)
+    return publishing.publish_claim_amendments(t, claims.coverage_edits(t), AS_OF,
+                                               _run_folder(spark, "amend_claims", path))[1]
 
 
 def resubmit_claims(spark: SparkSession, path: str) -> DataFrame:
-    return claims.resubmit_claims(load_tables(spark, path), AS_OF)
+    t = load_tables(spark, path)
+    return publishing.publish_claim_resubmissions(t, AS_OF, _run_folder(spark, "resubmit_claims", path))[1]
 
 
 # -- merge, audit ---------------------------------------------------------------------------
@@ -471,6 +478,16 @@ def nightly_billing(spark: SparkSession, path: str) -> DataFrame:
     return actions
 
 
+def billing_catch_up(spark: SparkSession, path: str) -> DataFrame:
+    """Seven nights of billing in a row, each on the tables that the night before published."""
+    return catch_up.billing_catch_up(load_tables(spark, path), AS_OF, 7, _run_folder(spark, "billing_catch_up", path))
+
+
+def audited_night(spark: SparkSession, path: str) -> DataFrame:
+    """Every row that the night's chained steps wrote."""
+    return night.audited_night(load_tables(spark, path), AS_OF, _run_folder(spark, "audited_night", path))
+
+
 def payment_posting(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
     _, summary = billing_run.run_payment_posting(t, AS_OF, _run_folder(spark, "payment_posting", path))
@@ -515,6 +532,16 @@ def stream_notices(spark: SparkSession, path: str) -> DataFrame:
     return streams.read_output(spark, sink, "notices")
 
 
+def stream_invoicing(spark: SparkSession, path: str) -> DataFrame:
+    """The Draft invoices of all visits that the change feed reports completed."""
+    t = load_tables(spark, path)
+    source = _stream_source(path, "row_changes")
+    checkpoint, sink = streams.stream_location(spark, "invoicing", source)
+    invoicing.stream_invoicing(spark, source, t.treatment_records, t.invoices, checkpoint, sink)
+    return invoicing.streamed_invoices(spark, sink).select(
+        "appointment_id", "seq", "patient_id", "invoice_number", "total_amount", "status", "created_at")
+
+
 def stream_ledger(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
     source = _stream_source(path, "payments")

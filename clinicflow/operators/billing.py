@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from clinicflow.functions.columns import as_datetime, number_with_date, ts_lit, zero_money
 from clinicflow.functions.keys import max_key, with_rank
 from clinicflow.functions.money import paid_per_invoice
+from clinicflow.operators.merge import overwrite_fields
 from clinicflow.sources.tables import ClinicTables
 
 INVOICE_COLUMNS = ["id", "patient_id", "appointment_id", "invoice_number", "total_amount", "status",
@@ -174,3 +175,16 @@ def apply_invoice_status(invoices: DataFrame, changes: DataFrame, now=None, id_c
         out = out.withColumn("updated_at", F.when(F.col("_new").isNotNull(), ts_lit(as_datetime(now)))
                              .otherwise(F.col("updated_at")))
     return out.select(*INVOICE_COLUMNS)
+
+
+def apply_starts(visits: DataFrame, outcomes: DataFrame, now) -> DataFrame:
+    """Visits with the status that ``start_treated_appointments`` gives those that it moved."""
+    moved = outcomes.where("NOT refused AND new_status <> old_status")
+    return overwrite_fields(visits, moved.select(F.col("appointment_id").alias("id"), F.col("new_status").alias("status"),
+                                                 ts_lit(as_datetime(now)).alias("updated_at")))
+
+
+def apply_closures(visits: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Visits that ``close_appointments`` cancelled or marked as missed, with their reason."""
+    return overwrite_fields(visits, outcomes.where("refused_reason IS NULL").select(
+        F.col("appointment_id").alias("id"), "status", "cancellation_reason", "updated_at"))

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from clinicflow.functions.columns import as_datetime, number_with_date, ts_lit, zero_money
 from clinicflow.functions.keys import max_key, with_rank
 from clinicflow.functions.money import paid_per_invoice
+from clinicflow.operators.merge import overwrite_fields
 from clinicflow.operators.validation import claim_amount_reason, claim_terms, payment_reason
+from clinicflow.schema import SCHEMAS
 from clinicflow.sources.tables import ClinicTables
 
 
@@ -172,3 +174,41 @@ def resubmit_claims(t: ClinicTables, now, ids: DataFrame | None = None) -> DataF
         F.coalesce("_fail", F.lit("Claim resubmitted successfully")).alias("message"),
         "original_status", "new_claim_id",
         F.when(ok, number_with_date("CLM", now_c, F.col("new_claim_id"))).alias("new_claim_number"))
+
+
+# -- next states of the claims table ---------------------------------------------------------
+
+def apply_decisions(claims: DataFrame, outcomes: DataFrame, now) -> DataFrame:
+    """Claims after the decisions that ``process_claims`` accepted."""
+    return overwrite_fields(claims, outcomes.where("reason_refused IS NULL").select(
+        F.col("claim_id").alias("id"), "status", "approved_amount", "rejection_reason", "response_date",
+        ts_lit(as_datetime(now)).alias("updated_at")))
+
+
+def apply_amendments(claims: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Claims with the amounts that ``amend_claims`` accepted."""
+    return overwrite_fields(claims, outcomes.where("accepted").select(F.col("claim_id").alias("id"), "claim_amount", "updated_at"))
+
+
+def apply_submissions(claims: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Claims with those that ``submit_claims`` made."""
+    made = outcomes.where("claim_id IS NOT NULL").withColumns(
+        {"id": F.col("claim_id"), "created_at": F.col("submission_date"), "updated_at": F.col("submission_date")})
+    return claims.unionByName(claim_rows(made))
+
+
+def apply_resubmissions(claims: DataFrame, outcomes: DataFrame, now) -> DataFrame:
+    """Claims after ``resubmit_claims``: originals cancelled, and a new Submitted claim for each."""
+    done, now_c = outcomes.where("success"), ts_lit(as_datetime(now))
+    cancelled = done.select(F.col("claim_id").alias("id"), F.lit("Cancelled").alias("status"), now_c.alias("updated_at"))
+    same = claims.select(F.col("id").alias("claim_id"), "invoice_id", "patient_insurance_id", "claim_amount")
+    again = done.join(same, "claim_id").withColumns({
+        "id": F.col("new_claim_id"), "claim_number": F.col("new_claim_number"), "status": F.lit("Submitted"),
+        "approved_amount": zero_money(10), "submission_date": now_c, "created_at": now_c, "updated_at": now_c})
+    return overwrite_fields(claims, cancelled).unionByName(claim_rows(again))
+
+
+def claim_rows(rows: DataFrame) -> DataFrame:
+    """``rows`` in the columns of the claims table; missing ones are null."""
+    return rows.select(*((F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                         for f in SCHEMAS["insurance_claims"].fields))

@@ -96,6 +96,15 @@ def unreadable_changes(latest: DataFrame, table: str) -> DataFrame:
             .where(F.size("fields") > 0))
 
 
+def overwrite_fields(base: DataFrame, changes: DataFrame) -> DataFrame:
+    """``base`` with the values of ``changes`` (``id``, unique, and some of its columns) in place of stored ones, nulls included."""
+    fields = [c for c in changes.columns if c != "id"]
+    new = changes.select("id", F.struct(*fields).alias("_new"))
+    return base.join(new, "id", "left").select(*(
+        F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) if c in fields else F.col(c)
+        for c in base.columns))
+
+
 # -- keyed patches --------------------------------------------------------------------------
 
 PATCHABLE = {"patient_id": "bigint", "appointment_id": "bigint", "invoice_number": "string",

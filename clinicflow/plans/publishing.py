@@ -145,6 +145,49 @@ def publish_claim_payouts(t: ClinicTables, decisions: DataFrame, now, root: str,
                     payout_checks=checked, audit_log=audit)
 
 
+def publish_next(t: ClinicTables, table: str, outcomes: DataFrame, after: DataFrame, touched: DataFrame, now, root: str
+                 ) -> tuple[str, DataFrame]:
+    """Write ``after``, the next state of ``table``, with audit rows of the ``touched`` ids and the ``outcomes`` behind it."""
+    return _publish(t, root, outcomes, **{table: after}, audit_log=_audit(table, t.table(table), after, touched, now))
+
+
+def publish_claim_decisions(t: ClinicTables, decisions: DataFrame, now, root: str) -> tuple[str, DataFrame]:
+    outcomes = materialize(claims.process_claims(t, decisions, now))
+    return publish_next(t, "insurance_claims", outcomes, claims.apply_decisions(t.insurance_claims, outcomes, now),
+                        outcomes.select(F.col("claim_id").alias("id")), now, root)
+
+
+def publish_claim_submissions(t: ClinicTables, requests: DataFrame, now, root: str) -> tuple[str, DataFrame]:
+    outcomes = materialize(claims.submit_claims(t, requests, now))
+    return publish_next(t, "insurance_claims", outcomes, claims.apply_submissions(t.insurance_claims, outcomes),
+                        outcomes.select(F.col("claim_id").alias("id")), now, root)
+
+
+def publish_claim_amendments(t: ClinicTables, edits: DataFrame, now, root: str) -> tuple[str, DataFrame]:
+    outcomes = materialize(claims.amend_claims(t, edits, now))
+    return publish_next(t, "insurance_claims", outcomes, claims.apply_amendments(t.insurance_claims, outcomes),
+                        outcomes.select(F.col("claim_id").alias("id")), now, root)
+
+
+def publish_claim_resubmissions(t: ClinicTables, now, root: str, ids: DataFrame | None = None) -> tuple[str, DataFrame]:
+    outcomes = materialize(claims.resubmit_claims(t, now, ids))
+    touched = outcomes.where("success").select(F.explode(F.array("claim_id", "new_claim_id")).alias("id"))
+    return publish_next(t, "insurance_claims", outcomes, claims.apply_resubmissions(t.insurance_claims, outcomes, now),
+                        touched, now, root)
+
+
+def publish_visit_starts(t: ClinicTables, now, root: str, new_records: DataFrame | None = None) -> tuple[str, DataFrame]:
+    outcomes = materialize(billing.start_treated_appointments(t, new_records))
+    return publish_next(t, "appointments", outcomes, billing.apply_starts(t.appointments, outcomes, now),
+                        outcomes.select(F.col("appointment_id").alias("id")), now, root)
+
+
+def publish_visit_closures(t: ClinicTables, requests: DataFrame, now, root: str) -> tuple[str, DataFrame]:
+    outcomes = materialize(billing.close_appointments(t, requests, now))
+    return publish_next(t, "appointments", outcomes, billing.apply_closures(t.appointments, outcomes),
+                        outcomes.select(F.col("appointment_id").alias("id")), now, root)
+
+
 def publish_registrations(t: ClinicTables, docs: DataFrame, now, root: str) -> tuple[str, DataFrame]:
     """Append the patients and policies of accepted registration documents, with their contacts."""
     made = merge.register_patients(t, docs, now)

@@ -78,13 +78,18 @@ def _trigger(writer, until_done: bool):
 
 # -- audit ----------------------------------------------------------------------------------
 
-def audit_batch_writer(sink: str):
-    """``foreachBatch`` function merging a micro-batch of changes into the audit table."""
+def audit_batch_writer(sink: str, run: int | None = None):
+    """``foreachBatch`` function merging a micro-batch of changes into the audit table.
+
+    Entries remember the ``run`` that wrote them, if it has a number.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = (audit_rows(batch.dropDuplicates(["seq"]))
                 .withColumn("seq_block", F.floor(F.col("audit_id") / F.lit(SEQ_BLOCK)).cast("bigint")))
+        if run is not None:
+            rows = rows.withColumn("run", F.lit(run))
         if path_exists(spark, sink):
             # The range of blocks that a micro-batch touches lets the sink read prune its partitions.
             low, high = rows.agg(F.min("seq_block"), F.max("seq_block")).first()
@@ -97,9 +102,9 @@ def audit_batch_writer(sink: str):
 
 
 def stream_audit(spark: SparkSession, source: str, checkpoint: str, sink: str, until_done: bool = True,
-                 max_files: int | None = None):
+                 max_files: int | None = None, run: int | None = None):
     changes = read_stream(spark, source, "row_changes", max_files)
-    writer = changes.writeStream.foreachBatch(audit_batch_writer(sink)).option("checkpointLocation", checkpoint)
+    writer = changes.writeStream.foreachBatch(audit_batch_writer(sink, run)).option("checkpointLocation", checkpoint)
     query = _trigger(writer, until_done).start()
     _run(query, until_done)
     return query
