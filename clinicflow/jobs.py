@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow.operators import (
-    admission, audit, billing, claims, listings, merge, notifications, reports, scheduling, validation)
+    admission, audit, billing, claims, listings, merge, notifications, reports, scheduling, treatments, validation)
 from clinicflow.plans import billing_run, cash_cycle, catch_up, ingest, night, publishing
 from clinicflow.sources import export
 from clinicflow.sources.snapshot import workspace
@@ -383,6 +383,18 @@ def onboard_staff(spark: SparkSession, path: str) -> DataFrame:
                                     existing=t.medical_staff.where(F.lit(False)))[1]
 
 
+def split_flat_tables(spark: SparkSession, path: str) -> DataFrame:
+    """Every row of the tables split off from the flat ones, with the row it comes from."""
+    return publishing.publish_split_tables(load_tables(spark, path), _run_folder(spark, "split_flat_tables", path))[1]
+
+
+def correct_treatment_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The outcome of each correction that treatment lines need before billing."""
+    t = load_tables(spark, path)
+    return publishing.publish_line_corrections(t, treatments.line_corrections(t), AS_OF,
+                                               _run_folder(spark, "correct_treatment_lines", path))[1]
+
+
 def onboard_branches(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
     return publishing.publish_branch_documents(t, _run_folder(spark, "onboard_branches", path))[1]

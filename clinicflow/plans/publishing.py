@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from clinicflow.functions.columns import as_datetime, ts_lit
 from clinicflow.functions.keys import max_key, with_rank
-from clinicflow.operators import billing, claims, merge, notifications, policies
+from clinicflow.operators import billing, claims, merge, notifications, policies, splitting, treatments
 from clinicflow.operators.audit import audit_changes
 from clinicflow.operators.billing import INVOICE_COLUMNS
 from clinicflow.operators.validation import payment_reason
 from clinicflow.plans.billing_run import append_notifications
 from clinicflow.schema import SCHEMAS
-from clinicflow.sources.snapshot import materialize, read_snapshot_table, write_snapshot
+from clinicflow.sources.snapshot import (
+    materialize, new_snapshot_path, publish, read_snapshot_table, write_snapshot, write_tables)
 from clinicflow.sources.tables import ClinicTables
 
 RESULT = "result"
@@ -188,6 +189,27 @@ def publish_visit_closures(t: ClinicTables, requests: DataFrame, now, root: str)
                         outcomes.select(F.col("appointment_id").alias("id")), now, root)
 
 
+def publish_line_corrections(t: ClinicTables, requests: DataFrame, now, root: str) -> tuple[str, DataFrame]:
+    """Write the treatment lines with accepted corrections applied."""
+    outcomes = materialize(treatments.correct_treatment_lines(t, requests))
+    return publish_next(t, "treatment_records", outcomes, treatments.apply_corrections(t.treatment_records, outcomes),
+                        outcomes.select("id"), now, root)
+
+
+def publish_split_tables(t: ClinicTables, root: str) -> tuple[str, DataFrame]:
+    """Write the linked tables; they are published only if every reference finds its row."""
+    path = new_snapshot_path(root)
+    made = splitting.split_flat_tables(t)
+    write_tables(made, path, partition_by_month=False)
+    written = {name: t.spark.read.parquet(f"{path}/{name}") for name in made}
+    lost = splitting.lost_references(written).collect()
+    if lost:
+        raise ValueError(f"references without a row: {lost}")
+    publish(t.spark, path, sorted(made))
+    rows = [written[name].select(F.lit(name).alias("table_name"), "source_table", "source_id", "name") for name in splitting.NEW_TABLES]
+    return path, reduce(DataFrame.unionByName, rows)
+
+
 def publish_registrations(t: ClinicTables, docs: DataFrame, now, root: str) -> tuple[str, DataFrame]:
     """Append the patients and policies of accepted registration documents, with their contacts."""
     made = merge.register_patients(t, docs, now)
