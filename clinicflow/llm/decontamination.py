@@ -2,12 +2,15 @@
 
 Spaced seeds hash five words of a short window and ignore the others, so a seed still matches
 when an ignored word was replaced. The two masks here find every 15-word stretch in which at most
-three words differ. Seeds of the benchmark items meet those of all documents in one join; each
+three words differ. Shorter items are compared whole and have shorter masks by their length: cut
+into one part more than words may differ, one part stays as it was. Seeds of the benchmark items meet those of all documents in one join; each
 hit fixes how document and item line up, and the words around it are then compared one by one.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +19,15 @@ from clinicflow.llm.word_windows import join_probes, window_hash, word_positions
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5))
 
 
-def seeds(positions: DataFrame, *keep: str) -> DataFrame:
-    found = F.array(*(window_hash(F.col("hashes"), F.col("at"), m) for m in MASKS))
+def short_mask(item_words: int, similarity: float) -> tuple[int, ...]:
+    """The words of one part of a short item."""
+    may_differ = item_words - math.ceil(similarity * item_words - 1e-9)
+    return tuple(range(item_words // (may_differ + 1)))
+
+
+def seeds(positions: DataFrame, masks: dict[tuple[int, ...], Column], *keep: str | Column) -> DataFrame:
+    """A seed per position and mask; each mask has a condition for the texts that it is for."""
+    found = F.array(*(F.when(where, window_hash(F.col("hashes"), F.col("at"), mask)) for mask, where in masks.items()))
     return positions.select(*keep, F.explode(found).alias("seed")).where("seed IS NOT NULL")
 
 
@@ -38,15 +48,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 15, similari
     count. Columns: doc_id, item_id, doc_word (where the item begins in the document, negative
     if its start is cut off), same_words and item_words.
 
-    Items of fewer than five words can't be told from common phrases and are never found. Null
-    and empty texts have no passages. Repeated rows give one result; rows without an id share one.
+    Items of fewer than five words are found word for word. Null and empty texts have no passages.
+    Repeated rows give one result; rows without an id share one.
     """
     items = benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("item_text"))
     placed = word_positions(items, "item_id", "item_text")
-    probes = seeds(placed, "item_id", F.col("at").alias("item_at"), F.size("hashes").alias("item_words")).distinct()
+    size = F.size("hashes")
+    # The benchmark's short lengths, of which there are fewer than words in a window.
+    short = sorted(r[0] for r in items.select(F.size(words(F.col("item_text"))).alias("n")).where(F.col("n").between(1, window - 1))
+                   .distinct().collect())
+    masks = {mask: size >= window for mask in MASKS}
+    for length in short:
+        mask = short_mask(length, similarity)
+        masks[mask] = masks.get(mask, F.lit(False)) | (size == length)
+    probes = seeds(placed, masks, "item_id", F.col("at").alias("item_at"), size.alias("item_words")).distinct()
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("doc_text"))
-    hits = join_probes(seeds(word_positions(texts, "doc_id", "doc_text"), "doc_id", "hashes", "at"), probes, "seed")
+    hits = join_probes(seeds(word_positions(texts, "doc_id", "doc_text"), dict.fromkeys(masks, F.lit(True)),
+                           "doc_id", "hashes", "at"), probes, "seed")
     begin = F.col("at") - F.col("item_at")
     lined_up = hits.select("doc_id", "item_id", begin.alias("doc_word"), F.slice(
         "hashes", F.greatest(begin, F.lit(0)) + 1, F.col("item_words") + F.least(begin, F.lit(0))).alias("doc_part"))

@@ -21,7 +21,7 @@ from clinicflow.llm.main_text import extract_main_text
 from clinicflow.llm.span_dedup import drop_duplicate_spans
 from clinicflow.llm.toxicity import score_toxicity, train_toxicity_model
 from clinicflow.llm.training import held_out
-from clinicflow.llm.word_windows import words
+from clinicflow.llm.word_windows import row_key, words
 
 TOXIC_FROM = 0.3
 
@@ -81,16 +81,16 @@ def document_toxicity(spark: SparkSession, path: str) -> DataFrame:
 
 def document_licenses(spark: SparkSession, path: str) -> DataFrame:
     """Every document's licence phrases and notices; ``n_base`` and its words count three common phrases."""
-    docs = table(spark, path, "documents")
+    docs = table(spark, path, "documents").select("doc_id", "text", row_key().alias("row"))
     base = F.col("exact") & F.col("label").isin("mit", "apache", "gpl")
-    found = find_licenses(docs).groupBy("doc_id").agg(
+    found = find_licenses(docs, id_col="row").groupBy(F.col("doc_id").alias("row")).agg(
         F.count_if(base).alias("n_base"), F.min(F.when(base, F.col("first_word"))).alias("first_word"),
         F.max(F.when(base, F.col("first_word"))).alias("last_word"),
         F.array_join(F.array_sort(F.collect_set(F.when(base, F.col("label")))), ",").alias("base_labels"),
         F.array_join(F.array_sort(F.collect_set("label")), ",").alias("labels"),
         F.least(F.max("coverage"), F.lit(1.0)).alias("score"))
-    counted = docs.select("doc_id", F.size(words(F.col("text"))).cast("long").alias("n_words"))
-    return counted.join(found, "doc_id", "left").select(
+    counted = docs.select("row", "doc_id", F.size(words(F.col("text"))).cast("long").alias("n_words"))
+    return counted.join(found, "row", "left").select(
         "doc_id", "n_words", F.coalesce("n_base", F.lit(0)).cast("long").alias("n_base"), "first_word", "last_word",
         F.coalesce("base_labels", F.lit("")).alias("base_labels"), F.coalesce("labels", F.lit("")).alias("labels"),
         F.coalesce("score", F.lit(0.0)).alias("score"))

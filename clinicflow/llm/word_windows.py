@@ -17,6 +17,11 @@ BLOCK_ROWS = 2_000_000
 MOST_PASSES = 4
 
 
+def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """A key that tells rows apart which share an id or have none, as long as their texts differ."""
+    return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+
+
 def words(text: Column) -> Column:
     """Lower-case words of ASCII letters, digits and non-ASCII characters; null gives none."""
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), SEPARATORS), "")

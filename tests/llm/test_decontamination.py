@@ -1,8 +1,8 @@
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 from clinicflow.llm import word_windows
-from clinicflow.llm.decontamination import MASKS, find_leaks
+from clinicflow.llm.decontamination import MASKS, find_leaks, short_mask
 
 from .rows import documents, odd_texts, sentence
 
@@ -12,6 +12,40 @@ def test_masks_find_every_window_with_three_replaced_words():
         assert any(all(start + o not in replaced for o in mask) for mask in MASKS for start in range(15 - mask[-1]))
 
 
+def test_short_masks_find_every_item_with_a_fifth_of_its_words_replaced():
+    for length in range(1, 15):
+        mask, differ = short_mask(length, 0.8), length // 5
+        for replaced in combinations(range(length), differ):
+            assert any(all(start + o not in replaced for o in mask) for start in range(length - mask[-1]))
+
+
+def plain_leaks(docs, items, window=15, similarity=0.8):
+    """Every way to lay each item along each text, compared word by word."""
+    found = set()
+    for (i, text), (j, item) in product(enumerate(docs), enumerate(items)):
+        a, b = text.split(), item.split()
+        width = min(window, len(b))
+        for at in range(-len(b) + 1, len(a)):
+            same = [0 <= at + k < len(a) and a[at + k] == b[k] for k in range(len(b))]
+            if max(sum(same[s:s + width]) for s in range(len(b) - width + 1)) >= similarity * width:
+                found.add((i, j, at, sum(same)))
+    return found
+
+
+def test_equals_a_plain_comparison_for_items_of_all_lengths(spark):
+    rng = random.Random(9)
+    bench = [" ".join(f"w{n}x{k}" for k in range(n)) for n in (1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12, 13, 14, 15, 16, 20, 31)]
+    texts = []
+    for item in bench:
+        for share in (0, 0.1, 0.2, 0.3):
+            words = item.split()
+            for k in rng.sample(range(len(words)), int(share * len(words))):
+                words[k] = "other"
+            texts.append(" ".join([*sentence(rng, 9).split(), *words, *sentence(rng, 9).split()]))
+    got = {(r.doc_id, r.item_id, r.doc_word, r.same_words) for r in find_leaks(documents(spark, texts), items(spark, bench)).collect()}
+    assert got == plain_leaks(texts, bench)
+
+
 def items(spark, texts):
     return spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
 

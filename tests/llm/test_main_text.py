@@ -1,3 +1,5 @@
+import time
+
 from clinicflow.llm.main_text import extract_main_text, main_text
 
 # Pages made up for the tests.
@@ -27,3 +29,25 @@ def test_odd_pages(spark):
         spark.createDataFrame(rows, "page_id long, html string, text string")).collect()}
     assert [found[i].main_text for i in range(1, 7)] == ["", "", "cut off &", "", "no markup", "a < b"]
     assert found[7].main_text.count("long text") == 20000 and found[7].text == "t"
+
+
+def test_attribute_names_count_only_as_names():
+    page = """<div><p><a href=/the-hidden-gem>A gem</a> and more.</p><p title="a hidden cost">What it costs.</p>
+        <p><a href="?id=comments">See what readers say.</a></p><p data-x='>' hidden>Not this.</p></div>"""
+    assert main_text(page) == "A gem and more.\n\nWhat it costs.\n\nSee what readers say."
+
+
+def test_adverts_within_plain_blocks_cut_nothing_off():
+    page = """<div class="site-nav"><a>Home</a></div><div>Title</div><div class="share-bar">Share this</div>
+        <div>The first paragraph says a good deal about the matter at hand.</div><div>So does the second one, at some length.</div>
+        <div class="ad">Buy now</div><div class="ad">Buy more</div><div>The end.</div>
+        <div id="footer">Imprint</div><div>Top</div>"""
+    text = main_text(page)
+    assert text.startswith("Title\n\nThe first") and text.endswith("length.\n\nThe end.")
+
+
+def test_time_grows_with_the_page_only():
+    started = time.process_time()
+    for piece in ("<a x ", "<a x='", '<a x="">', "<title>", "<!--", "<", "<p x=\"'\" ", "<!"):
+        main_text(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - started < 60

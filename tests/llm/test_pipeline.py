@@ -29,3 +29,17 @@ def test_each_stage_does_its_work_and_keeps_the_rest(spark, data_root):
 def test_runs_over_stored_tables(spark, data_root):
     pieces = corpus_pipeline.run(spark, os.path.join(data_root, "sf0.001"))
     assert 0 < pieces.select("doc_id").distinct().count() < 200
+
+
+def test_rows_without_an_id_or_with_a_repeated_one(spark, data_root):
+    rng = random.Random(3)
+    folder = os.path.join(data_root, "sf0.001")
+    item = next(r.text for r in table(spark, folder, "benchmark").collect() if len((r.text or "").split()) > 20)
+    same, other = sentence(rng, 80), sentence(rng, 80)
+    rows = [(None, same), (None, same), (7, same), (7, same), (7, other), (8, other), (None, item), (9, item), (9, sentence(rng, 70))]
+    docs = documents(spark, rows).select(table(spark, folder, "documents").columns)
+    stages = dict(corpus_pipeline.STAGES)
+    kept = [(r.doc_id, r.text) for r in stages["near_dedup"](spark, docs, folder).collect()]
+    assert sorted(kept, key=str) == sorted([(None, same), (7, other), (None, item), rows[-1]], key=str)
+    clean = [(r.doc_id, r.text) for r in stages["decontamination"](spark, docs, folder).collect()]
+    assert sorted(clean, key=str) == sorted([r for r in rows if r[1] != item], key=str)
