@@ -20,7 +20,8 @@ from clinicflow.llm.jobs import TOXIC_FROM, table, word_tokenizer
 from clinicflow.llm.line_dedup import drop_repeated_lines
 from clinicflow.llm.toxicity import score_toxicity, train_toxicity_model
 from clinicflow.llm.training import held_out
-from clinicflow.sources.snapshot import workspace
+from clinicflow.llm.word_windows import row_key
+from clinicflow.sources.snapshot import materialize, workspace
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,16 +36,22 @@ def drop_line_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    groups = near_duplicate_groups(docs, shingle_words=3, max_bits=2)
-    others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_other"))
-    return docs.join(others, F.col("doc_id") == F.col("_other"), "left_anti")
+    """The document with the smallest id of each group of near duplicates; rows without an id come first."""
+    rows = docs.withColumn("_row", row_key())
+    groups = materialize(near_duplicate_groups(rows, shingle_words=3, max_bits=2, id_col="_row"))
+    kept = rows.join(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_row")), "_row", "left_anti")
+    again = materialize(groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("_row")).count().where("count > 1"))
+    if not again.isEmpty():  # whole rows that stand there more than once
+        once = kept.join(again, "_row", "left_semi").dropDuplicates(["_row"])
+        kept = kept.join(again, "_row", "left_anti").unionByName(once)
+    return kept.select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
-    leaks = find_leaks(docs, table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("_leaks")).distinct()
-    return docs.join(leaks, F.col("doc_id") == F.col("_leaks"), "left_anti")
+    rows = docs.withColumn("_row", row_key())
+    leaks = find_leaks(rows, table(spark, sf_dir, "benchmark"), id_col="_row").select(F.col("doc_id").alias("_row")).distinct()
+    return rows.join(leaks, "_row", "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
