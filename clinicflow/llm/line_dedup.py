@@ -7,8 +7,10 @@ a line as long or somewhat shorter; the length difference narrows where they may
 meet are compared by a banded bit-parallel edit distance, many pairs at a time.
 
 Equal lines are merged before all this. A segment that many lines share isn't expanded into all
-pairs: its lines are compared with the earliest of them first, and only lines which that leaves
-undecided meet the others. A parity signature of each line's characters, in which an edit can flip
+pairs: its lines are compared with the earliest and the most common of them first. Lines which that
+leaves undecided get second keys, made by undoing their first and last difference from the most
+common line: two lines within two edits of each other always agree on one (``repaired_keys``), while
+lines that were each changed in a place of their own do not. A parity signature of each line's characters, in which an edit can flip
 two bits at most, drops pairs that can't be near before they leave the join.
 """
 
@@ -115,6 +117,43 @@ def _distances(a: list[str], b: list[str], edits: int) -> np.ndarray:
     return result
 
 
+def common_start(a: str, b: str) -> int:
+    """How many characters ``a`` and ``b`` have in common before they first differ."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
+def one_step(line: str, model: str, at: int) -> set[str]:
+    """``line``, and what it may become by one edit at its first difference from ``model``, which is ``at``.
+
+    The edit follows the model, or leaves the character open.
+    """
+    before, after, wanted = line[:at], line[at + 1:], model[at:at + 1]
+    return {line, before + after, before + wanted + after, before + wanted + line[at:], before + "\0" + after}
+
+
+def repaired_keys(line: str, model: str) -> set[int]:
+    """Keys of which two lines within two edits share at least one, whatever the model line.
+
+    Where two lines differ first, one of them mostly agrees with the model, so the other comes to
+    agree with it by an edit that the model tells; the same holds from the end. Two edits are used
+    up by that. Lines that leave the model at the same place and in the same way share a key for it.
+    """
+    from xxhash import xxh64_intdigest
+
+    at, at_end = common_start(line, model), common_start(line[::-1], model[::-1])
+    found = {both[::-1] for one in one_step(line, model, at) for both in one_step(one[::-1], model[::-1], at_end)}
+    found |= {line[:at] + line[at + 2:], line[:at] + model[at:at + 2] + line[at:]}
+    found |= {f"\0first {at} {line[at:at + 1]}", f"\0last {at_end} {line[::-1][at_end:at_end + 1]}"}
+    return {xxh64_intdigest(text.encode("utf-8", "replace")) >> 1 for text in found}
+
+
 def near_pairs(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
     """Those of the (late, early) pairs of line hashes whose lines are within ``edits`` edits."""
     def within(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -132,7 +171,7 @@ def near_lines(lines: DataFrame, edits: int) -> DataFrame:
         "offers": F.count_if("offered").over(by_key), "low": F.min("hash").over(by_key),
         "high": F.max("hash").over(by_key)}).where("offers > 0 AND low <> high").drop("low", "high"))
     known = join_probes(lines, shared.select("hash").distinct(), "hash").groupBy("hash").agg(
-        F.min("place").alias("place"), F.first("line_text").alias("line_text"))
+        F.min("place").alias("place"), F.count("*").alias("times"), F.first("line_text").alias("line_text"))
     known = materialize(known.withColumn("signature", F.pandas_udf(parity_signatures, "long")("line_text")))
     texts = known.select("hash", "line_text")
     met = materialize(shared.join(known.drop("line_text"), "hash"))
@@ -146,11 +185,22 @@ def near_lines(lines: DataFrame, edits: int) -> DataFrame:
             F.when(later, F.col("o.hash")).otherwise(F.col("s.hash")).alias("early"))
 
     few, crowd = met.where(F.col("offers") <= CROWDED), met.where(F.col("offers") > CROWDED)
-    earliest = crowd.where("offered").groupBy("key").agg(F.min(F.struct("place", "hash", "signature")).alias("first"))
+    line = F.struct("place", "hash", "signature")
+    leaders = materialize(crowd.where("offered").groupBy("key").agg(
+        F.min(line).alias("earliest"), F.max_by(line, F.struct("times", "hash")).alias("model")))
     near = materialize(near_pairs(meet(few, few.where("offered")).union(
-        meet(crowd, earliest.select("key", "first.*"))), texts, edits).select(F.col("late").alias("hash")).distinct())
+        meet(crowd, leaders.select("key", F.inline(F.array("earliest", "model"))))), texts, edits).select(
+            F.col("late").alias("hash")).distinct())
     if crowd.isEmpty():
         return near
+    if edits <= 2:
+        repair = F.pandas_udf(lambda lines, models: pd.Series([list(repaired_keys(*pair)) for pair in zip(lines, models)]), "array<long>")
+        models = leaders.select("key", F.col("model.hash").alias("model"))
+        crowd = materialize(
+            crowd.groupBy("key", "hash", "place", "signature").agg(F.max("offered").alias("offered")).join(models, "key")
+            .join(texts, "hash").join(texts.toDF("model", "model_text"), "model")
+            .select("key", "hash", "place", "signature", "offered", F.explode(repair("line_text", "model_text")).alias("repaired"))
+            .withColumn("key", F.xxhash64("key", "repaired")).drop("repaired"))
     # Two lines that are both decided needn't meet; so each side leaves out most of a dense group.
     open_crowd, closed_crowd = crowd.join(near, "hash", "left_anti"), crowd.join(near, "hash", "left_semi")
     rest = meet(open_crowd, crowd.where("offered")).union(meet(closed_crowd, open_crowd.where("offered")))

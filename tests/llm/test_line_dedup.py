@@ -1,11 +1,12 @@
 import random
 import re
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 
 from clinicflow.llm import line_dedup
-from clinicflow.llm.line_dedup import drop_repeated_lines, edit_distances, repeated_lines
+from clinicflow.llm.line_dedup import drop_repeated_lines, edit_distances, repaired_keys, repeated_lines
 
 from .rows import documents, odd_texts, sentence
 
@@ -62,3 +63,27 @@ def test_documents_keep_everything_else(spark):
     assert found == {0: f"{line}\nshort", 1: "", 2: "", 3: None, 4: "", 5: f"{other}\n\n", None: "x"}
     assert drop_repeated_lines(docs).columns == docs.columns
     assert drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_lines_within_two_edits_share_a_repaired_key():
+    texts = ["".join(t) for n in range(6) for t in product("ab", repeat=n)]
+    keys = {model: {t: repaired_keys(t, model) for t in texts} for model in ["", "a", "abab", "aabba", "bbbbb", "abaabab"]}
+    a, b = zip(*combinations(texts, 2))
+    near = [(x, y) for x, y, d in zip(a, b, edit_distances(list(a), list(b), 2)) if d <= 2]
+    assert len(near) > 500
+    assert all(of[x] & of[y] for of in keys.values() for x, y in near)
+
+
+def test_crowd_of_lines_changed_in_places_of_their_own(spark):
+    """Each of 500 documents changes one common line; few of the changes are near each other."""
+    rng = random.Random(21)
+    base = sentence(rng, 50)
+    lines = [base] * 3
+    for i in range(500):
+        at = rng.randrange(len(base))
+        lines.append(base[:at] + "".join(rng.choices("xyzw", k=rng.randint(1, 6))) + base[at:])
+    lines += [line[:40] + "q" + line[41:] for line in lines[100:110]]
+    rng.shuffle(lines)
+    got = {r.doc_id for r in repeated_lines(documents(spark, lines)).collect()}
+    distances = {i: edit_distances([line] * i, lines[:i], 2) for i, line in enumerate(lines) if i}
+    assert got == {i for i, d in distances.items() if (d <= 2).any()}
