@@ -7,10 +7,8 @@ writes to a sink that survives restarts without loss or repeats:
 * ``stream_audit``: stateless audit rows; each micro-batch is merged into the
   audit table by change id (an anti join restricted to the touched id
   blocks), so late changes are never dropped and replays add nothing.
-* ``stream_notices``: notices of invoice, booking and policy writes;
-  redelivered changes are dropped with ``dropDuplicatesWithinWatermark`` on
-  the change id. The watermark runs on the write time with a margin above
-  the feed's promised three days of lateness.
+* ``stream_notices``: notices of invoice, booking and policy writes; those of
+  redelivered changes are found in the sink by change id, however late they come.
 * ``stream_ledger``: payment admission with the accepted sum per invoice as
   state (``applyInPandasWithState``, integer cents), never expired, so a
   late payment is never dropped.
