@@ -9,39 +9,34 @@ writes to a sink that survives restarts without loss or repeats:
   blocks), so late changes are never dropped and replays add nothing.
 * ``stream_notices``: notices of invoice, booking and policy writes; those of
   redelivered changes are found in the sink by change id, however late they come.
-* ``stream_ledger``: payment admission with the accepted sum per invoice as
-  state (``applyInPandasWithState``, integer cents), never expired, so a
-  late payment is never dropped.
-* ``stream_bookings``: booking admission with each doctor's accepted live
-  start times as state.
-
-Arrival order is the id (or seq) order: within a micro-batch each group is
-sorted by it, across micro-batches arrival order holds by construction.
+* ``stream_ledger``: payment admission on top of each invoice's accepted sum, kept in a table
+  with one current row per invoice; a late payment is never dropped.
+* ``stream_bookings``: booking admission next to the visits admitted before, of which a
+  micro-batch reads only the days it asks for.
+
+Outputs go to ``{sink}/{name}/batch_id={n}`` in overwrite mode, so a micro-batch repeated after
+a stop replaces its own files. Arrival order is the id (or seq) order; across micro-batches it
+holds by construction.
 """
 
 from __future__ import annotations
 
 import hashlib
-import sys
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from clinicflow.functions.columns import epoch_micros
+from clinicflow.operators.admission import admit_appointments, decide_payments
 from clinicflow.operators.audit import audit_rows
 from clinicflow.operators.notifications import NOTICE_COLUMNS, change_notices_from
-from clinicflow.operators.validation import eligibility_reason, opening_hours_reason, payment_reason
 from clinicflow.schema import NOT_LIVE, SCHEMAS
 from clinicflow.sources.snapshot import materialize, path_exists, workspace
+from clinicflow.sources.tables import ClinicTables
+from clinicflow.streaming.keyed_sink import KeyedSink
 
 SEQ_BLOCK = 1 << 20
-RADIUS_MICROS = 30 * 60 * 1_000_000
-STATE_VERSION = "v3"
+STATE_VERSION = "v4"
 
 
 def read_stream(spark: SparkSession, source: str, table: str, max_files: int | None = None) -> DataFrame:
@@ -59,12 +54,6 @@ def stream_location(spark: SparkSession, job: str, source: str) -> tuple[str, st
     return f"{base}/checkpoint", f"{base}/sink"
 
 
-def ship_step_functions() -> None:
-    """Send the per-group Python steps to executors by value, so workers need only
-    pandas and numpy, not this package."""
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
 def _run(query, until_done: bool) -> None:
     if until_done:
         query.awaitTermination()
@@ -114,25 +103,6 @@ def read_audit(spark: SparkSession, sink: str) -> DataFrame:
 
 # -- per-batch outputs ----------------------------------------------------------------------
 
-def batch_outputs_writer(root: str, outputs: dict):
-    """``foreachBatch`` function writing several tables derived from each micro-batch.
-
-    Every output goes to ``{root}/{name}/batch_id={n}`` in overwrite mode, so a
-    micro-batch replayed after a restart replaces its own files and nothing is
-    written twice. The batch is persisted while its outputs are written.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            for name, derive in outputs.items():
-                derive(batch).write.mode("overwrite").parquet(f"{root}/{name}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
-
-    return write
-
-
 def read_output(spark: SparkSession, root: str, name: str) -> DataFrame:
     """All micro-batches' rows of one output table."""
     return spark.read.parquet(f"{root}/{name}").drop("batch_id")
@@ -189,138 +159,100 @@ def stream_notices(spark: SparkSession, source: str, checkpoint: str, sink: str,
     return query
 
 
-# -- ledger ---------------------------------------------------------------------------------
+# -- admission ------------------------------------------------------------------------------
 
-LEDGER_INPUT = "id long, invoice_id long, amount_cents long, reason string, total_cents long"
-LEDGER_OUTPUT = ("id long, invoice_id long, accepted boolean, reason string, accepted_cents long, total_cents long, "
-                 "amount_cents long, payment_method string")
-LEDGER_STATE = "accepted_cents long"
+def write_decisions(decided: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """Write a micro-batch's decisions, and those refused to the quarantine; read them back."""
+    folder = f"{root}/decisions/batch_id={batch_id}"
+    decided.write.mode("overwrite").parquet(folder)
+    written = decided.sparkSession.read.schema(decided.schema).parquet(folder)
+    refused = written.where(~F.col("accepted")).drop("accepted", "accepted_total", "invoice_status")
+    refused.write.mode("overwrite").parquet(f"{root}/quarantine/batch_id={batch_id}")
+    return written
 
 
-def _ledger_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold one invoice's payments of a micro-batch in id order against its accepted sum."""
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values("id", kind="stable")
-    total_so_far = int(state.get[0]) if state.exists else 0
-    accepted, reasons, sums = [], [], []
-    for amount, reason, total in zip(pdf["amount_cents"], pdf["reason"], pdf["total_cents"]):
-        if reason is None or (isinstance(reason, float) and np.isnan(reason)):
-            if total is not None and not pd.isna(total) and total_so_far + int(amount) <= int(total):
-                total_so_far += int(amount)
-                accepted.append(True)
-                reasons.append(None)
-            else:
-                accepted.append(False)
-                reasons.append("overpayment")
-        else:
-            accepted.append(False)
-            reasons.append(reason)
-        sums.append(total_so_far)
-    state.update((total_so_far,))
-    yield pd.DataFrame({"id": pdf["id"].to_numpy(), "invoice_id": pdf["invoice_id"].to_numpy(),
-                        "accepted": accepted, "reason": reasons, "accepted_cents": sums,
-                        "total_cents": pdf["total_cents"].astype("Int64").to_numpy(),
-                        "amount_cents": pdf["amount_cents"].to_numpy(), "payment_method": pdf["payment_method"].to_numpy()})
+def invoice_statuses(spark: SparkSession, root: str) -> KeyedSink:
+    """Accepted sum and status of each invoice that a payment was accepted for."""
+    return KeyedSink(spark, f"{root}/invoice_status", "invoice_id",
+                     "invoice_id long, accepted_total decimal(20,2), status string, last_payment_id long")
 
 
-def cents(col) -> F.Column:
-    return (col * 100).cast("bigint")
+def ledger_batch_writer(invoices: DataFrame, root: str):
+    """``foreachBatch`` function admitting payments on top of the sums that earlier micro-batches accepted."""
+    statuses = invoice_statuses(invoices.sparkSession, root)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        tables = ClinicTables.of(batch.sparkSession, {"invoices": invoices})
+        status = F.when(F.col("accepted"), F.when(F.col("accepted_total") >= F.col("total"), "Paid").otherwise("Sent"))
+        decided = decide_payments(tables, batch, accepted_before=statuses.rows(before=batch_id))
+        decided = write_decisions(decided.withColumn("invoice_status", status).drop("total"), root, batch_id)
+        accepted = decided.where("accepted")
+        (batch.join(accepted.select("id"), "id", "left_semi")
+         .write.mode("overwrite").parquet(f"{root}/ledger/batch_id={batch_id}"))
+        statuses.upsert(accepted.groupBy("invoice_id").agg(
+            F.max("accepted_total").alias("accepted_total"), F.max_by("invoice_status", "id").alias("status"),
+            F.max("id").alias("last_payment_id")), batch_id)
+
+    return write
 
 
 def stream_ledger(spark: SparkSession, source: str, invoices: DataFrame, checkpoint: str, sink: str,
                   until_done: bool = True, max_files: int | None = None):
-    """Admit streamed payments against static invoices; see ``admit_payments``."""
-    pays = read_stream(spark, source, "payments", max_files).select(
-        "id", "invoice_id", "amount", "payment_method", "transaction_reference")
-    checked = payment_reason(pays, invoices).select(
-        "id", "invoice_id", cents(F.col("amount")).alias("amount_cents"), F.col("pay_reason").alias("reason"),
-        cents(F.col("total")).alias("total_cents"), "payment_method")
-    ship_step_functions()
-    decided = checked.groupBy("invoice_id").applyInPandasWithState(
-        _ledger_step, LEDGER_OUTPUT, LEDGER_STATE, "append", GroupStateTimeout.NoTimeout)
-    accepted_total = (F.col("accepted_cents").cast("decimal(22,0)") / 100).cast("decimal(20,2)")
-    out = decided.select(
-        "id", "invoice_id", "accepted", "reason", accepted_total.alias("accepted_total"),
-        F.when(F.col("accepted"), F.when(F.col("accepted_cents") >= F.col("total_cents"), F.lit("Paid"))
-               .otherwise(F.lit("Sent"))).alias("invoice_status"),
-        (F.col("amount_cents").cast("decimal(22,0)") / 100).cast("decimal(10,2)").alias("amount"), "payment_method")
-    writer = (out.writeStream.foreachBatch(batch_outputs_writer(sink, LEDGER_OUTPUTS))
-              .option("checkpointLocation", checkpoint).outputMode("append"))
+    """Admit streamed payments against static invoices; see ``decide_payments``.
+
+    ``{sink}/decisions`` gets a row per payment, ``{sink}/ledger`` the accepted payments,
+    ``{sink}/quarantine`` the refused ones, and ``invoice_statuses`` reads each invoice's current status.
+    """
+    writer = (read_stream(spark, source, "payments", max_files).writeStream
+              .foreachBatch(ledger_batch_writer(invoices, sink)).option("checkpointLocation", checkpoint))
     query = _trigger(writer, until_done).start()
     _run(query, until_done)
     return query
 
 
-LEDGER_OUTPUTS = {
-    "decisions": lambda b: b.select("id", "invoice_id", "accepted", "reason", "accepted_total", "invoice_status"),
-    "ledger": lambda b: b.filter("accepted").select("id", "invoice_id", "amount", "payment_method"),
-    "quarantine": lambda b: b.filter(~F.col("accepted")).select("id", "invoice_id", "reason"),
-    # The invoice's status after the batch's last accepted payment; later batches win.
-    "invoice_status": lambda b: b.filter("accepted").groupBy("invoice_id").agg(
-        F.max_by("invoice_status", "id").alias("status"), F.max("id").alias("last_payment_id")),
-}
-
-
-# -- bookings -------------------------------------------------------------------------------
-
-BOOKING_INPUT_COLUMNS = ["id", "doctor_id", "_m", "missing", "live", "later_reason"]
-BOOKING_OUTPUT = "id long, accepted boolean, reason string"
-BOOKING_OUTPUTS = {
-    "decisions": lambda b: b,
-    "bookings": lambda b: b.filter("accepted").select("id"),
-    "quarantine": lambda b: b.filter(~F.col("accepted")).select("id", "reason"),
-}
-BOOKING_STATE = "times array<long>"
-
-
-def _booking_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold one doctor's requests of a micro-batch in id order against accepted live times."""
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values("id", kind="stable")
-    times = sorted(int(x) for x in state.get[0]) if state.exists and state.get[0] is not None else []
-    arr = np.array(times, dtype=np.int64)
-    accepted, reasons = [], []
-    for m, missing, live, later in zip(pdf["_m"], pdf["missing"], pdf["live"], pdf["later_reason"]):
-        later = None if later is None or (isinstance(later, float) and np.isnan(later)) else later
-        if missing:
-            accepted.append(False)
-            reasons.append("missing field")
-            continue
-        m = int(m)
-        i = int(np.searchsorted(arr, m - RADIUS_MICROS, side="left"))
-        if i < len(arr) and arr[i] <= m + RADIUS_MICROS:
-            accepted.append(False)
-            reasons.append("conflict")
-            continue
-        if later is not None:
-            accepted.append(False)
-            reasons.append(later)
-            continue
-        accepted.append(True)
-        reasons.append(None)
-        if live:
-            arr = np.insert(arr, int(np.searchsorted(arr, m)), m)
-    state.update((arr.tolist(),))
-    yield pd.DataFrame({"id": pdf["id"].to_numpy(), "accepted": accepted, "reason": reasons})
+def booked_nearby(requests: DataFrame, root: str, batch_id: int) -> DataFrame | None:
+    """Live visits admitted by earlier micro-batches, of the doctors and days that ``requests`` ask for."""
+    spark = requests.sparkSession
+    if not path_exists(spark, f"{root}/bookings"):
+        return None
+    day = F.to_date("appointment_datetime")
+    days = requests.select("doctor_id", F.explode(F.array(F.date_sub(day, 1), day, F.date_add(day, 1))).alias("day")).distinct()
+    low, high = days.agg(F.date_format(F.min("day"), "yyyy-MM"), F.date_format(F.max("day"), "yyyy-MM")).first()
+    live = ~F.coalesce("status", F.lit("Scheduled")).isin(*NOT_LIVE)
+    return (read_bookings(spark, root).where(F.col("month").between(low, high) & (F.col("batch_id") != batch_id) & live)
+            .withColumn("day", day).join(days, ["doctor_id", "day"], "left_semi"))
+
+
+def read_bookings(spark: SparkSession, root: str) -> DataFrame:
+    """All admitted visits, with the ``month`` of the visit and the ``batch_id`` that admitted it."""
+    columns = SCHEMAS["appointments"].fields
+    schema = StructType([*columns, StructField("month", StringType()), StructField("batch_id", LongType())])
+    return spark.read.schema(schema).parquet(f"{root}/bookings")
+
+
+def booking_batch_writer(branches: DataFrame, patients: DataFrame, root: str):
+    """``foreachBatch`` function admitting booking requests next to the visits admitted before."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        tables = ClinicTables.of(batch.sparkSession, {"branches": branches, "patients": patients})
+        decided = write_decisions(admit_appointments(tables, batch, booked_nearby(batch, root, batch_id)), root, batch_id)
+        (batch.join(decided.where("accepted").select("id"), "id", "left_semi")
+         .withColumns({"month": F.date_format("appointment_datetime", "yyyy-MM"), "batch_id": F.lit(batch_id).cast("long")})
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month", "batch_id")
+         .parquet(f"{root}/bookings"))
+
+    return write
 
 
 def stream_bookings(spark: SparkSession, source: str, branches: DataFrame, patients: DataFrame, checkpoint: str,
                     sink: str, until_done: bool = True, max_files: int | None = None):
-    """Admit streamed booking requests against static branches and patients; see
-    ``admit_appointments``."""
-    req = read_stream(spark, source, "appointments", max_files).select(
-        "id", "patient_id", "doctor_id", "branch_id", "appointment_datetime", "status", "type")
-    req = eligibility_reason(opening_hours_reason(req, branches), patients)
-    missing = (F.col("patient_id").isNull() | F.col("doctor_id").isNull() | F.col("branch_id").isNull()
-               | F.col("appointment_datetime").isNull())
-    checked = req.select(
-        "id", "doctor_id", F.coalesce(epoch_micros("appointment_datetime"), F.lit(0)).alias("_m"),
-        missing.alias("missing"),
-        (~F.coalesce(F.col("status"), F.lit("Scheduled")).isin(*NOT_LIVE)).alias("live"),
-        F.coalesce("hours_reason", "elig_reason").alias("later_reason"))
-    ship_step_functions()
-    decided = checked.groupBy("doctor_id").applyInPandasWithState(
-        _booking_step, BOOKING_OUTPUT, BOOKING_STATE, "append", GroupStateTimeout.NoTimeout)
-    writer = (decided.writeStream.foreachBatch(batch_outputs_writer(sink, BOOKING_OUTPUTS))
-              .option("checkpointLocation", checkpoint).outputMode("append"))
+    """Admit streamed booking requests against static branches and patients; see ``admit_appointments``.
+
+    ``{sink}/decisions`` gets a row per request, ``{sink}/bookings`` the admitted visits
+    (``read_bookings``) and ``{sink}/quarantine`` the refused requests.
+    """
+    writer = (read_stream(spark, source, "appointments", max_files).writeStream
+              .foreachBatch(booking_batch_writer(branches, patients, sink)).option("checkpointLocation", checkpoint))
     query = _trigger(writer, until_done).start()
     _run(query, until_done)
     return query

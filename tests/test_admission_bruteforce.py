@@ -46,6 +46,32 @@ def test_bookings_match_sequential_fold(spark):
                 assert abs((a["appointment_datetime"] - b["appointment_datetime"]).total_seconds()) > 1800
 
 
+def test_unbroken_chain_over_several_days(spark):
+    """Walk-ins every 10 to 20 minutes, day and night, arriving in order of time, against it and at random."""
+    rng = random.Random(3)
+    for order in (1, -1, 0):
+        when, requests = T0, []
+        while when < T0 + dt.timedelta(days=4):
+            requests.append(when)
+            when += dt.timedelta(minutes=rng.choice([10, 20]))
+        ids = list(range(1, len(requests) + 1))[::order or 1]
+        if not order:
+            rng.shuffle(ids)
+        visits = [visit(i, w, doctor_id=1, status="Scheduled", type="Walk-in") for i, w in zip(ids, requests)]
+        t = tables(spark, branches=[branch(1)], patients=[patient(1)], appointments=visits)
+        got = {r.id: (r.accepted, r.reason) for r in admission.admit_appointments(t).collect()}
+        assert got == sequential_bookings(visits)
+
+
+def test_requests_meet_visits_booked_before(spark):
+    visits = [visit(i, T0 + dt.timedelta(minutes=25 * i), doctor_id=1, status="Scheduled", type="Walk-in") for i in range(1, 9)]
+    t = tables(spark, branches=[branch(1)], patients=[patient(1)], appointments=visits)
+    first = admission.admit_appointments(t, t.appointments.where("id <= 4"))
+    booked = t.appointments.join(first.where("accepted"), "id", "left_semi")
+    then = admission.admit_appointments(t, t.appointments.where("id > 4"), booked)
+    assert {r.id: (r.accepted, r.reason) for r in first.unionByName(then).collect()} == sequential_bookings(visits)
+
+
 def sequential_payments(pays, totals):
     sums, out = {}, {}
     for p in sorted(pays, key=lambda p: p["id"]):

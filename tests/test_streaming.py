@@ -88,6 +88,25 @@ def test_stream_ledger_equals_admit_payments(spark, tmp_path, data_root, bundle)
                 F.col("accepted_total") >= F.col("total_amount"), "Paid").otherwise("Sent"))))
     cols = ["id", "invoice_id", "accepted", "reason", "accepted_total", "invoice_status"]
     assert as_set(got, cols) == as_set(want, cols)
+    ledger = streams.read_output(spark, sink, "ledger")
+    accepted = bundle.payments.join(want.where("accepted"), "id", "left_semi")
+    assert as_set(ledger, accepted.columns) == as_set(accepted, accepted.columns)
+    status = want.where("accepted").groupBy("invoice_id").agg(
+        F.max("accepted_total").alias("accepted_total"), F.max_by("invoice_status", "id").alias("status"))
+    current = streams.invoice_statuses(spark, sink).rows()
+    assert as_set(current, status.columns) == as_set(status, status.columns)
+
+
+def test_repeated_batch_starts_from_the_sums_before_it(spark, tmp_path, bundle):
+    write = streams.ledger_batch_writer(bundle.invoices, str(tmp_path))
+    halves = [bundle.payments.where("id % 2 = 0"), bundle.payments.where("id % 2 = 1")]
+    write(halves[0], 0)
+    write(halves[1], 1)
+    first = as_set(streams.invoice_statuses(spark, str(tmp_path)).rows(), ["invoice_id", "accepted_total", "status"])
+    streams.ledger_batch_writer(bundle.invoices, str(tmp_path))(halves[1], 1)
+    again = as_set(streams.invoice_statuses(spark, str(tmp_path)).rows(), ["invoice_id", "accepted_total", "status"])
+    assert again == first
+    assert streams.read_output(spark, str(tmp_path), "decisions").count() == bundle.payments.count()
 
 
 def test_stream_bookings_equals_admit_appointments(spark, tmp_path, data_root, bundle):
@@ -97,9 +116,10 @@ def test_stream_bookings_equals_admit_appointments(spark, tmp_path, data_root, b
     rest()
     streams.stream_bookings(spark, source, bundle.branches, bundle.patients, ck, sink, max_files=1)
     got = streams.read_output(spark, sink, "decisions")
-    accepted = streams.read_output(spark, sink, "bookings").count()
-    assert accepted + streams.read_output(spark, sink, "quarantine").count() == got.count()
     want = admission.admit_appointments(bundle)
+    visits = bundle.appointments.join(want.where("accepted"), "id", "left_semi")
+    assert as_set(streams.read_bookings(spark, sink), visits.columns) == as_set(visits, visits.columns)
+    assert visits.count() + streams.read_output(spark, sink, "quarantine").count() == got.count()
     assert as_set(got, want.columns) == as_set(want, want.columns)
 
 
