@@ -229,8 +229,9 @@ def check_constraints(spark: SparkSession, path: str) -> DataFrame:
 def check_constraints_all(spark: SparkSession, path: str) -> DataFrame:
     """Every row of every clinic table with the first rule it breaks."""
     t = load_tables(spark, path)
+    broken = validation.broken_keys(t, CHECKED_TABLES)
     return reduce(DataFrame.unionByName, (
-        validation.check_constraints(t, name).select(F.lit(name).alias("table_name"), "id", "reason", "accepted")
+        validation.check_constraints(t, name, broken).select(F.lit(name).alias("table_name"), "id", "reason", "accepted")
         for name in CHECKED_TABLES))
 
 

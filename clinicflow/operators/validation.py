@@ -8,11 +8,12 @@ accepted rows from quarantined ones in one pass.
 Row-local rules (not null, enum domain, value checks) are plain column
 expressions evaluated in the scan's code-generated stage. Only unique keys and
 foreign keys need a shuffle: keys are aggregated first (partial aggregation
-absorbs hot keys) and joined back.
+absorbs hot keys) and only broken values are joined back.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from clinicflow.functions.columns import as_date, date_lit, seconds_of_day, weekday0
 from clinicflow.schema import (
     ENUMS, FOREIGN_KEYS, REFERENCE_METHODS, REQUIRED, SCHEMAS, UNIQUE_KEYS, VALIDATED_TABLES)
+from clinicflow.sources.snapshot import workspace
 from clinicflow.sources.tables import ClinicTables
 
 
@@ -160,70 +162,100 @@ def check_foreign_keys(t: ClinicTables, tables=VALIDATED_TABLES) -> DataFrame:
 
 # -- all schema rules -----------------------------------------------------------------------
 
-def _ordered(table: str, names: list[str]) -> list[str]:
-    cols = [f.name for f in SCHEMAS[table].fields]
-    return sorted(names, key=lambda n: cols.index(n) if n in cols else cols.index(
-        UNIQUE_KEYS[table][n][0]))
+def _text_key(cols: list[str]) -> Column:
+    """A row's key value as text; null if any part is null."""
+    value = F.col(cols[0]).cast("string") if len(cols) == 1 else F.to_json(F.struct(*cols))
+    return F.when(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]), value)
+
+
+def _unique_keys(table: str) -> list[tuple[str, list[str], str]]:
+    """``(key, columns, owner column)`` of a table's unique keys beside its id, in column order."""
+    order = SCHEMAS[table].fieldNames()
+    keys = sorted(UNIQUE_KEYS.get(table, {}).items(), key=lambda k: order.index(k[1][0]))
+    return [(key, cols, "user_id" if key == "username" else "id") for key, cols in keys]
+
 
+def _references(table: str) -> list[tuple[str, str, str]]:
+    """``(column, parent table, parent column)`` of a table's foreign keys, in column order."""
+    order = SCHEMAS[table].fieldNames()
+    return sorted(((c, p, pc) for child, c, p, pc in FOREIGN_KEYS if child == table), key=lambda r: order.index(r[0]))
 
-def constraint_reasons(t: ClinicTables, table: str) -> DataFrame:
+
+def broken_keys(t: ClinicTables, tables=VALIDATED_TABLES) -> DataFrame:
+    """``key_name, value, first, repeated`` of all key values that break a unique or foreign key of ``tables``.
+
+    ``first`` is the lowest owner of a value that has several owners or rows, and null for a value
+    that is only referred to. Every table is read once: its rows give all their key values and
+    references, tagged with the key's name, and a single grouping judges them. The result is stored.
+    """
+    parents = {(p, pc) for n in tables for _, p, pc in _references(n)}
+    parts = []
+    for n in sorted({*tables, *(p for p, _ in parents)}):
+        owned = {f"{n}.id": (["id"], "id")} if n in tables else {}
+        owned |= {f"{n}.{pc}": ([pc], pc) for p, pc in parents if p == n}
+        if n in tables:
+            owned |= {f"{n}.{key}": (cols, owner) for key, cols, owner in _unique_keys(n)}
+        used = [(name, cols, F.col(owner)) for name, (cols, owner) in owned.items()]
+        if n in tables:
+            used += [(f"{p}.{pc}", [c], F.lit(None)) for c, p, pc in _references(n)]
+        tagged = F.array(*(F.struct(F.lit(name).alias("key_name"), _text_key(cols).alias("value"),
+                                    owner.cast("bigint").alias("owner")) for name, cols, owner in used))
+        parts.append(t.table(n).select(F.inline(tagged)).where(F.col("value").isNotNull()))
+    judged = _union(parts).groupBy("key_name", "value").agg(
+        F.min("owner").alias("first"), F.max("owner").alias("last"), F.count("owner").alias("rows"))
+    repeated = F.col("key_name").endswith(".id") & (F.col("rows") > 1)
+    broken = judged.where(F.col("first").isNull() | (F.col("first") < F.col("last")) | repeated)
+    # As a file its size is known, so the usual few values are broadcast and many are not.
+    folder = workspace(t.spark, "broken_keys", uuid.uuid4().hex)
+    broken.select("key_name", "value", "first", repeated.alias("repeated")).write.parquet(folder)
+    return t.spark.read.parquet(folder)
+
+
+def constraint_reasons(t: ClinicTables, table: str, broken: DataFrame | None = None) -> DataFrame:
     """All columns of every row of ``table`` plus ``reason``: the first schema rule it breaks,
     in this order:
     required (``required:col``), enum (``enum:col``), value (``check:rule``), unique
     (``unique:key``), foreign key (``fk:col``); within a check, in column order.
 
     Repeated input rows are all returned; of rows sharing an id, one is the
-    original and the others carry ``unique:id``.
+    original and the others carry ``unique:id``. ``broken`` is the result of ``broken_keys``,
+    for callers that check several tables.
     """
     if table not in VALIDATED_TABLES:
         raise ValueError(f"no schema rules for {table!r}")
-    df = t.table(table)
-    cols = [f.name for f in SCHEMAS[table].fields]
-    local = ([(f"required:{c}", b) for c, b in required_checks(table)]
-             + [(f"enum:{c}", b) for c, b in enum_checks(table)])
-    value = value_checks(table)
-    value_order = {name: i for i, name in enumerate(
-        sorted([n for n, _ in value], key=lambda n: cols.index(n) if n in cols else len(cols)))}
-    local += [(f"check:{n}", b) for n, b in sorted(value, key=lambda x: value_order[x[0]])]
-    local_reason = F.coalesce(*[F.when(b, F.lit(r)) for r, b in local]) if local else F.lit(None)
+    broken = broken_keys(t, [table]) if broken is None else broken
+    rows, cols = t.table(table), SCHEMAS[table].fieldNames()
+    values = sorted(value_checks(table), key=lambda x: cols.index(x[0]) if x[0] in cols else len(cols))
+    reasons = [F.when(b, F.lit(f"{kind}:{name}")) for kind, checks in (
+        ("required", required_checks(table)), ("enum", enum_checks(table)), ("check", values)) for name, b in checks]
 
     # Rows sharing an id: the first copy (by content hash) is the original. Only rows of
     # repeated ids are numbered, so the table is not shuffled by id as a whole.
-    repeated_ids = df.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select(
-        "id", F.lit(True).alias("_repeated"))
-    flagged = df.join(repeated_ids, "id", "left")
-    copies = (flagged.filter(F.col("_repeated"))
-              .withColumn("_copy", F.row_number().over(Window.partitionBy("id").orderBy(F.xxhash64(*cols)))))
-    single = flagged.filter(F.col("_repeated").isNull()).withColumn("_copy", F.lit(1))
-    rows = (single.unionByName(copies).drop("_repeated")
-            .withColumn("_local", local_reason.cast("string")))
-
-    later = []
-    keys = _ordered(table, list(UNIQUE_KEYS.get(table, {})))
-    for key in keys:
-        (_, ids), = [(k, v) for k, v in _unique_violations(df, table) if k == key]
-        later.append(ids.select("id", F.lit(f"unique:{key}").alias("_r"),
-                                F.lit(len(later)).alias("_rank")))
-    fks = [(c, p, pc) for ch, c, p, pc in FOREIGN_KEYS if ch == table]
-    fks.sort(key=lambda x: cols.index(x[0]))
-    for col, parent, pcol in fks:
-        refs = df.select("id", F.col(col).alias("value")).filter(F.col("value").isNotNull())
-        orphans = refs.join(_parent_keys(t, parent, pcol), refs.value == F.col("_pk"), "left_anti")
-        later.append(orphans.select("id", F.lit(f"fk:{col}").alias("_r"),
-                                    F.lit(100 + len(later)).alias("_rank")))
-    if later:
-        firsts = _union(later).groupBy("id").agg(F.min_by("_r", "_rank").alias("_later"))
-        rows = rows.join(firsts, "id", "left")
-    else:
-        rows = rows.withColumn("_later", F.lit(None).cast("string"))
-    reason = F.coalesce(F.col("_local"), F.when(F.col("_copy") > 1, F.lit("unique:id")), F.col("_later"))
-    return rows.select(*cols, reason.alias("reason"))
-
-
-def check_constraints(t: ClinicTables, table: str) -> DataFrame:
+    repeated_ids = broken.where((F.col("key_name") == f"{table}.id") & F.col("repeated")).select(F.col("value").cast("bigint").alias("id"))
+    if not repeated_ids.isEmpty():
+        copy = F.row_number().over(Window.partitionBy("id").orderBy(F.xxhash64(*cols)))
+        copies = rows.join(repeated_ids, "id", "left_semi").withColumn("_copy", copy)
+        rows = rows.join(repeated_ids, "id", "left_anti").withColumn("_copy", F.lit(1)).unionByName(copies)
+        reasons.append(F.when(F.col("_copy") > 1, F.lit("unique:id")))
+
+    def with_broken(rows: DataFrame, key_name: str, key_cols: list[str], first: str) -> DataFrame:
+        found = broken.where(F.col("key_name") == key_name).select(
+            F.col("value").alias("_value"), F.struct("first").alias(first))
+        return rows.join(found, _text_key(key_cols) == F.col("_value"), "left").drop("_value")
+
+    for key, key_cols, owner in _unique_keys(table):
+        rows = with_broken(rows, f"{table}.{key}", key_cols, f"_{key}")
+        reasons.append(F.when(F.col(owner) > F.col(f"_{key}.first"), F.lit(f"unique:{key}")))
+    for col, parent, parent_col in _references(table):
+        rows = with_broken(rows, f"{parent}.{parent_col}", [col], f"_{col}")
+        reasons.append(F.when(F.col(f"_{col}").isNotNull() & F.col(f"_{col}.first").isNull(), F.lit(f"fk:{col}")))
+    return rows.select(*cols, F.coalesce(*reasons, F.lit(None)).cast("string").alias("reason"))
+
+
+def check_constraints(t: ClinicTables, table: str, broken: DataFrame | None = None) -> DataFrame:
     """Every row of ``table`` with the first schema rule it breaks (see
     ``constraint_reasons``) and whether it is accepted."""
-    return constraint_reasons(t, table).select("id", "reason", F.col("reason").isNull().alias("accepted"))
+    return constraint_reasons(t, table, broken).select("id", "reason", F.col("reason").isNull().alias("accepted"))
 
 
 def check_new_rows(t: ClinicTables, table: str, new: DataFrame) -> DataFrame:

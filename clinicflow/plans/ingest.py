@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clinicflow.operators.validation import constraint_reasons
+from clinicflow.operators.validation import broken_keys, constraint_reasons
 from clinicflow.schema import SCHEMAS, TABLES
 from clinicflow.sources.snapshot import materialize, new_snapshot_path, publish, read_snapshot_table, write_table
 from clinicflow.sources.tables import check_columns, load_tables, read_table
@@ -34,9 +34,10 @@ def ingest_clinic_tables(spark: SparkSession, source: str, target_root: str, fmt
     for name in TABLES:
         check_columns(spark, source, name, fmt)
     out = new_snapshot_path(target_root)
+    broken = broken_keys(t)
 
     def one_table(name: str) -> None:
-        checked = _row_changes_split(t.table(name)) if name == "row_changes" else constraint_reasons(t, name)
+        checked = _row_changes_split(t.table(name)) if name == "row_changes" else constraint_reasons(t, name, broken)
         checked = materialize(checked)
         write_table(checked.filter(F.col("reason").isNull()).drop("reason"), out, name)
         key = "seq" if name == "row_changes" else "id"

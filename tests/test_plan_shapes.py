@@ -9,6 +9,9 @@ import re
 import pytest
 
 from clinicflow import jobs
+from clinicflow.operators import validation
+from clinicflow.schema import VALIDATED_TABLES
+from clinicflow.sources.tables import load_tables
 
 WRITERS = {"ingest_clinic_tables", "export_reports", "nightly_billing", "payment_posting",
            "stream_audit", "stream_notices", "stream_ledger", "stream_bookings"}
@@ -48,3 +51,13 @@ def test_report_scan_is_pruned_and_filtered(spark, data_root):
     plan = physical_plan(jobs.claim_analytics(spark, os.path.join(data_root, "sf0.001")))
     assert "PushedFilters: [IsNotNull(submission_date), GreaterThanOrEqual(submission_date" in plan
     assert "ReadSchema: struct<patient_insurance_id:bigint,claim_amount:decimal(10,2)," in plan
+
+
+def test_schema_rules_read_each_table_at_most_twice(spark, data_root):
+    t = load_tables(spark, os.path.join(data_root, "sf0.001"))
+    broken = validation.broken_keys(t)
+    for table in VALIDATED_TABLES:
+        plan = physical_plan(validation.check_constraints(t, table, broken))
+        # The broken keys were found by one read of every table; this is the other.
+        assert len(re.findall(rf"FileScan parquet.*?/{table}\.parquet", plan)) == 1
+        assert not re.findall(r"FileScan parquet.*?/(?!broken_keys)\w+\.parquet", plan.replace(f"/{table}.parquet", ""))
