@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SHARES = 1_000_000
+SHARES = 1 << 62  # fine enough that no class, however large, is left without a share
 
 
 def held_out(id_col: str) -> Column:
