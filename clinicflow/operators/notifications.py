@@ -145,15 +145,15 @@ def policy_notices_from(changes: DataFrame) -> DataFrame:
 
 
 def invoice_change_notices(t: ClinicTables) -> DataFrame:
-    return invoice_notices_from(distinct_changes(t.row_changes))
+    return invoice_notices_from(distinct_changes(t.row_changes.where(F.col("table_name") == "invoices")))
 
 
 def booking_reminders(t: ClinicTables) -> DataFrame:
-    return booking_reminders_from(distinct_changes(t.row_changes))
+    return booking_reminders_from(distinct_changes(t.row_changes.where(F.col("table_name") == "appointments")))
 
 
 def policy_expiry_notices(t: ClinicTables) -> DataFrame:
-    return policy_notices_from(distinct_changes(t.row_changes))
+    return policy_notices_from(distinct_changes(t.row_changes.where(F.col("table_name") == "patient_insurance")))
 
 
 NOTICE_COLUMNS = ["seq", "type", "recipient_id", "recipient_type", "title", "message", "related_table",

@@ -70,7 +70,7 @@ def branch_summary(t: ClinicTables, start=None, end=None) -> DataFrame:
 
 
 def doctor_revenue(t: ClinicTables, start=None, end=None, branch_id=None, compat: bool = False) -> DataFrame:
-    """Per doctor: distinct visits and revenue billed, collected and open on their invoices.
+    """Per doctor: visits and revenue billed, collected and open on their invoices.
 
     Invoices belong to a visit through ``appointment_id``; a visit with two
     invoices counts both. Revenue is gross (payments are not netted).
@@ -106,9 +106,8 @@ def doctor_revenue(t: ClinicTables, start=None, end=None, branch_id=None, compat
                      .select(F.col("id").alias("appointment_id"), "billed", "collected", "open"))
     per_doctor = (visits.join(per_visit, visits.id == per_visit.appointment_id, "left")
                   .groupBy("doctor_id").agg(
-                      F.count_distinct("id").alias("total_appointments"),
-                      F.count_distinct(F.when(F.col("status") == "Completed", F.col("id")))
-                      .alias("completed_appointments"),
+                      F.count("id").alias("total_appointments"),
+                      F.count_if(F.col("status") == "Completed").alias("completed_appointments"),
                       F.sum("billed").alias("total_revenue"),
                       F.sum("collected").alias("collected_revenue"),
                       F.sum("open").alias("outstanding_revenue")))

@@ -39,16 +39,13 @@ def count_in_range(df: DataFrame, key: str, t_col: str, lower: int, upper: int,
     not returned. Radii must be shorter than a day.
     """
     radius = max(abs(lower), abs(upper))
-    base = (df.withColumn("_t", F.col(t_col))
+    def day(shift: int) -> Column:
+        return F.floor((F.col("_t") + shift) / F.lit(MICROS_PER_DAY)).cast("bigint")
+
+    rows = (df.withColumn("_t", F.col(t_col))
             .withColumn("_w", (counted if counted is not None else F.lit(True)).cast("int"))
-            .withColumn("_day", F.floor(F.col("_t") / F.lit(MICROS_PER_DAY)).cast("bigint")))
-    owned = base.withColumn("_own", F.lit(True))
-    offset = F.col("_t") - F.col("_day") * F.lit(MICROS_PER_DAY)
-    before = (base.filter(offset < F.lit(radius)).withColumn("_day", F.col("_day") - 1)
-              .withColumn("_own", F.lit(False)))
-    after = (base.filter(offset >= F.lit(MICROS_PER_DAY - radius)).withColumn("_day", F.col("_day") + 1)
-             .withColumn("_own", F.lit(False)))
-    rows = owned.unionByName(before).unionByName(after)
+            .withColumn("_day", F.explode(F.array_distinct(F.array(day(0), day(-radius), day(radius)))))
+            .withColumn("_own", F.col("_day") == day(0)))
     w = Window.partitionBy(key, "_day").orderBy("_t").rangeBetween(lower, upper)
     return (rows.withColumn(out, F.coalesce(F.sum("_w").over(w), F.lit(0)).cast("bigint"))
             .filter(F.col("_own")).drop("_t", "_w", "_day", "_own"))
