@@ -37,8 +37,9 @@ def ingest_clinic_tables(spark: SparkSession, source: str, target_root: str, fmt
     broken = broken_keys(t)
 
     def one_table(name: str) -> None:
-        checked = _row_changes_split(t.table(name)) if name == "row_changes" else constraint_reasons(t, name, broken)
-        checked = materialize(checked)
+        # Checking rows again against the known broken keys costs less than a stored copy of the table.
+        checked = (materialize(_row_changes_split(t.table(name))) if name == "row_changes"
+                   else constraint_reasons(t, name, broken))
         write_table(checked.filter(F.col("reason").isNull()).drop("reason"), out, name)
         key = "seq" if name == "row_changes" else "id"
         quarantined = checked.filter(F.col("reason").isNotNull()).select(
