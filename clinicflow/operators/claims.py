@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicflow.functions.columns import as_datetime, number_with_date, ts_lit, zero_money
-from clinicflow.functions.keys import max_key, with_rank
+from clinicflow.functions.keys import max_key, spread, with_rank
 from clinicflow.functions.money import paid_per_invoice
 from clinicflow.operators.merge import overwrite_fields
 from clinicflow.operators.validation import claim_amount_reason, claim_terms, payment_reason
 from clinicflow.schema import SCHEMAS
+from clinicflow.sources.snapshot import materialize
 from clinicflow.sources.tables import ClinicTables
 
 
@@ -92,7 +93,7 @@ def claim_requests(t: ClinicTables) -> DataFrame:
     policies = (t.patient_insurance.filter(F.col("is_active") == F.lit(True))
                 .groupBy("patient_id").agg(F.min("id").alias("patient_insurance_id")))
     claimed = t.insurance_claims.select("invoice_id").distinct()
-    return (t.invoices.select(F.col("id").alias("invoice_id"), "patient_id", "total_amount")
+    return (spread(t.invoices.select(F.col("id").alias("invoice_id"), "patient_id", "total_amount"), "invoice_id")
             .join(claimed, "invoice_id", "left_anti")
             .join(policies, "patient_id")
             .select("invoice_id", "patient_insurance_id", F.col("total_amount").alias("claim_amount")))
@@ -110,8 +111,10 @@ def submit_claims(t: ClinicTables, requests: DataFrame, now) -> DataFrame:
     """Create numbered Submitted claims, each checked against invoice total and policy cap;
     refused requests carry the reason and no claim fields."""
     now_c = ts_lit(as_datetime(now))
-    checked = (claim_terms(requests, t.invoices, t.patient_insurance)
-               .withColumn("reason", claim_amount_reason(F.col("claim_amount"))))
+    # Numbering reads the checked requests several times.
+    checked = materialize(claim_terms(spread(materialize(requests), "invoice_id"), t.invoices, t.patient_insurance)
+                          .withColumn("reason", claim_amount_reason(F.col("claim_amount"))))
+    checked = spread(checked, "invoice_id")
     ok = checked.filter(F.col("reason").isNull())
     numbered = with_rank(ok.select("invoice_id"), "invoice_id").select(
         "invoice_id", (max_key(t.insurance_claims) + F.col("rank")).alias("claim_id"))

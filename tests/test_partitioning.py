@@ -3,9 +3,12 @@
 import os
 
 import pytest
+from builders import T0, invoice, tables
 from frames import canon
 
 from clinicflow import jobs
+from clinicflow.functions import keys
+from clinicflow.operators import claims
 
 JOBS = ["admit_appointments", "admit_payments", "appointment_conflicts", "available_slots", "generate_invoices",
         "payment_receipts", "claim_payouts", "check_constraints", "outstanding_balances", "invoice_listing"]
@@ -41,3 +44,12 @@ def test_same_result_in_another_session_time_zone(spark, data_root, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert utc == other
+
+
+def test_claims_go_to_more_tasks_as_they_grow_in_number(spark, monkeypatch):
+    monkeypatch.setattr(keys, "TASK_ROWS", 4)
+    t = tables(spark, invoices=[invoice(i, 100) for i in range(1, 41)],
+               patient_insurance=[{"id": 1, "patient_id": 1, "is_active": True}])
+    made = claims.submit_claims(t, claims.claim_requests(t), T0)
+    assert made.rdd.getNumPartitions() >= 10
+    assert sorted(r.claim_id for r in made.collect()) == list(range(1, 41))
