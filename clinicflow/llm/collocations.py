@@ -15,12 +15,13 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinicflow.llm.stored import stored
@@ -30,6 +31,8 @@ from clinicflow.sources.snapshot import materialize
 LONGEST = 5
 BREAK = b"\xff"  # stands in no UTF-8 text
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + BREAK * 10)
+TEXT_BYTES = 1_000_000  # hashing takes some thirty times the size of the text
+BATCH_ROWS = 2000
 PASS_PHRASES = 1_000_000
 BANDS = 3
 
@@ -42,6 +45,24 @@ def pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words, codes, of_text
 
 
+def coded_portions(texts: pa.Array) -> Iterator[tuple[int, int, pa.Array, np.ndarray, np.ndarray]]:
+    """``pieces`` of a portion of ``texts`` at a time, behind the number of texts before it and in it."""
+    for before, some in portions(texts, TEXT_BYTES):
+        yield before, len(some), *pieces(some)
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Send at most ``BATCH_ROWS`` texts to Python at once: whole texts make the usual batches large."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(min(int(before), BATCH_ROWS) if int(before) > 0 else BATCH_ROWS))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def binary_texts(docs: DataFrame, lang_col: str, text_col: str) -> DataFrame:
     return docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"),
                        F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
@@ -51,13 +72,12 @@ def coded_texts(texts: DataFrame) -> DataFrame:
     """lang, ``codes`` (a hash per word, 0 at the end of each piece) and ``n`` words of each text."""
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for before, some in portions(batch["text"]):
-                _, codes, of_text = pieces(some)
-                ends = np.append(0, np.cumsum(np.bincount(of_text, minlength=len(some)))).astype(np.int32) * 8
+            for before, size, _, codes, of_text in coded_portions(batch["text"]):
+                ends = np.append(0, np.cumsum(np.bincount(of_text, minlength=size))).astype(np.int32) * 8
                 yield pa.RecordBatch.from_arrays([
-                    batch["lang"].slice(before, len(some)),
-                    pa.Array.from_buffers(pa.binary(), len(some), [None, pa.py_buffer(ends), pa.py_buffer(codes)]),
-                    pa.array(np.bincount(of_text[codes != 0], minlength=len(some)))], names=["lang", "codes", "n"])
+                    batch["lang"].slice(before, size),
+                    pa.Array.from_buffers(pa.binary(), size, [None, pa.py_buffer(ends), pa.py_buffer(codes)]),
+                    pa.array(np.bincount(of_text[codes != 0], minlength=size))], names=["lang", "codes", "n"])
 
     return texts.mapInArrow(code, "lang string, codes binary, n long")
 
@@ -219,25 +239,26 @@ def collocations(docs: DataFrame, per_lang: int = 2000, least: int = 100, longes
     without a language share "und"; null and empty texts have no words. There should be few
     enough languages for one number each to fit on the driver.
     """
-    given = binary_texts(docs, lang_col, text_col)
-    texts = stored(coded_texts(given))
-    totals = materialize(texts.groupBy("lang").agg(F.sum("n").alias("n")))
-    words = materialize(count_words(texts).where(F.col("f") >= least))
-    ends = bands(words)
-    best = docs.sparkSession.createDataFrame([], "lang string, codes array<long>, a long, l long, r long, n long, score long")
-    for band in range(max(map(len, ends.values()), default=0)):
-        edges = [(lang, tops[band - 1] if band else 0, tops[band]) for lang, tops in ends.items() if len(tops) > band]
-        if not edges:
-            break
-        limits = docs.sparkSession.createDataFrame(edges, "lang string, over long, top long")
-        found = grow(texts, words.join(F.broadcast(limits), "lang").where("f > over AND f <= top"), least, longest)
-        scored = score(texts, found, words, totals)
-        best = materialize(best_of(best.union(scored), per_lang))
-        bound = best.join(F.broadcast(limits), "lang").where(F.expr(
-            "cast(score as decimal(20, 0)) * (top + 1) > 1000 * cast(n as decimal(15, 0))"))
-        for row in bound.groupBy("lang").count().where(F.col("count") >= per_lang).collect():
-            ends[row.lang] = []
-    return named(best, given, per_lang)
+    with small_batches(docs.sparkSession):
+        given = binary_texts(docs, lang_col, text_col)
+        texts = stored(coded_texts(given))
+        totals = materialize(texts.groupBy("lang").agg(F.sum("n").alias("n")))
+        words = materialize(count_words(texts).where(F.col("f") >= least))
+        ends = bands(words)
+        best = docs.sparkSession.createDataFrame([], "lang string, codes array<long>, a long, l long, r long, n long, score long")
+        for band in range(max(map(len, ends.values()), default=0)):
+            edges = [(lang, tops[band - 1] if band else 0, tops[band]) for lang, tops in ends.items() if len(tops) > band]
+            if not edges:
+                break
+            limits = docs.sparkSession.createDataFrame(edges, "lang string, over long, top long")
+            found = grow(texts, words.join(F.broadcast(limits), "lang").where("f > over AND f <= top"), least, longest)
+            scored = score(texts, found, words, totals)
+            best = materialize(best_of(best.union(scored), per_lang))
+            bound = best.join(F.broadcast(limits), "lang").where(F.expr(
+                "cast(score as decimal(20, 0)) * (top + 1) > 1000 * cast(n as decimal(15, 0))"))
+            for row in bound.groupBy("lang").count().where(F.col("count") >= per_lang).collect():
+                ends[row.lang] = []
+        return named(best, given, per_lang)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -256,16 +277,19 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 def spelled(texts: DataFrame, codes: DataFrame) -> DataFrame:
     """code and word of each of ``codes``, which has one column and few rows."""
-    wanted = codes.distinct().toArrow().column(0).to_numpy().view(np.uint64)
-    table = texts.sparkSession.sparkContext.broadcast(HashTable(wanted, wanted))
+    wanted = np.unique(codes.distinct().toArrow().column(0).to_numpy().view(np.uint64))
+    table = texts.sparkSession.sparkContext.broadcast(HashTable(wanted, np.arange(len(wanted))))
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        missing = np.ones(len(table.value.hashes), dtype=bool)  # a task sends each word once
         for batch in batches:
-            for _, some in portions(batch["text"]):
-                words, codes, _ = pieces(some)
-                at, code = table.value.find(codes)
-                code, first = np.unique(code, return_index=True)
-                yield pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), words.take(pa.array(at[first]))], names=["code", "word"])
+            for _, _, words, codes, _ in coded_portions(batch["text"]):
+                at, number = table.value.find(codes)
+                number, first = np.unique(number, return_index=True)
+                new = missing[number]
+                missing[number] = False
+                yield pa.RecordBatch.from_arrays([pa.array(table.value.hashes[number[new]].view(np.int64)),
+                                                  words.take(pa.array(at[first[new]]))], names=["code", "word"])
 
     return texts.select("text").mapInArrow(look, "code long, word string").distinct()
 
@@ -279,7 +303,7 @@ def best_of(scored: DataFrame, per_lang: int) -> DataFrame:
 def named(best: DataFrame, texts: DataFrame, per_lang: int) -> DataFrame:
     """``best`` with phrases in place of codes, numbered within each language."""
     words = best.select("lang", "codes", F.posexplode("codes").alias("at", "code"))
-    phrases = words.join(spelled(texts, words.select("code")), "code").groupBy("lang", "codes").agg(F.array_join(F.transform(
+    phrases = words.join(materialize(spelled(texts, words.select("code"))), "code").groupBy("lang", "codes").agg(F.array_join(F.transform(
         F.array_sort(F.collect_list(F.struct("at", "word"))), lambda w: w.word), " ").alias("phrase"))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     return (best.join(phrases, ["lang", "codes"]).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_lang)

@@ -28,12 +28,12 @@ def powers(count: int, base: int) -> np.ndarray:
     return np.multiply.accumulate(np.append(np.uint64(1), np.full(max(count - 1, 0), base, dtype=np.uint64)))
 
 
-def portions(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
-    """The texts a few megabytes at a time, each portion with the number of texts before it."""
+def portions(texts: pa.Array, most: int = PORTION_BYTES) -> Iterator[tuple[int, pa.Array]]:
+    """The texts at most ``most`` bytes at a time (or one longer text), each portion with the number of texts before it."""
     sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False)
     begin, size = 0, 0
     for i, length in enumerate(sizes.tolist()):
-        if i > begin and size + length > PORTION_BYTES:
+        if i > begin and size + length > most:
             yield begin, texts.slice(begin, i - begin)
             begin, size = i, 0
         size += length

@@ -2,9 +2,12 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
-from clinicflow.llm.collocations import collocations
+import pyarrow as pa
+
+from clinicflow.llm.collocations import coded_portions, collocations
 
 LOWER = {c: c + 32 for c in range(65, 91)}
 
@@ -54,3 +57,15 @@ def test_without_frequent_phrases(spark):
     docs = spark.createDataFrame([("en", "one two"), ("de", None)], "lang string, text string")
     assert collocations(docs).count() == 0
     assert collocations(docs.limit(0)).count() == 0
+
+
+def test_texts_are_hashed_in_little_memory():
+    texts = pa.array([b"a few words that fill a text. " * 5000] * 30)
+    tracemalloc.start()
+    try:
+        words = sum(int((codes != 0).sum()) for _, _, _, codes, _ in coded_portions(texts))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert words == 30 * 5000 * 7
+    assert peak < 50_000_000
