@@ -7,7 +7,8 @@ import pytest
 from builders import T0
 
 from clinicflow.operators.audit import audit_changes
-from clinicflow.plans.catch_up import billing_catch_up, published_nights
+from clinicflow.plans.billing_run import nightly_billing
+from clinicflow.plans.catch_up import billing_catch_up, published_nights, with_sums
 from clinicflow.plans.night import CHANGED, audited_night
 from clinicflow.sources.snapshot import load_published
 from clinicflow.sources.tables import load_tables
@@ -28,6 +29,18 @@ def test_stopped_catch_up_goes_on_and_repeats_nothing(spark, tmp_path, clinic):
     assert len(published_nights(spark, str(tmp_path / "steps"))) == 3
 
 
+def test_next_tables_do_not_repeat_the_billing(clinic):
+    out = nightly_billing(clinic, T0)
+    read = {file.split("/sf0.001/")[-1].split(".")[0] for df in out.values() for file in df.inputFiles() if "/sf0.001/" in file}
+    assert read == {"invoices", "notifications"}
+
+
+def test_sums_bill_like_single_lines_and_payments(clinic):
+    single, summed = nightly_billing(clinic, T0), nightly_billing(with_sums(clinic), T0)
+    for name in single:
+        assert sorted(map(str, summed[name].collect())) == sorted(map(str, single[name].collect()))
+
+
 def test_night_logs_every_change_once(spark, tmp_path, clinic):
     log = [tuple(r) for r in audited_night(clinic, T0, str(tmp_path)).collect()]
     assert len({row[:3] for row in log}) == len(log)
